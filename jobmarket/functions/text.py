@@ -97,3 +97,8 @@ def pct_rounded(n: str | Column, d: str | Column, places: int) -> Column:
     q = F.lit(200 * scale) * num + den
     whole = F.call_function("div", q, F.lit(2) * den)
     return F.when(den > 0, whole.cast("double") / F.lit(float(scale))).otherwise(F.lit(0.0))
+
+
+# The white-space set as a SQL string expression (chr() codes), for SQL
+# statements that trim with an explicit character set.
+SQL_WHITESPACE = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE_CHARS) + ")"

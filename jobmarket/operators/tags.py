@@ -57,6 +57,15 @@ def ranked_top(counts: DataFrame, label: str, k: int | None, n: str = "n") -> Da
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def item_counts(df: DataFrame, list_col: str, label: str,
+                exclude: list[str] | None = None) -> DataFrame:
+    """Mentions per item of ``list_col`` as (label, n); repeats count again."""
+    items = mentions(df, list_col, label)
+    if exclude:
+        items = items.where(not_in(F.col(label), exclude))
+    return items.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
+
+
 def top_items(
     df: DataFrame,
     list_col: str,
@@ -64,12 +73,8 @@ def top_items(
     k: int | None,
     exclude: list[str] | None = None,
 ) -> DataFrame:
-    """Mentions per item of ``list_col``: (label, n) for the top ``k`` items."""
-    items = mentions(df, list_col, label)
-    if exclude:
-        items = items.where(not_in(F.col(label), exclude))
-    counts = items.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    return ranked_top(counts, label, k)
+    """Mentions per item of ``list_col``: (label, n, rank) for the top ``k`` items."""
+    return ranked_top(item_counts(df, list_col, label, exclude), label, k)
 
 
 def item_pairs(df: DataFrame, list_col: str, max_items: int | None = None) -> DataFrame:
