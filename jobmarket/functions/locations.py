@@ -1,14 +1,14 @@
 """Location normalisation as column expressions.
 
-``normalize_location`` resolves free text to one Finnish city or 'Unknown'
-by a fixed cascade; ``normalize_location_simple`` only title-cases the text
-before the first comma.  Jobs apply them to the distinct values of a column
+``with_city`` resolves free text to one Finnish city or 'Unknown' by a fixed
+cascade; ``normalize_location_simple`` only title-cases the text before the
+first comma.  Jobs apply them to the distinct values of a column
 and join the mapping back, so each value is normalised once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions.text import WS_CLASS, col_, title_case, utrim
@@ -64,13 +64,15 @@ def _city_by_lower(cities: list[str]) -> Column:
     return _map(m)
 
 
-def normalize_location(
-    location: str | Column,
+def with_city(
+    df: DataFrame,
+    src: str,
+    dst: str,
     cities: list[str] | None = None,
     aliases: dict[str, str] | None = None,
     foreign: list[str] | None = None,
-) -> Column:
-    """One Finnish city or 'Unknown' for a free-text location.
+) -> DataFrame:
+    """``df`` plus ``dst``: the one Finnish city or 'Unknown' for free text in ``src``.
 
     1. NULL or blank gives Unknown.
     2. A trailing 'Finland', then a trailing 'ja Kajaani', is removed (any case).
@@ -82,6 +84,9 @@ def normalize_location(
     7. A foreign primary gives Unknown.
     8. Otherwise the first part that is a city gives it.
     9. A primary with a Finnish letter (ä, ö, å) is kept, title-cased; else Unknown.
+
+    Each step is its own projection, so every intermediate value is computed
+    once per row rather than once per reference.
     """
     city_list = FINNISH_CITIES if cities is None else cities
     alias_map = CITY_ALIASES if aliases is None else aliases
@@ -90,32 +95,38 @@ def normalize_location(
     lower_cities = list({c.lower() for c in city_list})
     alias_names = list(alias_map)
     alias_targets = _map(alias_map)
+    t = {k: f"_{dst}_{k}" for k in ["blank", "s", "known", "s2", "parts", "primary", "first"]}
+    raw = F.col(src)
 
-    raw = col_(location)
-    s = utrim(raw)
-    s = F.regexp_replace(s, _COUNTRY_SUFFIX, "")
-    s = F.regexp_replace(s, _KAJAANI_SUFFIX, "")
-    s = utrim(s)
+    stripped = utrim(F.regexp_replace(
+        F.regexp_replace(utrim(raw), _COUNTRY_SUFFIX, ""), _KAJAANI_SUFFIX, ""))
+    a = df.withColumns({t["blank"]: raw.isNull() | (utrim(raw) == ""), t["s"]: stripped})
 
+    s = F.col(t["s"])
     words = F.regexp_extract_all(s, F.lit(_WORD), 0)
-    known = F.filter(words, lambda w: F.lower(w).isin(lower_cities) | w.isin(alias_names))
-    last_known = F.try_element_at(known, F.lit(-1))
-    s = F.when(s.rlike(_ADDRESS) & last_known.isNotNull(), last_known).otherwise(s)
-
-    parts = F.transform(F.split(s, ",", -1), lambda p: utrim(p))
-    primary = F.get(parts, 0)
-    first_city_part = F.get(F.filter(parts, lambda p: F.lower(p).isin(lower_cities)), 0)
-
-    return (
-        F.when(raw.isNull() | (s.isNull()) | (utrim(raw) == ""), F.lit("Unknown"))
+    b = a.withColumn(t["known"], F.try_element_at(
+        F.filter(words, lambda w: F.lower(w).isin(lower_cities) | w.isin(alias_names)),
+        F.lit(-1)))
+    known = F.col(t["known"])
+    c = b.withColumn(t["s2"], F.when(s.rlike(_ADDRESS) & known.isNotNull(), known).otherwise(s))
+
+    d = c.withColumn(t["parts"], F.transform(F.split(F.col(t["s2"]), ",", -1), utrim))
+    parts = F.col(t["parts"])
+    e = d.withColumns({
+        t["primary"]: F.get(parts, 0),
+        t["first"]: F.get(F.filter(parts, lambda p: F.lower(p).isin(lower_cities)), 0),
+    })
+    primary, first_city_part = F.col(t["primary"]), F.col(t["first"])
+    city = (
+        F.when(F.col(t["blank"]), F.lit("Unknown"))
         .when(primary.isin(alias_names), F.try_element_at(alias_targets, primary))
         .when(F.lower(primary).isin(lower_cities), F.try_element_at(by_lower, F.lower(primary)))
         .when(F.lower(title_case(primary)).isin(foreign_list), F.lit("Unknown"))
-        .when(first_city_part.isNotNull(),
-              F.try_element_at(by_lower, F.lower(first_city_part)))
+        .when(first_city_part.isNotNull(), F.try_element_at(by_lower, F.lower(first_city_part)))
         .when(primary.rlike(_FINNISH_MARKS), title_case(primary))
         .otherwise(F.lit("Unknown"))
     )
+    return e.withColumn(dst, city).drop(*t.values())
 
 
 def normalize_location_simple(location: str | Column) -> Column:

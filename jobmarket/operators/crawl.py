@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions.screens import canonical_url, page_is_blocked, title_is_valid
-from jobmarket.operators.pages import company_of, location_of, main_text_of, page_facts, title_of
+from jobmarket.operators.pages import (
+    main_text_of,
+    page_facts,
+    title_of,
+    with_company,
+    with_location,
+)
 from jobmarket.sources.schemas import POSTINGS
 
 # The job board's origin and the path prefixes of posting links.
@@ -136,10 +142,11 @@ def hydrated_fields(pages: DataFrame) -> DataFrame:
     unblocked = pages.where(~page_is_blocked("html"))
     facts = page_facts(unblocked, "html", ["canon"])
     fx = F.col("facts")
-    fields = facts.select(
-        "canon", title_of(fx).alias("title"), company_of(fx).alias("company"),
-        location_of(fx).alias("location"), main_text_of(fx).alias("body"))
-    return fields.where(title_is_valid("title")).withColumn("content_hash", F.md5("body"))
+    titled = facts.select("canon", "facts", title_of(fx).alias("title")).where(
+        title_is_valid("title"))
+    named = with_location(with_company(titled, "facts", "company"), "facts", "location")
+    return named.select("canon", "title", "company", "location",
+                        main_text_of(fx).alias("body")).withColumn("content_hash", F.md5("body"))
 
 
 def shells_by_canon(postings: DataFrame) -> DataFrame:

@@ -11,25 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.functions.locations import normalize_location, normalize_location_simple
+from jobmarket.functions.locations import normalize_location_simple, with_city
 from jobmarket.operators.quality import done_with_location
 
 
 def location_mapping(postings: DataFrame) -> DataFrame:
     """(original, normalized) for every distinct non-NULL location."""
-    return (
-        postings.where(F.col("location").isNotNull())
-        .select(F.col("location").alias("original")).distinct()
-        .select("original", normalize_location("original").alias("normalized"))
-    )
+    values = postings.where(F.col("location").isNotNull()).select(
+        F.col("location").alias("original")).distinct()
+    return with_city(values, "original", "normalized")
 
 
 def normalize_locations(postings: DataFrame) -> DataFrame:
     """Distinct raw locations (NULL included) with their normalised city."""
-    return (
-        postings.select("location").distinct()
-        .select("location", normalize_location("location").alias("normalized"))
-    )
+    return with_city(postings.select("location").distinct(), "location", "normalized")
 
 
 def normalize_locations_simple(postings: DataFrame) -> DataFrame:
@@ -71,11 +66,9 @@ def location_mapping_audit(postings: DataFrame) -> DataFrame:
     """Each distinct raw location, its city, whether it changes, and its postings."""
     counts = postings.where(F.col("location").isNotNull()).groupBy(
         F.col("location").alias("original")).agg(F.count(F.lit(1)).alias("n"))
-    normalized = normalize_location("original")
-    return counts.select(
-        "original", normalized.alias("normalized"),
-        (normalized != F.col("original")).alias("changed"), "n",
-    )
+    mapped = with_city(counts, "original", "normalized")
+    return mapped.select(
+        "original", "normalized", (F.col("normalized") != F.col("original")).alias("changed"), "n")
 
 
 def location_variants(postings: DataFrame) -> DataFrame:

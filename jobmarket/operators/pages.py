@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.functions.locations import normalize_location
+from jobmarket.functions.locations import with_city
 from jobmarket.functions.screens import page_is_blocked
 from jobmarket.functions.text import collapse_ws, utrim
 from jobmarket.operators import htmlparse
@@ -88,8 +88,8 @@ def _label_value(facts: Column, tags: list[str], label: str, max_len: int | None
     return value(F.get(hits, 0))
 
 
-def company_of(facts: Column) -> Column:
-    """Employer name by a four-step fallback; 'Unknown' when none applies.
+def with_company(df: DataFrame, facts: str, dst: str) -> DataFrame:
+    """``df`` plus ``dst``: the employer name by a four-step fallback, else 'Unknown'.
 
     1. In the page text, a line-start name followed by ' - <city>', if 3 to
        199 characters long once trimmed.
@@ -99,40 +99,60 @@ def company_of(facts: Column) -> Column:
        ending in it (this takes in the words before the name as well).
     4. The first p, div or span mentioning a suffix whose text starts with a
        name of at least three characters, optionally ending in a legal form.
+
+    Intermediate values are separate projections so each is computed once.
     """
-    text = facts.getField("page_text")
+    fx = F.col(facts)
+    text = fx.getField("page_text")
+    t = {k: f"_{dst}_{k}" for k in ["line", "step2", "segments", "step4"]}
+    hits = [f"_{dst}_hit{i}" for i in range(len(COMPANY_SUFFIXES))]
     cities = "|".join(COMPANY_LINE_CITIES)
-    line = utrim(F.regexp_extract(
-        text, rf"(?mU)^([A-ZÄÖÅa-zäöå0-9\s\-&\.,()]+?)\s*-\s*(?:{cities})", 1))
-    step1 = F.when((F.length(line) > 2) & (F.length(line) < 200), line)
-    step2 = _label_value(facts, ["h2", "h3", "h4", "label"], COMPANY_LABEL, None)
-    segments = F.regexp_extract_all(text, F.lit(f"(?U){_NAME_CHARS}+"), 0)
-    step3 = F.coalesce(*[
-        F.when(text.contains(sfx), _name_ending_in(segments, sfx)) for sfx in COMPANY_SUFFIXES
-    ])
     forms = "|".join(ELEMENT_LEGAL_FORMS)
+    hints = F.array(*[F.lit(h) for h in ELEMENT_SUFFIX_HINTS])
     candidates = F.transform(
-        F.filter(facts.getField("blocks"),
-                 lambda b: F.exists(F.array(*[F.lit(h) for h in ELEMENT_SUFFIX_HINTS]),
-                                    lambda h: b.contains(h))),
+        F.filter(fx.getField("blocks"), lambda b: F.exists(hints, lambda h: b.contains(h))),
         lambda b: F.regexp_extract(b, rf"(?U)^({_NAME_CHARS}+?(?:\s(?:{forms}))?)", 1),
     )
-    step4 = utrim(F.get(F.filter(candidates, lambda m: F.length(m) > 2), 0))
-    return F.coalesce(step1, step2, step3, step4, F.lit("Unknown"))
+    a = df.withColumns({
+        t["line"]: utrim(F.regexp_extract(
+            text, rf"(?mU)^([A-ZÄÖÅa-zäöå0-9\s\-&\.,()]+?)\s*-\s*(?:{cities})", 1)),
+        t["step2"]: _label_value(fx, ["h2", "h3", "h4", "label"], COMPANY_LABEL, None),
+        t["segments"]: F.regexp_extract_all(text, F.lit(f"(?U){_NAME_CHARS}+"), 0),
+        t["step4"]: utrim(F.get(F.filter(candidates, lambda m: F.length(m) > 2), 0)),
+    })
+    segments = F.col(t["segments"])
+    b = a.withColumns({
+        h: F.get(F.filter(segments, _holds_after_first(sfx)), 0)
+        for h, sfx in zip(hits, COMPANY_SUFFIXES)
+    })
+    line = F.col(t["line"])
+    step1 = F.when((F.length(line) > 2) & (F.length(line) < 200), line)
+    step3 = F.coalesce(*[_cut_after_last(F.col(h), sfx) for h, sfx in zip(hits, COMPANY_SUFFIXES)])
+    company = F.coalesce(step1, F.col(t["step2"]), step3, F.col(t["step4"]), F.lit("Unknown"))
+    return b.withColumn(dst, F.when(fx.isNotNull(), company).otherwise(F.lit("Unknown"))) \
+        .drop(*t.values(), *hits)
 
 
-def raw_location_of(facts: Column) -> Column:
-    """The labelled location block, else the first listed city in a block, else 'Unknown'."""
-    labelled = _label_value(facts, ["h2", "h3", "h4"], LOCATION_LABEL, 200)
+def with_raw_location(df: DataFrame, facts: str, dst: str) -> DataFrame:
+    """``df`` plus ``dst``: the labelled location block, else the first listed
+    city named in the first block that names one, else 'Unknown'."""
+    fx = F.col(facts)
     cities = F.array(*[F.lit(c) for c in PAGE_CITIES])
-    block = F.get(F.filter(facts.getField("blocks"),
-                           lambda b: F.exists(cities, lambda c: b.contains(c))), 0)
-    city = F.get(F.filter(cities, lambda c: block.contains(c)), 0)
-    return F.coalesce(labelled, city, F.lit("Unknown"))
+    # Per block, the first listed city it names; then the first block naming one.
+    # (No lambda refers to a value computed outside it, so nothing is
+    # re-evaluated once per lambda call.)
+    per_block = F.transform(fx.getField("blocks"),
+                            lambda b: F.get(F.filter(cities, lambda c: b.contains(c)), 0))
+    city = F.get(F.filter(per_block, lambda c: c.isNotNull()), 0)
+    labelled = _label_value(fx, ["h2", "h3", "h4"], LOCATION_LABEL, 200)
+    raw = F.coalesce(labelled, city, F.lit("Unknown"))
+    return df.withColumn(dst, F.when(fx.isNotNull(), raw).otherwise(F.lit("Unknown")))
 
 
-def location_of(facts: Column) -> Column:
-    return normalize_location(raw_location_of(facts))
+def with_location(df: DataFrame, facts: str, dst: str) -> DataFrame:
+    """``df`` plus ``dst``: the page's location resolved to a city."""
+    raw = f"_{dst}_raw"
+    return with_city(with_raw_location(df, facts, raw), raw, dst).drop(raw)
 
 
 def registry_id_of(facts: Column) -> Column:
@@ -141,18 +161,23 @@ def registry_id_of(facts: Column) -> Column:
     return F.coalesce(hit, F.lit(""))
 
 
-def _name_ending_in(segments: Column, suffix: str) -> Column:
-    """The first greedy run of name characters that ends in ``suffix``.
+def _holds_after_first(suffix: str):
+    """Predicate: the segment holds ``suffix`` after at least one character."""
+    return lambda seg: F.locate(suffix, seg, 2) > 0
+
+
+def _cut_after_last(segment: Column, suffix: str) -> Column:
+    """``segment`` up to the end of the last occurrence of ``suffix``, trimmed.
 
-    Equal to the leftmost match of ``[name chars]+<suffix>``: the suffix is
-    itself made of name characters, so a match lies inside one maximal
-    segment of them, starts at the segment's start and ends where the
-    suffix last occurs in it.  Working on segments keeps this linear in the
+    With ``segment`` the first maximal run of name characters holding the
+    suffix after at least one character, this equals the leftmost match of
+    ``[name chars]+<suffix>``: the suffix is itself made of name characters,
+    so a match lies inside one such run, starts at its start and ends where
+    the suffix last occurs in it.  Working on runs keeps this linear in the
     page length where the backtracking pattern is quadratic.
     """
-    hit = F.get(F.filter(segments, lambda s: F.locate(suffix, s, 2) > 0), 0)
-    last = F.locate(suffix[::-1], F.reverse(hit))
-    return F.nullif(utrim(F.substring(hit, F.lit(1), F.length(hit) - last + F.lit(1))),
+    last = F.locate(suffix[::-1], F.reverse(segment))
+    return F.nullif(utrim(F.substring(segment, F.lit(1), F.length(segment) - last + F.lit(1))),
                     F.lit(""))
 
 
@@ -181,14 +206,12 @@ def clean_text(detail_pages: DataFrame) -> DataFrame:
 
 def page_company(detail_pages: DataFrame) -> DataFrame:
     f = parsed_pages(detail_pages, ["page_id"])
-    return f.select("page_id", F.when(F.col("facts").isNotNull(), company_of(F.col("facts")))
-                    .otherwise(F.lit("Unknown")).alias("company"))
+    return with_company(f, "facts", "company").select("page_id", "company")
 
 
 def page_location(detail_pages: DataFrame) -> DataFrame:
     f = parsed_pages(detail_pages, ["page_id"])
-    return f.select("page_id", F.when(F.col("facts").isNotNull(), location_of(F.col("facts")))
-                    .otherwise(F.lit("Unknown")).alias("location"))
+    return with_location(f, "facts", "location").select("page_id", "location")
 
 
 def page_registry_id(detail_pages: DataFrame) -> DataFrame:

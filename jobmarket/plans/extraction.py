@@ -243,67 +243,94 @@ def extract_pending(
     if postings.where(status == "pending").limit(1).count() == 0:
         return write_table(zero, table_path(run_dir, "report"))
 
-    pending = postings.where(status == "pending")
+    work = write_table(work_plan(postings, insights, include_shells),
+                       table_path(run_dir, "work_plan"))
+    reps = work.where(F.col("action") == "call").where(F.col("id") == F.col("source_id")) \
+        .select("id").join(postings.select("id", "title", "body"), "id")
+    calls = write_table(batch_infer(prompts_for(reps), model, partitions, concurrency),
+                        table_path(run_dir, "model_outputs"))
+    logged = calls.withColumn("reply_id", F.monotonically_increasing_id())
+    rep_outcomes = rp.outcomes_of(logged, reps.select("id", "title")).drop(
+        "requested_at", "reply_id").withColumnRenamed("id", "source_id")
+    members = work.where(F.col("action") == "call").select("id", "source_id")
+    outcomes = write_table(members.join(rep_outcomes, "source_id").drop("source_id"),
+                           table_path(run_dir, "outcomes"))
+
+    t = _stamp(run_time, F.current_timestamp())
+    reused = work.where(F.col("action") == "reuse")
+    copied = reused.join(insights.select(F.col("id").alias("source_id"), *INSIGHT_FIELDS),
+                         "source_id").select("id", *INSIGHT_FIELDS, t.alias("extracted_at"))
+    statuses = (
+        work.where(F.col("action").isin("skip", "reuse"))
+        .select("id", F.lit("done").alias("extraction_status"))
+        .unionByName(rp.status_batch(outcomes))
+    )
+    write_tables({
+        "insights": upsert_by_id(insights, copied.unionByName(rp.new_insight_rows(outcomes, t))),
+        "failures": upsert_by_id(failures, rp.new_failure_rows(outcomes, t)),
+        "postings": mark_status(postings, statuses),
+    }, run_dir)
+    return write_table(extraction_report(work, outcomes), table_path(run_dir, "report"))
+
+
+def work_plan(postings: DataFrame, insights: DataFrame, include_shells: bool) -> DataFrame:
+    """What an extraction run does with each pending posting: (id, action, source_id).
+
+    ``skip``: it already has an insight.  ``reuse``: copy the insight of
+    ``source_id``, the smallest id with an insight and the same content
+    hash.  ``call``: ask the model; postings sharing a hash share one call,
+    made for ``source_id``, the group's smallest id.
+    """
+    pending = postings.where(F.col("extraction_status") == "pending")
     skipped = pending.select("id").join(insights.select("id"), "id", "left_semi")
     todo = pending.join(insights.select("id"), "id", "left_anti")
     if not include_shells:
         todo = todo.where(has_text("body"))
-    todo = todo.select("id", "title", "body", lookup_hash().alias("h"))
-
+    todo = todo.select("id", lookup_hash().alias("h"))
     donors = (
         insights.select("id").join(
             postings.where(F.col("content_hash").isNotNull()).select("id", "content_hash"), "id")
         .groupBy(F.col("content_hash").alias("h")).agg(F.min("id").alias("donor_id"))
     )
-    reused = todo.join(donors, "h").select("id", "donor_id")
-    to_call = todo.join(reused.select("id"), "id", "left_anti")
+    with_donor = todo.join(donors, "h", "left")
+    reused = with_donor.where(F.col("donor_id").isNotNull())
+    to_call = with_donor.where(F.col("donor_id").isNull()).select("id", "h")
     groups = to_call.groupBy("h").agg(F.min("id").alias("rep_id"))
-    members = to_call.join(groups, "h").select("id", "rep_id")
-    reps = to_call.join(groups.select(F.col("rep_id").alias("id")), "id", "left_semi")
+    return (
+        skipped.select("id", F.lit("skip").alias("action"),
+                       F.lit(None).cast("string").alias("source_id"))
+        .unionByName(reused.select("id", F.lit("reuse").alias("action"),
+                                   F.col("donor_id").alias("source_id")))
+        .unionByName(to_call.join(groups, "h").select(
+            "id", F.lit("call").alias("action"), F.col("rep_id").alias("source_id")))
+    )
 
-    reps_table = reps.select("id", "body", "title")
-    prompts = prompts_for(reps_table)
-    calls = write_table(batch_infer(prompts, model, partitions, concurrency),
-                        table_path(run_dir, "model_outputs"))
-    logged = calls.withColumn("reply_id", F.monotonically_increasing_id())
-    outcome = rp.outcomes_of(logged, reps_table.select("id", "title")).drop(
-        "requested_at", "reply_id")
-    per_member = members.join(outcome.withColumnRenamed("id", "rep_id"), "rep_id").drop("rep_id")
 
-    t = _stamp(run_time, F.current_timestamp())
-    copied = reused.join(insights.select(F.col("id").alias("donor_id"), *INSIGHT_FIELDS),
-                         "donor_id").select("id", *INSIGHT_FIELDS, t.alias("extracted_at"))
-    accepted = rp.new_insight_rows(per_member, t)
-    failed = rp.new_failure_rows(per_member, t)
-    statuses = (
-        skipped.select("id", F.lit("done").alias("extraction_status"))
-        .unionByName(reused.select("id", F.lit("done").alias("extraction_status")))
-        .unionByName(rp.status_batch(per_member))
+def extraction_report(work: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """processed, successful (copies included), deduped, failed and skipped counts."""
+    a = F.col("action")
+    plan_counts = work.agg(
+        F.count_if(a == "skip").alias("skipped"),
+        F.count_if(a == "reuse").alias("reused"),
+        F.count_if((a == "call") & (F.col("id") != F.col("source_id"))).alias("copies"),
     )
-    written = write_tables({
-        "insights": upsert_by_id(insights, copied.unionByName(accepted)),
-        "failures": upsert_by_id(failures, failed),
-        "outcomes": per_member.select("id", "outcome"),
-        "postings": mark_status(postings, statuses),
-    }, run_dir)
-    outcomes = written["outcomes"]
-    n_skipped = skipped.agg(F.count(F.lit(1))).scalar()
-    n_reused = reused.agg(F.count(F.lit(1))).scalar()
-    member_counts = outcomes.agg(
+    ok = F.col("outcome") == "accepted"
+    outcome_counts = outcomes.join(work.select("id", "source_id"), "id").agg(
         F.count(F.lit(1)).alias("called"),
-        F.count_if(F.col("outcome") == "accepted").alias("accepted"),
-        F.count_if(F.col("outcome") != "accepted").alias("failed"))
-    copies = members.where(F.col("id") != F.col("rep_id")).join(
-        outcomes.where(F.col("outcome") == "accepted"), "id", "left_semi") \
-        .agg(F.count(F.lit(1))).scalar()
-    report = member_counts.select(
-        (F.col("called") + n_reused + n_skipped).alias("processed"),
-        (F.col("accepted") + n_reused).alias("successful"),
-        (n_reused + copies).alias("deduped"),
-        F.col("failed").alias("failed"),
-        n_skipped.alias("skipped"),
+        F.count_if(ok).alias("accepted"),
+        F.count_if(~ok).alias("failed"),
+        F.count_if(ok & (F.col("id") != F.col("source_id"))).alias("accepted_copies"),
+    )
+    called, accepted, failed, accepted_copies = (
+        outcome_counts.select(c).scalar() for c in
+        ["called", "accepted", "failed", "accepted_copies"])
+    return plan_counts.select(
+        (called + F.col("reused") + F.col("skipped")).alias("processed"),
+        (accepted + F.col("reused")).alias("successful"),
+        (F.col("reused") + accepted_copies).alias("deduped"),
+        failed.alias("failed"),
+        F.col("skipped").alias("skipped"),
     )
-    return write_table(report, table_path(run_dir, "report"))
 
 
 def retry_until_settled(

@@ -14,8 +14,8 @@ from jobmarket.functions.locations import (
     CITY_ALIASES,
     FINNISH_CITIES,
     FOREIGN_CITIES,
-    normalize_location,
     normalize_location_simple,
+    with_city,
 )
 from jobmarket.plans import locations as jobs
 
@@ -51,11 +51,8 @@ def _frame(spark, values):
 
 
 def test_worked_examples(spark):
-    df = _frame(spark, [e[0] for e in EXAMPLES]).select(
-        "location",
-        normalize_location("location").alias("city"),
-        normalize_location_simple("location").alias("simple"),
-    )
+    df = with_city(_frame(spark, [e[0] for e in EXAMPLES]), "location", "city").select(
+        "location", "city", normalize_location_simple("location").alias("simple"))
     got = {r.location: (r.city, r.simple) for r in df.collect()}
     for raw, city, simple in EXAMPLES:
         assert got[raw] == (city, simple), raw
