@@ -10,10 +10,12 @@ jobs write them once and derive everything else from the stored table.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +93,18 @@ def _call(model: ModelFn, prompt: str | None) -> str:
     return reply if isinstance(reply, str) else ""
 
 
+def _ship_by_value(model: ModelFn) -> None:
+    """Send the model's own module to Python workers with the function.
+
+    Workers then need neither the caller's module installed nor its folder on
+    their path; other modules the model imports still load normally.
+    """
+    module = sys.modules.get(getattr(model, "__module__", None) or "")
+    if module is not None and module.__name__ not in ("__main__", "builtins") \
+            and getattr(module, "__file__", None):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def batch_infer(prompts: DataFrame, model: ModelFn, partitions: int | None = None,
                 concurrency: int = 1) -> DataFrame:
     """(id, requested_at, raw_output): one reply per prompt row.
@@ -98,6 +112,7 @@ def batch_infer(prompts: DataFrame, model: ModelFn, partitions: int | None = Non
     ``partitions`` spreads the calls over that many tasks; ``concurrency``
     calls a remote model from that many threads per task.
     """
+    _ship_by_value(model)
     df = prompts.select("id", "prompt")
     if partitions:
         df = df.repartition(partitions)
