@@ -364,3 +364,54 @@ def retry_until_settled(
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+# --- The same results in SQL -------------------------------------------------
+
+
+def _json_string_list_sql(c: str) -> str:
+    return (
+        f"CASE WHEN json_valid({c}) AND json_type({c}) = 'ARRAY' "
+        f"AND json_array_length({c}) = len(list_filter(json_extract({c}, '$[*]'), "
+        f"lambda x: json_type(x) = 'VARCHAR')) "
+        f"THEN json_extract_string({c}, '$[*]') END"
+    )
+
+
+LOAD_TABLES_SQL = f"""
+SELECT id, standardized_role, seniority,
+       {_json_string_list_sql('skills')} AS skills,
+       {_json_string_list_sql('frameworks_tools')} AS frameworks_tools,
+       CASE is_english WHEN 1 THEN true WHEN 0 THEN false END AS is_english,
+       CASE WHEN regexp_full_match(extracted_at,
+                 '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?')
+            THEN try_strptime(extracted_at, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S'])
+       END AS extracted_at
+FROM insights_v1
+"""
+
+CONFORM_SCHEMA_SQL = f"""
+WITH v1 AS ({LOAD_TABLES_SQL})
+SELECT id, standardized_role, seniority, skills, frameworks_tools, is_english,
+       finnish_language_required, years_experience_required, remote_work_available,
+       timezone('UTC', extracted_at) AS extracted_at
+FROM insights
+UNION ALL
+SELECT id, standardized_role, seniority, skills, frameworks_tools, is_english,
+       CAST(NULL AS BOOLEAN), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), extracted_at
+FROM v1 WHERE id NOT IN (SELECT id FROM insights)
+"""
+
+RETRY_FAILED_SQL = """
+SELECT id, url, title, company, location, posted_date, body, content_hash, scraped_at,
+       CASE WHEN extraction_status = 'failed' THEN 'pending' ELSE extraction_status END
+       AS extraction_status
+FROM postings
+"""
+
+RESET_EXTRACTION_SQL = """
+SELECT (SELECT count(*) FROM insights) AS insights_cleared,
+       (SELECT count(*) FROM failures) AS failures_cleared,
+       (SELECT count_if(extraction_status IS NULL OR extraction_status <> 'pending')
+        FROM postings) AS postings_reset
+"""

@@ -84,3 +84,16 @@ def analytics_report(spark: SparkSession, tables_dir: str,
     for w in written[1:]:
         out = out.unionByName(w)
     return out
+
+
+# --- The same results in SQL -------------------------------------------------
+
+# Exact distinct counts; the estimate equals them while they are small.
+APPROX_DISTINCT_COMPANIES_SQL = """
+WITH p AS (SELECT strftime(timezone('UTC', scraped_at), '%Y-%m') AS month, company
+           FROM postings
+           WHERE body IS NOT NULL AND body <> '' AND company IS NOT NULL)
+SELECT month, CAST(count(DISTINCT company) AS DOUBLE) AS distinct_est FROM p GROUP BY month
+UNION ALL
+SELECT 'all', CAST(count(DISTINCT company) AS DOUBLE) FROM p
+"""

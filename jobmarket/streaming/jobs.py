@@ -7,8 +7,8 @@ restarts the same result as one uninterrupted run and as the batch job:
 * ``stream_progress``: net postings per status from the status change feed.
   Redeliveries are dropped by an exact ``dropDuplicates`` on change_id (no
   watermark: late rows must count, so the state keeps every change id; use
-  the RocksDB state store for large feeds).  The complete-mode result is
-  overwritten by each micro-batch, so a replayed batch writes it again.
+  the RocksDB state store for large feeds).  Each batch appends its +1/-1
+  rows through the exactly-once file sink; the counts are their sum.
 * ``stream_ingest``: posting links from arriving listing pages become new
   shells.  A streaming ``dropDuplicates`` on the URL (no watermark: a URL is
   never added twice, however late it reappears) and a stream-static anti join
@@ -97,21 +97,23 @@ def net_by_status(changes: DataFrame) -> DataFrame:
 def stream_progress(spark: SparkSession, tables_dir: str, source: str | None = None,
                     out_dir: str | None = None, checkpoint: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Net postings per status from the change feed, kept current by a stream."""
+    """Net postings per status from the change feed, kept current by a stream.
+
+    Each micro-batch appends its (status, delta) rows through the file sink,
+    whose commit log makes every batch count exactly once; the current net
+    per status is the sum of the committed deltas.
+    """
     run_dir = run_dir_for(spark, "stream_progress", out_dir)
     changes = read_stream(spark, source or table_path(tables_dir, "status_changes"),
                           "status_changes", max_files_per_trigger)
-    result_path = f"{run_dir}/net_by_status"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
-
-    counts = net_by_status(changes)
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish),
+    deltas_path = f"{run_dir}/status_deltas"
+    deltas = status_deltas(changes.dropDuplicates(["change_id"]))
+    _run(deltas.writeStream.format("parquet").option("path", deltas_path).outputMode("append"),
          checkpoint or f"{run_dir}/_checkpoint")
-    return _read_or_empty(spark, result_path,
-                          T.StructType([T.StructField("status", T.StringType()),
-                                        T.StructField("net", T.LongType())]))
+    committed = _read_or_empty(spark, deltas_path,
+                               T.StructType([T.StructField("status", T.StringType()),
+                                             T.StructField("delta", T.IntegerType())]))
+    return committed.groupBy("status").agg(F.sum("delta").cast("long").alias("net"))
 
 
 # --- Link ingestion ----------------------------------------------------------
@@ -203,3 +205,14 @@ def current_tables(spark: SparkSession, tables_dir: str, run_dir: str) -> dict[s
     postings = mark_status(read_table(spark, tables_dir, "postings"), rp.status_batch(latest))
     return {"insights": insights.select(*INSIGHTS.names),
             "failures": failures.select(*FAILURES.names), "postings": postings}
+
+
+# --- The same results in SQL -------------------------------------------------
+
+# The batch form of stream_progress, which the stream equals once all is read.
+STREAM_PROGRESS_SQL = """
+WITH c AS (SELECT DISTINCT change_id, old_status, new_status FROM status_changes),
+d AS (SELECT new_status AS status, 1 AS delta FROM c
+      UNION ALL SELECT old_status, -1 FROM c WHERE old_status IS NOT NULL)
+SELECT status, CAST(sum(delta) AS BIGINT) AS net FROM d WHERE status IS NOT NULL GROUP BY status
+"""
