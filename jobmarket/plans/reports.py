@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.functions.text import has_text
 from jobmarket.operators import market, quality, sketches
-from jobmarket.sources.tables import read_table, run_dir_for, table_path, write_table
+from jobmarket.sources.tables import read_table, run_dir_for, table_path
 
 
 def approx_skill_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,11 +35,11 @@ def analytics_report(spark: SparkSession, tables_dir: str,
                      out_dir: str | None = None) -> DataFrame:
     """The data-quality report and the market tables, written together.
 
-    Each table is written to its own folder of one run; the return value is
-    all of them as one long table (report, rank, label, n, value).  The two
-    inputs are read once into narrow cached copies: posting bodies are
-    replaced by a marker that keeps only NULL / empty / non-empty, so the
-    cache holds no page text.
+    All tables go out in one write as a long table (report, rank, label, n,
+    value) partitioned by report, so each report is its own folder and the
+    whole run is one job.  The two inputs are read once into narrow cached
+    copies: posting bodies are replaced by a marker that keeps only NULL /
+    empty / non-empty, so the cache holds no page text.
     """
     run_dir = run_dir_for(spark, "analytics_report", out_dir)
     body_marker = F.when(has_text("body"), F.lit("x")).otherwise(F.col("body")).alias("body")
@@ -77,13 +77,15 @@ def analytics_report(spark: SparkSession, tables_dir: str,
                                          quality.geographic_distribution(postings),
                                          c("location"), c("n"), c("pct"), c("rank")),
     }
-    written = [write_table(df, table_path(run_dir, name)) for name, df in tables.items()]
+    long = None
+    for df in tables.values():
+        long = df if long is None else long.unionByName(df)
+    path = table_path(run_dir, "analytics_report")
+    long.write.mode("errorifexists").partitionBy("report").parquet(path)
     postings.unpersist()
     insights.unpersist()
-    out = written[0]
-    for w in written[1:]:
-        out = out.unionByName(w)
-    return out
+    stored = spark.read.schema(long.schema).parquet(path)
+    return stored.select(*long.columns)
 
 
 # --- The same results in SQL -------------------------------------------------
