@@ -233,14 +233,34 @@ def extract_pending(
     pending.  The written tables are insights, failures, then postings.
     """
     postings, insights, failures = _read(spark, tables_dir, "postings", "insights", "failures")
+    run_dir = run_dir_for(spark, "extract_pending", out_dir)
+    return extraction_run(spark, postings, insights, failures, model, run_dir, run_time,
+                          include_shells, partitions, concurrency)
+
+
+def extraction_run(
+    spark: SparkSession,
+    postings: DataFrame,
+    insights: DataFrame,
+    failures: DataFrame,
+    model: ModelFn,
+    run_dir: str,
+    run_time: dt.datetime | None = None,
+    include_shells: bool = False,
+    partitions: int | None = None,
+    concurrency: int = 1,
+) -> DataFrame:
+    """``extract_pending`` over given tables, writing into ``run_dir``."""
     status = F.col("extraction_status")
-    if postings.where(status.isin("pending", "done")).limit(1).count() == 0:
+    # One small aggregate decides whether the run can start and has work.
+    state = postings.agg(F.max(status.isin("pending", "done")).alias("usable"),
+                         F.max(status == "pending").alias("pending")).first()
+    if not state["usable"]:
         raise RuntimeError("no posting is pending or done: crawl and hydrate first")
-    run_dir = run_dir_for(spark, "extract_pending", out_dir)
-    zero = spark.createDataFrame(
-        [(0, 0, 0, 0, 0)],
-        "processed long, successful long, deduped long, failed long, skipped long")
-    if postings.where(status == "pending").limit(1).count() == 0:
+    if not state["pending"]:
+        zero = spark.createDataFrame(
+            [(0, 0, 0, 0, 0)],
+            "processed long, successful long, deduped long, failed long, skipped long")
         return write_table(zero, table_path(run_dir, "report"))
 
     work = write_table(work_plan(postings, insights, include_shells),
@@ -343,19 +363,20 @@ def retry_until_settled(
 ) -> DataFrame:
     """Alternate retry_failed and extract_pending until nothing fails or rounds run out.
 
-    Each round reads the previous round's tables and writes its own folder;
-    returns one report row per round.
+    Each round requeues the previous round's failed postings, runs an
+    extraction over them and writes its own folder; returns one report row
+    per round.
     """
     root = run_dir_for(spark, "retry_until_settled", out_dir)
     current = tables_dir
     reports = []
     for rnd in range(1, max_rounds + 1):
-        requeued = f"{root}/round-{rnd}/requeued"
-        retry_failed(spark, current, out_dir=requeued)
-        for name in ("insights",):
-            write_table(read_table(spark, current, name), table_path(requeued, name))
-        extracted = f"{root}/round-{rnd}/extracted"
-        report = extract_pending(spark, requeued, model, out_dir=extracted, **extract_args)
+        postings, insights = _read(spark, current, "postings", "insights")
+        extracted = f"{root}/round-{rnd}"
+        # The requeue (failed -> pending, failures emptied) feeds the run directly.
+        report = extraction_run(spark, requeue_failed(postings), insights,
+                                empty_table(spark, "failures"), model, extracted,
+                                **extract_args)
         reports.append(report.select(F.lit(rnd).alias("round"), "*"))
         if report.first()["failed"] == 0:
             break
