@@ -47,15 +47,27 @@ def geographic_distribution(postings: DataFrame, limit: int = 15) -> DataFrame:
         "rank", "location", "n", share(F.col("n"), total, 2).alias("pct"))
 
 
-def location_counts(postings: DataFrame) -> DataFrame:
-    """Postings per location among finished postings with a location, plus a total."""
-    pop = postings.where(done_with_location())
+def location_counts(postings: DataFrame, population: str = "done") -> DataFrame:
+    """Postings per location, descending, plus a total row (location NULL).
+
+    ``population`` ``"done"``: finished postings with a location ('Unknown'
+    counts as one).  ``"all"``: every non-NULL location, with 'Unknown'
+    reported apart, after the named locations.
+    """
+    if population == "done":
+        pop = postings.where(done_with_location())
+    elif population == "all":
+        pop = postings.where(F.col("location").isNotNull())
+    else:
+        raise ValueError(f"unknown population {population!r}; use 'done' or 'all'")
     per = pop.groupBy("location").agg(F.count(F.lit(1)).alias("n"))
     per = per.withColumn("is_total", F.lit(False))
     total = pop.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit(None).cast("string").alias("location"), "n", F.lit(True).alias("is_total"))
+    apart = (F.col("location") == "Unknown") if population == "all" else F.lit(False)
     return per.unionByName(total).orderBy(
-        F.col("is_total").asc(), F.col("n").desc(), F.col("location").asc())
+        F.col("is_total").asc(), apart.asc_nulls_first(), F.col("n").desc(),
+        F.col("location").asc())
 
 
 def location_completeness(postings: DataFrame, limit: int = 15) -> DataFrame:

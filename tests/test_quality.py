@@ -56,3 +56,10 @@ def test_hydration_shells_and_failed_overlap(spark):
                            ("c", None, None, "pending")])
     assert rows_of(quality.hydration_summary(df)) == [
         (3, 1, 100 / 3, 1, 100 / 3, 2, 200 / 3)]
+
+
+def test_location_counts_all_reports_unknown_apart(spark):
+    df = _postings(spark, [("a", "Unknown", "b", "pending"), ("b", "Unknown", "b", "done"),
+                           ("c", "Oulu", "b", "pending"), ("d", None, "b", "done")])
+    got = [tuple(r) for r in quality.location_counts(df, "all").collect()]
+    assert got == [("Oulu", 1, False), ("Unknown", 2, False), (None, 3, True)]
