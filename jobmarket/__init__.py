@@ -15,4 +15,12 @@ Sub-packages:
 * ``streaming`` - Structured Streaming forms of the incremental jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ship the package's code to Python workers with each task, so executors
+# need neither the package installed nor its folder on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]

@@ -8,7 +8,6 @@ matter cross into Python.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +16,6 @@ from jobmarket.functions.screens import page_is_blocked
 from jobmarket.functions.text import collapse_ws, utrim
 from jobmarket.operators import htmlparse
 
-cloudpickle.register_pickle_by_value(htmlparse)
-
 # Cities looked for in page text, in the order they are tried.
 PAGE_CITIES = [
     "Espoo", "Helsinki", "Tampere", "Turku", "Oulu", "Jyväskylä", "Kuopio",
