@@ -32,17 +32,23 @@ RETRYABLE_CODES = [429, 503]
 MAX_RETRIES = 3
 
 
-def discover_links(index_pages: DataFrame, postings: DataFrame,
-                   origin: str = ORIGIN, prefixes: list[str] | None = None) -> DataFrame:
-    """Every posting link on the listing pages, made absolute, and whether it is stored."""
+def posting_links(index_pages: DataFrame, origin: str = ORIGIN,
+                  prefixes: list[str] | None = None) -> DataFrame:
+    """(page_id, link_no, url): posting links of each listing page, made absolute."""
     prefixes = prefixes or POSTING_PREFIXES
     facts = page_facts(index_pages, "html", ["page_id"])
-    links = F.filter(facts["facts.links"],
+    links = F.filter(F.col("facts.links"),
                      lambda h: F.exists(F.array(*[F.lit(p) for p in prefixes]),
                                         lambda p: h.startswith(p)))
-    found = facts.select("page_id", F.posexplode(links).alias("pos", "href")).select(
+    return facts.select("page_id", F.posexplode(links).alias("pos", "href")).select(
         "page_id", (F.col("pos") + 1).cast("int").alias("link_no"),
         F.concat(F.lit(origin), F.col("href")).alias("url"))
+
+
+def discover_links(index_pages: DataFrame, postings: DataFrame,
+                   origin: str = ORIGIN, prefixes: list[str] | None = None) -> DataFrame:
+    """Every posting link on the listing pages, made absolute, and whether it is stored."""
+    found = posting_links(index_pages, origin, prefixes)
     stored = postings.select("url").where(F.col("url").isNotNull()).distinct() \
         .withColumn("known", F.lit(True))
     return found.join(stored, "url", "left").select(
@@ -70,8 +76,7 @@ def register_new_urls(index_pages: DataFrame, postings: DataFrame,
     """New pending shells for canonical posting URLs not yet stored."""
     t = run_time if isinstance(run_time, Column) else (
         F.lit(run_time) if run_time is not None else default_run_time(index_pages))
-    candidates = discover_links(index_pages, postings).select(
-        canonical_url("url").alias("url")).distinct()
+    candidates = posting_links(index_pages).select(canonical_url("url").alias("url")).distinct()
     new = candidates.join(postings.select("url"), "url", "left_anti")
     return shell_rows(new, t)
 
