@@ -29,14 +29,16 @@ def distribution(
     places: int | None,
     drop_nulls: bool,
     out: str | None = None,
+    total: Column | None = None,
 ) -> DataFrame:
     """Count per exact value of ``column`` and its share of the counted rows.
 
     With ``drop_nulls`` NULL rows are left out of groups and denominator;
-    otherwise NULL is a group and counts in the denominator.
+    otherwise NULL is a group and counts in the denominator.  ``total``
+    overrides the denominator (for reports that share one totals query).
     """
     base = df.where(F.col(column).isNotNull()) if drop_nulls else df
-    total = row_count(base)
+    total = row_count(base) if total is None else total
     name = out or column
     return (
         base.groupBy(F.col(column).alias(name))

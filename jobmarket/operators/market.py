@@ -3,7 +3,7 @@ seniority, experience, remote-work, role and language spreads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmarket.functions.text import pct
@@ -21,36 +21,38 @@ def top_list_items(
     exclude: list[str] | None = None,
     places: int | None = 2,
     denominator: str = "listed",
+    total: Column | None = None,
 ) -> DataFrame:
     """Top items of a list column by mentions with their share.
 
     ``denominator`` is ``"listed"`` (rows whose list is not NULL, empty lists
-    included) or ``"all"`` (every insights row).
+    included) or ``"all"`` (every insights row); ``total`` overrides it.
     """
-    if denominator == "listed":
-        total = row_count(insights, F.col(list_col).isNotNull())
-    else:
-        total = row_count(insights)
+    if total is None:
+        listed = F.col(list_col).isNotNull() if denominator == "listed" else None
+        total = row_count(insights, listed)
     top = top_items(insights, list_col, label, limit, exclude)
     return top.select("rank", label, "n", share(F.col("n"), total, places).alias("pct"))
 
 
 def top_skills(insights: DataFrame, limit: int = 10,
-               exclude: list[str] | None = None) -> DataFrame:
+               exclude: list[str] | None = None, total: Column | None = None) -> DataFrame:
     """Most mentioned skills, spoken languages excluded, % of rows listing skills (2 dp)."""
     stop = SPOKEN_LANGUAGES if exclude is None else exclude
-    return top_list_items(insights, "skills", "skill", limit, stop, places=2)
+    return top_list_items(insights, "skills", "skill", limit, stop, places=2, total=total)
 
 
-def top_frameworks_tools(insights: DataFrame, limit: int = 10) -> DataFrame:
+def top_frameworks_tools(insights: DataFrame, limit: int = 10,
+                         total: Column | None = None) -> DataFrame:
     """Most mentioned frameworks and tools, % of rows listing tools (2 dp)."""
-    return top_list_items(insights, "frameworks_tools", "tool", limit, None, places=2)
+    return top_list_items(insights, "frameworks_tools", "tool", limit, None, places=2,
+                          total=total)
 
 
 def skill_cooccurrence(insights: DataFrame, min_count: int = 5, limit: int = 20,
-                       max_items: int | None = None) -> DataFrame:
+                       max_items: int | None = None, total: Column | None = None) -> DataFrame:
     """Skill pairs (a < b) listed together, n >= min_count, % of all insights."""
-    total = row_count(insights)
+    total = row_count(insights) if total is None else total
     counts = (
         item_pairs(insights, "skills", max_items)
         .groupBy("skill_a", "skill_b")
@@ -87,24 +89,26 @@ def skills_by_seniority(insights: DataFrame, per_level: int = 5,
     )
 
 
-def seniority_distribution(insights: DataFrame) -> DataFrame:
+def seniority_distribution(insights: DataFrame, total: Column | None = None) -> DataFrame:
     """Insights per seniority (NULL is a group), % of all insights (2 dp)."""
-    return distribution(insights, "seniority", places=2, drop_nulls=False)
+    return distribution(insights, "seniority", places=2, drop_nulls=False, total=total)
 
 
-def experience_distribution(insights: DataFrame) -> DataFrame:
+def experience_distribution(insights: DataFrame, total: Column | None = None) -> DataFrame:
     """Insights per required experience, % of answered rows (1 dp)."""
-    return distribution(insights, "years_experience_required", places=1, drop_nulls=True)
+    return distribution(insights, "years_experience_required", places=1, drop_nulls=True,
+                        total=total)
 
 
-def remote_distribution(insights: DataFrame) -> DataFrame:
+def remote_distribution(insights: DataFrame, total: Column | None = None) -> DataFrame:
     """Insights per work arrangement, % of answered rows (1 dp)."""
-    return distribution(insights, "remote_work_available", places=1, drop_nulls=True)
+    return distribution(insights, "remote_work_available", places=1, drop_nulls=True,
+                        total=total)
 
 
-def top_roles(insights: DataFrame, limit: int = 10) -> DataFrame:
+def top_roles(insights: DataFrame, limit: int = 10, total: Column | None = None) -> DataFrame:
     """Most common roles other than NULL and 'Unknown', % of all insights."""
-    total = row_count(insights)
+    total = row_count(insights) if total is None else total
     counts = (
         insights.where(F.col("standardized_role").isNotNull()
                        & (F.col("standardized_role") != "Unknown"))
@@ -138,3 +142,22 @@ def language_requirement(insights: DataFrame) -> DataFrame:
     )
     return agg.select("total", "required", "not_required", "unknown",
                       pct(F.col("required"), F.col("total")).alias("required_pct"))
+
+
+def insight_totals(insights: DataFrame) -> Column:
+    """One scalar subquery holding every insights denominator as a struct field.
+
+    Reports that need several denominators read fields of this one value, so
+    Spark computes them in a single aggregate.
+    """
+    flag = F.col("finnish_language_required")
+    return insights.agg(F.struct(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("skills").alias("skills"),
+        F.count("frameworks_tools").alias("tools"),
+        F.count("years_experience_required").alias("experience"),
+        F.count("remote_work_available").alias("remote"),
+        F.count_if(flag).alias("required"),
+        F.count_if(~flag).alias("not_required"),
+        F.count_if(flag.isNull()).alias("unknown"),
+    ).alias("t")).scalar()

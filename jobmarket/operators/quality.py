@@ -158,8 +158,12 @@ def duplicate_summary(postings: DataFrame) -> DataFrame:
                       (F.col("eligible") - F.col("distinct_titles")).alias("duplicates"))
 
 
-def data_quality_report(postings: DataFrame, insights: DataFrame) -> DataFrame:
-    """The integrity report as (metric, value) rows: 16 metrics."""
+def data_quality_report(postings: DataFrame, insights: DataFrame,
+                        totals: Column | None = None) -> DataFrame:
+    """The integrity report as (metric, value) rows: 16 metrics.
+
+    ``totals`` may carry the insights counts (see ``market.insight_totals``).
+    """
     hyd = has_text("body")
     p = postings.agg(
         F.count(F.lit(1)).alias("total"),
@@ -171,8 +175,14 @@ def data_quality_report(postings: DataFrame, insights: DataFrame) -> DataFrame:
         F.count_if(eligible_title()).alias("eligible"),
         F.count_distinct(F.when(eligible_title(), title_hash("title"))).alias("titles"),
     )
-    lang = language_counts(insights)
-    extracted = row_count(insights)
+    if totals is None:
+        lang = language_counts(insights)
+        extracted = row_count(insights)
+    else:
+        lang = {"total": totals.getField("rows"), "required": totals.getField("required"),
+                "not_required": totals.getField("not_required"),
+                "unknown": totals.getField("unknown")}
+        extracted = totals.getField("rows")
     metrics = [
         ("total", F.col("total")),
         ("hydrated", F.col("hydrated")),

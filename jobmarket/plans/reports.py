@@ -47,31 +47,33 @@ def analytics_report(spark: SparkSession, tables_dir: str,
         "id", "title", "company", "location", body_marker, "content_hash", "scraped_at",
         "extraction_status").persist(StorageLevel.MEMORY_AND_DISK)
     insights = read_table(spark, tables_dir, "insights").persist(StorageLevel.MEMORY_AND_DISK)
+    totals = market.insight_totals(insights)
+    t = totals.getField
     c = F.col
     tables = {
         "data_quality_report": _long("data_quality_report",
-                                     quality.data_quality_report(postings, insights),
+                                     quality.data_quality_report(postings, insights, totals),
                                      c("metric"), value=c("value")),
-        "top_skills": _long("top_skills", market.top_skills(insights), c("skill"), c("n"),
+        "top_skills": _long("top_skills", market.top_skills(insights, total=t("skills")), c("skill"), c("n"),
                             c("pct"), c("rank")),
         "top_frameworks_tools": _long("top_frameworks_tools",
-                                      market.top_frameworks_tools(insights), c("tool"), c("n"),
+                                      market.top_frameworks_tools(insights, total=t("tools")), c("tool"), c("n"),
                                       c("pct"), c("rank")),
-        "skill_cooccurrence": _long("skill_cooccurrence", market.skill_cooccurrence(insights),
+        "skill_cooccurrence": _long("skill_cooccurrence", market.skill_cooccurrence(insights, total=t("rows")),
                                     F.concat_ws(" + ", "skill_a", "skill_b"), c("n"), c("pct"),
                                     c("rank")),
         "skills_by_seniority": _long("skills_by_seniority", market.skills_by_seniority(insights),
                                      F.concat_ws(": ", "seniority", "skill"), c("n"),
                                      rank=c("rank")),
         "seniority_distribution": _long("seniority_distribution",
-                                        market.seniority_distribution(insights),
+                                        market.seniority_distribution(insights, t("rows")),
                                         c("seniority"), c("n"), c("pct")),
         "experience_distribution": _long("experience_distribution",
-                                         market.experience_distribution(insights),
+                                         market.experience_distribution(insights, t("experience")),
                                          c("years_experience_required"), c("n"), c("pct")),
-        "remote_distribution": _long("remote_distribution", market.remote_distribution(insights),
+        "remote_distribution": _long("remote_distribution", market.remote_distribution(insights, t("remote")),
                                      c("remote_work_available"), c("n"), c("pct")),
-        "top_roles": _long("top_roles", market.top_roles(insights), c("role"), c("n"), c("pct"),
+        "top_roles": _long("top_roles", market.top_roles(insights, total=t("rows")), c("role"), c("n"), c("pct"),
                            c("rank")),
         "geographic_distribution": _long("geographic_distribution",
                                          quality.geographic_distribution(postings),

@@ -119,13 +119,16 @@ def stream_progress(spark: SparkSession, tables_dir: str, source: str | None = N
 # --- Link ingestion ----------------------------------------------------------
 
 def canonical_links(pages: DataFrame) -> DataFrame:
-    """Canonical absolute posting URLs linked from listing pages (repeats kept)."""
+    """Canonical absolute posting URLs linked from listing pages, once per page."""
     facts = page_facts(pages, "html", ["page_id"])
     prefixes = F.array(*[F.lit(p) for p in crawl.POSTING_PREFIXES])
     links = F.filter(F.col("facts.links"),
                      lambda h: F.exists(prefixes, lambda p: h.startswith(p)))
-    return facts.select(F.explode(links).alias("href")).select(
-        canonical_url(F.concat(F.lit(crawl.ORIGIN), F.col("href"))).alias("url"))
+    # Repeats within a page are dropped before the stateful de-duplication, so
+    # a link on every row of a page costs one row, not one per mention.
+    urls = F.array_distinct(F.transform(
+        links, lambda h: canonical_url(F.concat(F.lit(crawl.ORIGIN), h))))
+    return facts.select(F.explode(urls).alias("url"))
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, source: str | None = None,
