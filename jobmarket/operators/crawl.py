@@ -175,10 +175,11 @@ def hydrate_details(postings: DataFrame, fetch_log: DataFrame,
         canonical_url("url").alias("canon"), "outcome").groupBy("canon").agg(
         F.max(F.col("outcome") == "ok").alias("has_ok"),
         F.max(F.col("outcome") == "failed").alias("has_failed"))
-    matched = shells.join(outcomes, "canon")
-    ok_keys = matched.where("has_ok").select("canon").distinct()
-    fields = hydrated_fields(latest_pages(detail_pages, ok_keys))
-    changes = matched.join(fields, "canon", "left").select(
+    # Pages exist only for answered fetches, so parsing the latest page of
+    # every shell URL costs little more than parsing only the 'ok' ones and
+    # keeps the plan a single pass; fields apply only where an URL was ok.
+    fields = hydrated_fields(latest_pages(detail_pages, shells.select("canon").distinct()))
+    changes = shells.join(outcomes, "canon").join(fields, "canon", "left").select(
         "id", "has_ok", "has_failed", "title", "company", "location", "body", "content_hash",
         F.col("body").isNotNull().alias("filled"))
     p = postings.join(changes.withColumnsRenamed({c: f"_{c}" for c in changes.columns
