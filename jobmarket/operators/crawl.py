@@ -177,7 +177,7 @@ def hydrate_details(postings: DataFrame, fetch_log: DataFrame,
         F.max(F.col("outcome") == "failed").alias("has_failed"))
     # Pages exist only for answered fetches, so parsing the latest page of
     # every shell URL costs little more than parsing only the 'ok' ones and
-    # keeps the plan a single pass; fields apply only where an URL was ok.
+    # keeps the plan a single pass; fields apply only where a URL was ok.
     fields = hydrated_fields(latest_pages(detail_pages, shells.select("canon").distinct()))
     changes = shells.join(outcomes, "canon").join(fields, "canon", "left").select(
         "id", "has_ok", "has_failed", "title", "company", "location", "body", "content_hash",

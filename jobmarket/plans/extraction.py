@@ -22,7 +22,6 @@ from jobmarket.operators.updates import (
     mark_status,
     requeue_failed,
     reset_statuses,
-    set_status as set_status_op,
     upsert_by_id,
 )
 from jobmarket.sources import legacy
@@ -142,11 +141,6 @@ def set_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return new.select("id", "extraction_status")
 
 
-def set_status_batch(postings: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keyed update from any (id, extraction_status) batch."""
-    return set_status_op(postings, batch)
-
-
 # --- Requeues ----------------------------------------------------------------
 
 def retry_failed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -332,7 +326,6 @@ def extraction_report(work: DataFrame, outcomes: DataFrame) -> DataFrame:
     plan_counts = work.agg(
         F.count_if(a == "skip").alias("skipped"),
         F.count_if(a == "reuse").alias("reused"),
-        F.count_if((a == "call") & (F.col("id") != F.col("source_id"))).alias("copies"),
     )
     ok = F.col("outcome") == "accepted"
     outcome_counts = outcomes.join(work.select("id", "source_id"), "id").agg(
