@@ -109,6 +109,7 @@ def test_skill_demand_bounds(spark, request, folder):
 
 
 def test_skill_demand_with_one_hot_skill_and_a_long_tail(spark):
+    # Made-up insights for the test: one skill in a third of rows, a long tail.
     rows = []
     for i in range(3000):
         skills = ["Python"] * 2 if i % 3 == 0 else [f"tail{i}", f"mid{i % 40}"]
@@ -135,6 +136,7 @@ def test_distinct_companies_exact_when_small(spark, request, folder):
 
 def test_distinct_companies_large_count_within_two_percent(spark):
     n = 30000
+    # Made-up postings for the test: 20,000 employers over three months.
     rows = [(str(i), f"u{i}", None, f"Company {i % 20000}", None, None, "body", None,
              dt.datetime(2026, 3 + i % 3, 2), "done") for i in range(n)]
     df = spark.createDataFrame(rows, POSTINGS)

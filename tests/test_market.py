@@ -33,6 +33,7 @@ def test_matches_sql(spark, request, folder, name, job, sql):
 
 
 def _insights(spark, rows):
+    """Made-up insights for the test, one per (skills, tools) pair."""
     full = []
     for i, (skills, tools) in enumerate(rows):
         full.append((str(i), "Other", "Mid", skills, tools, True, None, None, None, None))

@@ -15,7 +15,7 @@ from jobmarket.plans import pages as page_jobs
 from jobmarket.sources.schemas import DETAIL_PAGES
 from jobmarket.sources.tables import read_table
 
-# (snippet, field, expected value)
+# Made-up page snippets for the test: (snippet, field, expected value).
 SNIPPETS = [
     ("<p>Acme Oy - Tampere</p>", "company", "Acme Oy"),
     ("<p>Acme Oy - Tampere</p>", "location", "Tampere"),

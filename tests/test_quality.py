@@ -34,6 +34,7 @@ def test_matches_sql(spark, request, folder, name, job, sql):
 
 
 def _postings(spark, rows):
+    """Made-up postings for the test, one per (title, location, body, status)."""
     full = [(str(i), f"https://x/{i}", title, "Acme", loc, None, body, None, None, status)
             for i, (title, loc, body, status) in enumerate(rows)]
     return spark.createDataFrame(full, POSTINGS)
