@@ -151,7 +151,7 @@ def test_hydration_fills_only_shells_and_rerun_changes_nothing(spark, sf001, scr
     assert rows_of(again) == rows_of(after)
 
 
-def test_hydrate_postings_agrees_with_hydrate_details(spark, sf001, scratch_dir):
+def test_hydrate_postings_rows_are_unique_and_titled(spark, sf001):
     rows = crawl_jobs.hydrate_postings(spark, sf001)
     assert rows.select("id").distinct().count() == rows.count()
     titles = rows.select("title").collect()
