@@ -155,6 +155,10 @@ class _TreeBuilder(HTMLParser):
 
     def close(self) -> None:
         super().close()
+        self.finish()
+
+    def finish(self) -> None:
+        """Close every open element; safe to call after a parse error."""
         self._flush()
         while self.stack:
             self._close(self.stack.pop())
@@ -180,8 +184,13 @@ def page_facts_of(html: str | None) -> dict | None:
     if html is None:
         return None
     tb = _TreeBuilder()
-    tb.feed(html)
-    tb.close()
+    try:
+        tb.feed(html)
+        tb.close()
+    except Exception:
+        # Lenient to the end: a page the tokenizer cannot finish keeps
+        # everything read before the fault rather than failing the job.
+        tb.finish()
     els, n_texts = tb.elements, len(tb.texts)
 
     def first(pred) -> _Element | None:
