@@ -55,6 +55,31 @@ def discover_links(index_pages: DataFrame, postings: DataFrame,
         "page_id", "link_no", "url", F.coalesce(F.col("known"), F.lit(False)).alias("known"))
 
 
+def link_counts(index_pages: DataFrame, postings: DataFrame) -> DataFrame:
+    """Per listing page: posting links found, new to the table, already known.
+
+    A link is new on the first page (by fetch time, then page id, then link
+    position) where its canonical URL appears, if that URL is not stored;
+    every other link is known, as a crawl that registers URLs page by page
+    would report them.
+    """
+    pages = index_pages.select("page_id", "fetched_at")
+    links = posting_links(index_pages).select(
+        "page_id", "link_no", canonical_url("url").alias("canon")).join(pages, "page_id")
+    key = F.struct("fetched_at", "page_id", "link_no")
+    first = links.groupBy("canon").agg(F.min(key).alias("first"))
+    stored = postings.select(F.col("url").alias("canon")).where(F.col("canon").isNotNull()) \
+        .distinct().withColumn("stored", F.lit(True))
+    marked = links.join(first, "canon").join(stored, "canon", "left").select(
+        "page_id",
+        ((key == F.col("first")) & F.col("stored").isNull()).alias("is_new"))
+    return marked.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("found"),
+        F.count_if("is_new").alias("new"),
+        F.count_if(~F.col("is_new")).alias("known"),
+    )
+
+
 def shell_rows(urls: DataFrame, run_time: Column) -> DataFrame:
     """Pending shell postings for a column ``url`` of new URLs."""
     null = F.lit(None).cast("string")

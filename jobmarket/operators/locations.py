@@ -71,6 +71,19 @@ def location_mapping_audit(postings: DataFrame) -> DataFrame:
         "original", "normalized", (F.col("normalized") != F.col("original")).alias("changed"), "n")
 
 
+def location_audit_summary(audit: DataFrame) -> DataFrame:
+    """One row from ``location_mapping_audit``: raw variants, changes, final cities.
+
+    Final cities are the distinct normalised values other than 'Unknown'.
+    """
+    return audit.agg(
+        F.count(F.lit(1)).alias("raw_variants"),
+        F.count_if("changed").alias("changes"),
+        F.count_distinct(F.when(F.col("normalized") != "Unknown", F.col("normalized")))
+        .alias("final_cities"),
+    )
+
+
 def location_variants(postings: DataFrame) -> DataFrame:
     """Sorted distinct locations of finished postings with a location."""
     return (

@@ -18,6 +18,12 @@ def discover_links(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 read_table(spark, tables_dir, "postings"))
 
 
+def link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting links found, new and already known on each stored listing page."""
+    return crawl.link_counts(read_table(spark, tables_dir, "index_pages"),
+                             read_table(spark, tables_dir, "postings"))
+
+
 def register_new_urls(spark: SparkSession, tables_dir: str,
                       run_time: dt.datetime | None = None) -> DataFrame:
     """The pending shells a crawl of the listing pages would add."""

@@ -17,6 +17,7 @@ from jobmarket.functions.locations import (
     normalize_location_simple,
     with_city,
 )
+from jobmarket.operators.locations import location_audit_summary
 from jobmarket.plans import locations as jobs
 
 # (input, cascade result, light clean-up result)
@@ -135,3 +136,12 @@ def test_audit_rows_follow_mapping(spark, sf001):
         assert r.changed == (r.normalized != r.original)
     total = spark.read.parquet(f"{sf001}/postings.parquet").where("location IS NOT NULL").count()
     assert rows_of(audit.agg(F.sum("n")))[0][0] == total
+
+
+def test_audit_summary_follows_from_rows(spark, sf001):
+    audit = jobs.location_mapping_audit(spark, sf001)
+    rows = audit.collect()
+    got = location_audit_summary(audit).first()
+    assert got.raw_variants == len(rows)
+    assert got.changes == sum(1 for r in rows if r.changed)
+    assert got.final_cities == len({r.normalized for r in rows if r.normalized != "Unknown"})

@@ -173,3 +173,31 @@ def test_clean_text_has_single_spaces(spark, sf001):
     bad = df.where(F.col("text").contains("  ") | F.col("text").startswith(" ")
                    | F.col("text").endswith(" ") | F.col("text").contains("<script"))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_link_counts_equal_a_page_by_page_crawl(spark, request, folder):
+    """Registering URLs page by page in fetch order gives the same counts."""
+    tables_dir = request.getfixturevalue(folder)
+    got = {r.page_id: (r.found, r.new, r.known)
+           for r in crawl_jobs.link_counts(spark, tables_dir).collect()}
+    seen = {r.url for r in read_table(spark, tables_dir, "postings").select("url").collect()}
+    pages_ = sorted(read_table(spark, tables_dir, "index_pages").collect(),
+                    key=lambda r: (r.fetched_at, r.page_id))
+    expected = {}
+    suffix = "/lisaa_suosikkeihin"
+    for r in pages_:
+        p = _Links()
+        p.feed(r.html)
+        p.close()
+        keep = [crawl.ORIGIN + h for h in p.hrefs if h.startswith(tuple(crawl.POSTING_PREFIXES))]
+        if not keep:
+            continue
+        new = 0
+        for u in keep:
+            canon = u[:-len(suffix)] if u.endswith(suffix) else u
+            if canon not in seen:
+                new += 1
+                seen.add(canon)
+        expected[r.page_id] = (len(keep), new, len(keep) - new)
+    assert got == expected
