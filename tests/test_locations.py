@@ -1,22 +1,14 @@
-"""Location normalisation: worked examples, a plain-Python version of the
-cascade applied to every stored value, and SQL for the light clean-up."""
+"""Location normalisation: worked examples and SQL statements of the city
+cascade and the light clean-up over every stored value."""
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conftest import assert_matches_sql, rows_of
-from jobmarket.functions.locations import (
-    CITY_ALIASES,
-    FINNISH_CITIES,
-    FOREIGN_CITIES,
-    normalize_location_simple,
-    with_city,
-)
+from jobmarket.functions.locations import normalize_location_simple, with_city
 from jobmarket.operators.locations import location_audit_summary
 from jobmarket.plans import locations as jobs
 
@@ -59,42 +51,15 @@ def test_worked_examples(spark):
         assert got[raw] == (city, simple), raw
 
 
-def _plain_cascade(loc):
-    """The cascade written directly in Python, step by step."""
-    if loc is None or not loc.strip():
-        return "Unknown"
-    s = loc.strip()
-    s = re.sub(r",?\s*Finland\s*$", "", s, flags=re.IGNORECASE)
-    s = re.sub(r",?\s*ja\s*Kajaani\.?\s*$", "", s, flags=re.IGNORECASE).strip()
-    lower_cities = {c.lower(): c for c in reversed(FINNISH_CITIES)}
-    if re.search(r"\d{5}|\d+\s+\w+\s+(Street|Str|katu|tie)", s, re.IGNORECASE):
-        words = re.findall(r"[A-ZÄÖÅa-zäöå]+", s)
-        hits = [w for w in words if w.lower() in lower_cities or w in CITY_ALIASES]
-        if hits:
-            s = hits[-1]
-    parts = [p.strip() for p in s.split(",")]
-    primary = parts[0]
-    if primary in CITY_ALIASES:
-        return CITY_ALIASES[primary]
-    if primary.lower() in lower_cities:
-        return lower_cities[primary.lower()]
-    if primary.title().lower() in FOREIGN_CITIES:
-        return "Unknown"
-    for p in parts:
-        if p.lower() in lower_cities:
-            return lower_cities[p.lower()]
-    if any(ch in primary for ch in "äöåÄÖÅ"):
-        return primary.title()
-    return "Unknown"
-
-
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_cascade_equals_plain_python_on_stored_values(spark, request, folder):
+@pytest.mark.parametrize("job,sql", [
+    (jobs.normalize_locations, jobs.NORMALIZE_LOCATIONS_SQL),
+    (jobs.rewrite_locations, jobs.REWRITE_LOCATIONS_SQL),
+    (jobs.location_mapping_audit, jobs.LOCATION_MAPPING_AUDIT_SQL),
+], ids=["normalize", "rewrite", "audit"])
+def test_cascade_matches_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
-    got = {r.location: r.normalized for r in jobs.normalize_locations(spark, tables_dir).collect()}
-    assert got
-    for raw, city in got.items():
-        assert city == _plain_cascade(raw), raw
+    assert_matches_sql(job(spark, tables_dir), sql, tables_dir, ["postings"])
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -131,8 +96,9 @@ def test_rewrite_keeps_other_columns_and_maps_each_value_once(spark, sf001, scra
 
 def test_audit_rows_follow_mapping(spark, sf001):
     audit = jobs.location_mapping_audit(spark, sf001)
+    mapping = {r.location: r.normalized for r in jobs.normalize_locations(spark, sf001).collect()}
     for r in audit.collect():
-        assert r.normalized == _plain_cascade(r.original)
+        assert r.normalized == mapping[r.original]
         assert r.changed == (r.normalized != r.original)
     total = spark.read.parquet(f"{sf001}/postings.parquet").where("location IS NOT NULL").count()
     assert rows_of(audit.agg(F.sum("n")))[0][0] == total
