@@ -328,15 +328,14 @@ def extraction_report(work: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.count_if(a == "reuse").alias("reused"),
     )
     ok = F.col("outcome") == "accepted"
-    outcome_counts = outcomes.join(work.select("id", "source_id"), "id").agg(
+    counts = outcomes.join(work.select("id", "source_id"), "id").agg(F.struct(
         F.count(F.lit(1)).alias("called"),
         F.count_if(ok).alias("accepted"),
         F.count_if(~ok).alias("failed"),
         F.count_if(ok & (F.col("id") != F.col("source_id"))).alias("accepted_copies"),
-    )
+    ).alias("c")).scalar()
     called, accepted, failed, accepted_copies = (
-        outcome_counts.select(c).scalar() for c in
-        ["called", "accepted", "failed", "accepted_copies"])
+        counts.getField(c) for c in ["called", "accepted", "failed", "accepted_copies"])
     return plan_counts.select(
         (called + F.col("reused") + F.col("skipped")).alias("processed"),
         (accepted + F.col("reused")).alias("successful"),
