@@ -177,7 +177,7 @@ def data_quality_report(postings: DataFrame, insights: DataFrame,
     )
     if totals is None:
         lang = language_counts(insights)
-        extracted = row_count(insights)
+        extracted = lang["total"]
     else:
         lang = {"total": totals.getField("rows"), "required": totals.getField("required"),
                 "not_required": totals.getField("not_required"),
@@ -210,13 +210,13 @@ def data_quality_report(postings: DataFrame, insights: DataFrame,
 def language_counts(insights: DataFrame) -> dict[str, Column]:
     """Scalar subqueries for the language-requirement counts of insights."""
     flag = F.col("finnish_language_required")
-    agg = insights.agg(
+    counts = insights.agg(F.struct(
         F.count(F.lit(1)).alias("total"),
         F.count_if(flag).alias("required"),
         F.count_if(~flag).alias("not_required"),
         F.count_if(flag.isNull()).alias("unknown"),
-    )
-    return {c: agg.select(c).scalar() for c in ["total", "required", "not_required", "unknown"]}
+    ).alias("c")).scalar()
+    return {c: counts.getField(c) for c in ["total", "required", "not_required", "unknown"]}
 
 
 def top_label(df: DataFrame, label: str) -> Column:
