@@ -242,12 +242,20 @@ def page_facts_of(html: str | None) -> dict | None:
     }
 
 
+# Pages parsed per output batch: the facts of a slice are built and handed
+# back before the next slice starts, so worker memory stays bounded however
+# many pages an input batch carries.
+SLICE_ROWS = 256
+
+
 def parse_batches(batches: Iterator[pa.RecordBatch], html_col: str,
                   keep: list[str]) -> Iterator[pa.RecordBatch]:
     """mapInArrow body: key columns plus one facts struct per row."""
     facts_type = pa.struct(FACT_FIELDS)
     for batch in batches:
-        htmls = batch.column(batch.schema.get_field_index(html_col)).to_pylist()
-        facts = pa.array([page_facts_of(h) for h in htmls], type=facts_type)
-        cols = [batch.column(batch.schema.get_field_index(k)) for k in keep]
-        yield pa.RecordBatch.from_arrays(cols + [facts], names=keep + ["facts"])
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(start, SLICE_ROWS)
+            htmls = part.column(part.schema.get_field_index(html_col)).to_pylist()
+            facts = pa.array([page_facts_of(h) for h in htmls], type=facts_type)
+            cols = [part.column(part.schema.get_field_index(k)) for k in keep]
+            yield pa.RecordBatch.from_arrays(cols + [facts], names=keep + ["facts"])
