@@ -96,7 +96,8 @@ def with_company(df: DataFrame, facts: str, dst: str) -> DataFrame:
     """``df`` plus ``dst``: the employer name by a four-step fallback, else 'Unknown'.
 
     1. In the page text, a line-start name followed by ' - <city>', if 3 to
-       199 characters long once trimmed.
+       199 characters long once trimmed.  The name stays on its line, which
+       keeps the search linear in the page length.
     2. The next div, p or span after an h2, h3, h4 or label mentioning
        'Toiminimi', if not empty or 'Unknown'.
     3. For each legal suffix in order, the first run of name characters
@@ -119,7 +120,7 @@ def with_company(df: DataFrame, facts: str, dst: str) -> DataFrame:
     )
     a = df.withColumns({
         t["line"]: utrim(F.regexp_extract(
-            text, rf"(?mU)^([A-ZÄÖÅa-zäöå0-9\s\-&\.,()]+?)\s*-\s*(?:{cities})", 1)),
+            text, rf"(?mU)^([A-ZÄÖÅa-zäöå0-9\h\-&\.,()]+?)\s*-\s*(?:{cities})", 1)),
         t["step2"]: _label_value(fx, ["h2", "h3", "h4", "label"], COMPANY_LABEL, None),
         t["segments"]: F.regexp_extract_all(text, F.lit(f"(?U){_NAME_CHARS}+"), 0),
         t["step4"]: utrim(F.get(F.filter(candidates, lambda m: F.length(m) > 2), 0)),
