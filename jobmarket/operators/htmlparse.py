@@ -204,10 +204,18 @@ def page_facts_of(html: str | None) -> dict | None:
     article = first(lambda e: e.tag == "article")
     content_div = first(lambda e: e.tag == "div" and "content" in e.attrs.get("class", "").lower())
 
+    # next_block[i]: the first p, div or span starting after element i (one
+    # reverse pass, so pages with many headers stay linear).
+    next_block: list[_Element | None] = [None] * len(els)
+    following = None
+    for i in range(len(els) - 1, -1, -1):
+        next_block[i] = following
+        if els[i].tag in BLOCK_TAGS:
+            following = els[i]
     headers = []
     for i, el in enumerate(els):
         if el.tag in HEADER_TAGS:
-            nxt = next((e for e in els[i + 1:] if e.tag in BLOCK_TAGS), None)
+            nxt = next_block[i]
             label = "".join(tb.texts[el.first_text:el.end_text]).lower()
             headers.append({"tag": el.tag, "label": label,
                             "next_text": tb.tight(nxt) if nxt is not None else None})
