@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from jobmarket.operators import crawl, pages
+from jobmarket.operators.htmlparse import page_facts_of
 from jobmarket.plans import crawl as crawl_jobs
 from jobmarket.plans import pages as page_jobs
 from jobmarket.sources.schemas import DETAIL_PAGES
@@ -201,3 +202,18 @@ def test_link_counts_equal_a_page_by_page_crawl(spark, request, folder):
                 seen.add(canon)
         expected[r.page_id] = (len(keep), new, len(keep) - new)
     assert got == expected
+
+
+@pytest.mark.parametrize("html", [
+    # Made-up malformed pages for the test.
+    "<h1>A</h1><![if x]><p>B",
+    "<p>x<!DOCTYPE",
+    "<div><script>never closed",
+    "<h1>T<",
+    "<![CDATA[x]]><p>y</p>",
+    '<a href="/tyopaikat/tyo/1">x</a><!--',
+    "<p>" * 3000 + "deep",
+])
+def test_malformed_pages_parse_without_failing(html):
+    facts = page_facts_of(html)
+    assert facts is not None and isinstance(facts["doc_text"], str)
