@@ -48,12 +48,12 @@ def not_in(c: Column, values: list[str]) -> Column:
 def ranked_top(counts: DataFrame, label: str, k: int | None, n: str = "n") -> DataFrame:
     """The ``k`` rows with the largest ``n``, ties by ``label`` ascending, ranked 1..k.
 
-    ``k`` of None keeps every row.
+    With ``k`` Spark keeps a top-k per task and merges k rows per task, so
+    only k rows are ranked together.  ``k`` of None ranks every row in one
+    task; it is meant for small vocabularies (seniority levels, work modes).
     """
     order = [F.col(n).desc(), F.col(label).asc_nulls_first()]
-    top = counts.orderBy(*order)
-    if k is not None:
-        top = top.limit(k)
+    top = counts.orderBy(*order).limit(k) if k is not None else counts
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
