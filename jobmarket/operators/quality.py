@@ -296,8 +296,13 @@ def crawl_summary(postings: DataFrame, insights: DataFrame) -> DataFrame:
     return hydration.unionByName(roles).unionByName(skills)
 
 
-def report_dataset(postings: DataFrame, insights: DataFrame) -> DataFrame:
-    """The dashboard's six series as one long table (section, rank, label, n)."""
+def report_dataset(postings: DataFrame, insights: DataFrame, skills_k: int = 15,
+                   tools_k: int = 15, locations_k: int = 10) -> DataFrame:
+    """The dashboard's six series as one long table (section, rank, label, n).
+
+    Skills, tools and locations are top lists of the given lengths; the
+    seniority, experience and remote series keep every value.
+    """
     def series(section: str, counts: DataFrame, k: int | None) -> DataFrame:
         return ranked_top(counts, "label", k).select(
             F.lit(section).alias("section"), "rank", "label", "n")
@@ -308,10 +313,10 @@ def report_dataset(postings: DataFrame, insights: DataFrame) -> DataFrame:
 
     located = postings.where(has_text("body") & known_location())
     parts = [
-        series("skills", item_counts(insights, "skills", "label"), 15),
-        series("tools", item_counts(insights, "frameworks_tools", "label"), 15),
+        series("skills", item_counts(insights, "skills", "label"), skills_k),
+        series("tools", item_counts(insights, "frameworks_tools", "label"), tools_k),
         series("seniority", grouped(insights, "seniority", False), None),
-        series("locations", grouped(located, "location", True), 10),
+        series("locations", grouped(located, "location", True), locations_k),
         series("experience", grouped(insights, "years_experience_required", True), None),
         series("remote", grouped(insights, "remote_work_available", True), None),
     ]
