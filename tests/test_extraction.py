@@ -135,3 +135,17 @@ def test_retry_and_reset(spark, sf001, scratch_dir):
     assert rows_of(reset.select("extraction_status").distinct()) == [("pending",)]
     assert rows_of(reset.drop("extraction_status")) == rows_of(postings.drop("extraction_status"))
     assert spark.read.parquet(f"{scratch_dir}/z/insights.parquet").count() == 0
+
+
+def test_include_shells_sends_empty_postings_too(spark, sf001, scratch_dir):
+    out = f"{scratch_dir}/shells"
+    report = jobs.extract_pending(spark, sf001, counting_model, out_dir=out,
+                                  include_shells=True).first()
+    assert report.processed == report.successful + report.failed + report.skipped
+    plan = spark.read.parquet(f"{out}/work_plan.parquet")
+    shells = read_table(spark, sf001, "postings").where(
+        (F.col("extraction_status") == "pending") & ((F.col("body") == "") | F.col("body").isNull()))
+    planned = shells.join(plan, "id", "left_semi").count()
+    with_insight = shells.join(read_table(spark, sf001, "insights").select("id"), "id", "left_semi")
+    assert planned == shells.count()
+    assert with_insight.count() <= planned
