@@ -33,7 +33,7 @@ from jobmarket.operators import crawl, replies as rp
 from jobmarket.operators.pages import page_facts
 from jobmarket.operators.updates import mark_status, upsert_by_id
 from jobmarket.sources.schemas import FAILURES, INSIGHT_FIELDS, INSIGHTS, TABLES
-from jobmarket.sources.tables import read_table, run_dir_for, table_path
+from jobmarket.sources.tables import read_table, run_dir_for, table_path, write_tables
 
 APPLIED_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("outcome", T.StringType())]
@@ -219,3 +219,16 @@ d AS (SELECT new_status AS status, 1 AS delta FROM c
       UNION ALL SELECT old_status, -1 FROM c WHERE old_status IS NOT NULL)
 SELECT status, CAST(sum(delta) AS BIGINT) AS net FROM d WHERE status IS NOT NULL GROUP BY status
 """
+
+
+def write_current_tables(spark: SparkSession, tables_dir: str, run_dir: str,
+                         out_dir: str | None = None) -> dict[str, DataFrame]:
+    """Write the reply stream's current insights, failures and postings.
+
+    The result is a plain folder of tables (statuses written last) that any
+    batch job can read in place of ``tables_dir``.
+    """
+    target = run_dir_for(spark, "stream_apply_replies_tables", out_dir)
+    tables = current_tables(spark, tables_dir, run_dir)
+    return write_tables({"insights": tables["insights"], "failures": tables["failures"],
+                         "postings": tables["postings"]}, target)

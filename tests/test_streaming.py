@@ -86,3 +86,6 @@ def test_apply_replies_equals_batch_after_restart(spark, sf001, scratch_dir):
     accepted = {r.id for r in got.where("outcome = 'accepted'").select("id").collect()}
     done = {r.id for r in tables["postings"].where("extraction_status = 'done'").collect()}
     assert accepted <= done
+    written = jobs.write_current_tables(spark, sf001, out, out_dir=f"{scratch_dir}/tables")
+    assert written["postings"].count() == read_table(spark, sf001, "postings").count()
+    assert rows_of(written["insights"]) == rows_of(tables["insights"])
