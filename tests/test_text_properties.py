@@ -11,6 +11,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from jobmarket.functions.screens import (
+    INVALID_TITLE_PHRASES,
+    canonical_url,
+    page_is_blocked,
+    title_is_valid,
+)
 from jobmarket.functions.text import WHITESPACE_CHARS, collapse_ws, pct_rounded, title_case, utrim
 
 SETTINGS = settings(max_examples=5, deadline=None,
@@ -58,3 +64,42 @@ def test_title_case_matches_the_letter_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     for r in df.select("t", title_case(F.col("t")).alias("u")).collect():
         assert r.u == _title(r.t)
+
+
+PAGE_BITS = st.sampled_from(["<h1>", "<BODY>", "<form>", "login", "Password", "sign in",
+                             "Login Button", "x" * 60, " ", "\n", "<p>", "error"])
+
+
+def _blocked(h: str) -> bool:
+    low = h.lower()
+    if len(h.strip()) < 100 or ("<h1" not in low and "<body" not in low):
+        return True
+    return ("<form" in low and ("login" in low or "password" in low)
+            and ("sign in" in low or "login button" in low))
+
+
+def _valid_title(t: str) -> bool:
+    return len(t.strip()) >= 3 and not any(p in t.lower() for p in INVALID_TITLE_PHRASES)
+
+
+@SETTINGS
+@given(st.lists(st.lists(PAGE_BITS, max_size=8).map("".join), min_size=1, max_size=100),
+       st.lists(TEXT, min_size=1, max_size=100))
+def test_screens_match_their_rules(spark, pages, titles):
+    df = spark.createDataFrame([(p,) for p in pages], "h string")
+    for r in df.select("h", page_is_blocked("h").alias("b")).collect():
+        assert r.b == _blocked(r.h)
+    tf = spark.createDataFrame([(t + s,) for t in titles for s in ["", "Error", "n/a"]],
+                               "t string")
+    for r in tf.select("t", title_is_valid("t").alias("v")).collect():
+        assert r.v == _valid_title(r.t)
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(["a", "b", "/", "_", "/lisaa_suosikkeihin"]),
+                         max_size=6).map("".join), min_size=1, max_size=100))
+def test_canonical_url_strips_one_trailing_suffix(spark, urls):
+    suffix = "/lisaa_suosikkeihin"
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    for r in df.select("u", canonical_url("u").alias("c")).collect():
+        assert r.c == (r.u[:-len(suffix)] if r.u.endswith(suffix) else r.u)
