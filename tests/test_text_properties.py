@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from jobmarket.functions.roles import clean_list
 from jobmarket.functions.screens import (
     INVALID_TITLE_PHRASES,
     canonical_url,
@@ -103,3 +104,12 @@ def test_canonical_url_strips_one_trailing_suffix(spark, urls):
     df = spark.createDataFrame([(u,) for u in urls], "u string")
     for r in df.select("u", canonical_url("u").alias("c")).collect():
         assert r.c == (r.u[:-len(suffix)] if r.u.endswith(suffix) else r.u)
+
+
+@SETTINGS
+@given(st.lists(st.lists(TEXT, max_size=6), min_size=1, max_size=100))
+def test_clean_list_trims_and_drops_blanks(spark, lists):
+    df = spark.createDataFrame([(i, xs) for i, xs in enumerate(lists)], "i int, xs array<string>")
+    got = {r.i: r.c for r in df.select("i", clean_list("xs").alias("c")).collect()}
+    for i, xs in enumerate(lists):
+        assert got[i] == [x.strip() for x in xs if x.strip()]
