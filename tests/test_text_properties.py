@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from conftest import rows_of
 from jobmarket.functions.roles import clean_list
 from jobmarket.functions.screens import (
     INVALID_TITLE_PHRASES,
@@ -19,6 +20,8 @@ from jobmarket.functions.screens import (
     title_is_valid,
 )
 from jobmarket.functions.text import WHITESPACE_CHARS, collapse_ws, pct_rounded, title_case, utrim
+from jobmarket.operators.tags import explode_tags
+from jobmarket.sources.schemas import INSIGHTS
 
 SETTINGS = settings(max_examples=5, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -113,3 +116,19 @@ def test_clean_list_trims_and_drops_blanks(spark, lists):
     got = {r.i: r.c for r in df.select("i", clean_list("xs").alias("c")).collect()}
     for i, xs in enumerate(lists):
         assert got[i] == [x.strip() for x in xs if x.strip()]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.lists(TEXT, max_size=5)),
+                          st.one_of(st.none(), st.lists(TEXT, max_size=5))),
+                min_size=1, max_size=100))
+def test_explode_tags_gives_one_row_per_item(spark, rows):
+    # Made-up insights for the test: only the two list fields vary.
+    full = [(str(i), None, None, s, t, None, None, None, None, None)
+            for i, (s, t) in enumerate(rows)]
+    got = rows_of(explode_tags(spark.createDataFrame(full, INSIGHTS)))
+    expected = sorted(
+        [(str(i), "skill", p, x) for i, (s, _) in enumerate(rows) for p, x in enumerate(s or [])]
+        + [(str(i), "tool", p, x) for i, (_, t) in enumerate(rows) for p, x in enumerate(t or [])],
+        key=lambda r: tuple((v is None, repr(v)) for v in r))
+    assert got == expected
