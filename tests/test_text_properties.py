@@ -1,4 +1,5 @@
-"""Property tests of the text and number helpers against Python's definitions.
+"""Property tests of the column helpers (numbers, text, screens, lists, tags)
+against Python statements of their rules.
 
 Each test evaluates one generated batch of inputs in a single Spark job.
 """
