@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.llm.rows import join_lists, keyed_texts, original_id
+from jobmarket.llm.rows import keyed_texts, original_id, small_side
 from jobmarket.llm.words import LINES, Words, slices, split_words
 from jobmarket.session import new_run_dir
 from jobmarket.sources.tables import write_table
@@ -101,7 +101,7 @@ def find_repeated_chunks(
         f"{run_dir}/listed.parquet")
 
     occurrences = write_table(
-        join_lists(texts, listed, "hashes", "inner").mapInArrow(
+        texts.join(small_side(listed, "hashes"), ["id", "text_key"]).mapInArrow(
             _cut_chunks(mean_lines), "id long, text_key long, first long, last long, chunk string"),
         f"{run_dir}/occurrences.parquet")
     place = F.struct("id", "text_key", "first")
@@ -154,7 +154,8 @@ def remove_repeated_chunks(
     run_dir = new_run_dir(docs.sparkSession, "line_dedup")
     spans = write_table(
         find_repeated_chunks(docs, id_col, text_col, mean_lines), f"{run_dir}/spans.parquet")
-    joined = join_lists(keyed_texts(docs, id_col, text_col), spans, "spans", "left")
+    joined = keyed_texts(docs, id_col, text_col).join(
+        small_side(spans, "spans"), ["id", "text_key"], "left")
     return joined.select(
         original_id().alias(id_col), cut_lines(F.col("text"), F.col("spans")).alias("cut"),
     ).select(id_col, "cut.*")

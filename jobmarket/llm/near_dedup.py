@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.llm.components import connected_components
-from jobmarket.llm.rows import NO_ID, drop_listed, packed
+from jobmarket.llm.rows import NO_ID, packed, small_side
 from jobmarket.llm.words import SPACED_FOLDED, Words, scramble, slices, split_words
 from jobmarket.session import new_run_dir
 from jobmarket.sources.tables import write_table
@@ -205,17 +205,18 @@ def mark_near_duplicates(
     # their blocks.
     blocks = members.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / F.lit(block_shingles)).alias("n_blocks"))
-    placed = (
+    placed = write_table(
         members.select("node", "component").join(blocks, "component")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
         .withColumn("other", F.explode(F.sequence(
             F.lit(0).cast("long"), F.greatest(F.lit(0), F.col("n_blocks") - 1))))
         .where("n_blocks = 1 or block <> other")
         .select("node", "component", F.least("block", "other").alias("low"),
-                F.greatest("block", "other").alias("high"))
+                F.greatest("block", "other").alias("high")),
+        f"{run_dir}/placed.parquet",
     )
     compared = (
-        placed.join(texts.withColumnRenamed("id", "node"), "node")
+        texts.withColumnRenamed("id", "node").join(small_side(placed), "node")
         .select("component", "low", "high", F.col("node").alias("id"), "text")
         .groupBy("component", "low", "high")
         .applyInArrow(_link_family(min_similarity), "a long, b long")
@@ -251,4 +252,4 @@ def drop_near_duplicates(
         marks.where("not kept").select(F.coalesce(F.col(id_col), F.lit(NO_ID)).alias("id")).distinct(),
         f"{run_dir}/dropped.parquet")
     id_ = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-    return drop_listed(packed(docs, id=id_), dropped).select("row.*")
+    return packed(docs, id=id_).join(small_side(dropped), "id", "left_anti").select("row.*")

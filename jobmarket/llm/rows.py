@@ -28,28 +28,18 @@ def original_id(column: str = "id") -> Column:
     return F.nullif(F.col(column), F.lit(NO_ID))
 
 
-def join_lists(
-    texts: DataFrame, lists: DataFrame, entries: str, how: str,
-    broadcast_entries: int = BROADCAST_ENTRIES,
+def small_side(
+    stored: DataFrame, lists: str | None = None, broadcast_entries: int = BROADCAST_ENTRIES,
 ) -> DataFrame:
-    """Join a stored table of per-document lists to ``texts``.
+    """A stored table, marked for broadcast if it is small.
 
-    The lists are counted first.  Up to ``broadcast_entries`` of them are
-    broadcast, which leaves the texts where they are; more are joined by a
-    shuffle.
+    Counts its rows and the entries of its ``lists`` column first.  Up to
+    ``broadcast_entries`` of them are broadcast, which leaves the texts on the
+    other side of a join where they are; more are joined by a shuffle.
     """
-    n = lists.agg(F.sum(F.size(entries) + 1)).first()[0] or 0
-    return texts.join(
-        F.broadcast(lists) if n <= broadcast_entries else lists, ["id", "text_key"], how)
-
-
-def drop_listed(
-    rows: DataFrame, listed: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES,
-) -> DataFrame:
-    """``rows`` whose id is not in the stored table ``listed(id)``; the same
-    check decides how the list is joined."""
-    small = listed.count() <= broadcast_entries
-    return rows.join(F.broadcast(listed) if small else listed, "id", "left_anti")
+    size = F.count(F.lit(1)) + (F.sum(F.size(lists)) if lists else F.lit(0))
+    n = stored.agg(size).first()[0] or 0
+    return F.broadcast(stored) if n <= broadcast_entries else stored
 
 
 def packed(docs: DataFrame, **extra: Column) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmarket.llm.rows import join_lists, keyed_texts, original_id
+from jobmarket.llm.rows import keyed_texts, original_id, small_side
 from jobmarket.llm.words import SPACED, Words, slice_bounds, slices, split_words
 from jobmarket.session import new_run_dir
 from jobmarket.sources.tables import write_table
@@ -189,13 +189,13 @@ def find_repeated_passages(
     # Of equal word sequences only the earliest needs a closer look.
     sequence = ["n_words", "words_a", "words_b"]
     earliest = profiles.groupBy(*sequence).agg(F.min("id").alias("earliest"), F.count("*").alias("n"))
-    ranked = write_table(
-        profiles.select("id", "text_key", *sequence).join(earliest.where("n > 1"), sequence),
+    copies = write_table(
+        profiles.select("id", "text_key", *sequence).join(earliest.where("n > 1"), sequence)
+        .where("id > earliest").select("id", "text_key", "n_words").distinct(),
         f"{run_dir}/copies.parquet",
     )
-    copies = ranked.where("id > earliest").select("id", "text_key", "n_words")
-    originals = profiles.select("id", "text_key", F.explode("minimisers").alias("minimiser")).join(
-        copies.select("id", "text_key").distinct(), ["id", "text_key"], "left_anti")
+    originals = profiles.join(small_side(copies), ["id", "text_key"], "left_anti").select(
+        "id", "text_key", F.explode("minimisers").alias("minimiser"))
 
     spread = originals.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1").select(
         "minimiser", F.ceil(F.col("n") / bucket_docs).alias("parts"))
@@ -207,7 +207,7 @@ def find_repeated_passages(
 
     n_strings = shared.agg(F.sum(F.size("shared"))).first()[0] or 0
     n_buckets = n_strings // bucket_strings + 1
-    packed = join_lists(texts, shared, "shared", "inner").mapInArrow(
+    packed = texts.join(small_side(shared, "shared"), ["id", "text_key"]).mapInArrow(
         _pack(window, gram), "id long, text_key long, first long, minimiser long, parts long, "
                              "packed string")
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
@@ -274,7 +274,8 @@ def remove_repeated_passages(
     run_dir = new_run_dir(docs.sparkSession, "substring_dedup")
     spans = write_table(
         find_repeated_passages(docs, id_col, text_col, window), f"{run_dir}/spans.parquet")
-    joined = join_lists(keyed_texts(docs, id_col, text_col), spans, "spans", "left")
+    joined = keyed_texts(docs, id_col, text_col).join(
+        small_side(spans, "spans"), ["id", "text_key"], "left")
     return joined.select(
         original_id().alias(id_col), cut_words(F.col("text"), F.col("spans")).alias("cut"),
     ).select(id_col, "cut.*")
