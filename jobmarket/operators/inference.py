@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from jobmarket.functions.roles import (
     EXPERIENCE_VALUES,
     REMOTE_VALUES,
-    ROLE_HINTS,
+    ROLE_ALIASES,
     ROLE_TAXONOMY,
     SENIORITY_VALUES,
 )
@@ -35,9 +35,15 @@ ModelFn = Callable[[str], "str | None"]
 PROMPT_TEXT_CHARS = 2000
 
 
+def _also_called(role: str) -> str:
+    names = [name for name, target in ROLE_ALIASES.items()
+             if target == role and name != role.lower()]
+    return f" (also called {', '.join(names)})" if names else ""
+
+
 def instructions() -> str:
     """The fixed part of every prompt: fields, allowed values and role guidance."""
-    roles = "\n".join(f'- "{r}": {ROLE_HINTS[r]}' for r in ROLE_TAXONOMY)
+    roles = "\n".join(f'- "{role}"{_also_called(role)}' for role in ROLE_TAXONOMY)
 
     def values(vs: list[str]) -> str:
         return ", ".join(f'"{v}"' for v in vs)
@@ -109,13 +115,13 @@ def batch_infer(prompts: DataFrame, model: ModelFn, partitions: int | None = Non
                 concurrency: int = 1) -> DataFrame:
     """(id, requested_at, raw_output): one reply per prompt row.
 
-    ``partitions`` spreads the calls over that many tasks; ``concurrency``
-    calls a remote model from that many threads per task.
+    The calls are spread over ``partitions`` tasks, by default as many as the
+    session runs at once; ``concurrency`` calls a remote model from that many
+    threads per task.
     """
     _ship_by_value(model)
-    df = prompts.select("id", "prompt")
-    if partitions:
-        df = df.repartition(partitions)
+    tasks = partitions or prompts.sparkSession.sparkContext.defaultParallelism
+    df = prompts.select("id", "prompt").repartition(tasks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pool = ThreadPoolExecutor(concurrency) if concurrency > 1 else None

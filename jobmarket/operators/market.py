@@ -50,11 +50,11 @@ def top_frameworks_tools(insights: DataFrame, limit: int = 10,
 
 
 def skill_cooccurrence(insights: DataFrame, min_count: int = 5, limit: int = 20,
-                       max_items: int | None = None, total: Column | None = None) -> DataFrame:
+                       total: Column | None = None) -> DataFrame:
     """Skill pairs (a < b) listed together, n >= min_count, % of all insights."""
     total = row_count(insights) if total is None else total
     counts = (
-        item_pairs(insights, "skills", max_items)
+        item_pairs(insights, "skills")
         .groupBy("skill_a", "skill_b")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= min_count)

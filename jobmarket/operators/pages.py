@@ -52,15 +52,7 @@ def page_facts(df: DataFrame, html_col: str = "html", keep: list[str] | None = N
     fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     schema = ", ".join([f"{k} {fields[k]}" for k in keep] + [f"facts {htmlparse.FACTS_TYPE}"])
     cols = keep + ([html_col] if html_col not in keep else [])
-    pages = df.select(*cols)
-    # Parsing is CPU-bound Python: when the input arrives in fewer partitions
-    # than the cluster has cores (a few large files), spread it first.  Large
-    # inputs already have more partitions and are parsed where they are read.
-    if not pages.isStreaming:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if pages.rdd.getNumPartitions() < cores:
-            pages = pages.repartition(cores)
-    return pages.mapInArrow(lambda it: htmlparse.parse_batches(it, html_col, keep), schema)
+    return df.select(*cols).mapInArrow(lambda it: htmlparse.parse_batches(it, html_col, keep), schema)
 
 
 def title_of(facts: Column) -> Column:

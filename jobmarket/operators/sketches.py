@@ -49,7 +49,8 @@ def approx_distinct_companies(postings: DataFrame, lg_k: int = HLL_LG_K,
     pop = postings.where(has_text("body") & F.col("company").isNotNull()).select(
         month.alias("month"), "company")
     sketches = pop.groupBy("month").agg(F.hll_sketch_agg("company", lg_k).alias("sk"))
-    per_month = sketches.select("month", F.hll_sketch_estimate("sk").alias("est"))
+    # Postings without a discovery time count overall but belong to no month.
+    per_month = sketches.where("month is not null").select("month", F.hll_sketch_estimate("sk").alias("est"))
     overall = sketches.agg(F.hll_union_agg("sk").alias("sk")).select(
         F.lit("all").alias("month"), F.hll_sketch_estimate("sk").alias("est"))
 

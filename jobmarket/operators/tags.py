@@ -77,17 +77,13 @@ def top_items(
     return ranked_top(item_counts(df, list_col, label, exclude), label, k)
 
 
-def item_pairs(df: DataFrame, list_col: str, max_items: int | None = None) -> DataFrame:
+def item_pairs(df: DataFrame, list_col: str) -> DataFrame:
     """Every ordered pair of list positions whose items satisfy a < b.
 
     Pairs are built inside each row with higher-order functions, so no join
-    is involved; repeated items multiply.  ``max_items`` optionally bounds
-    list length for callers that want to limit quadratic growth; it is off by
-    default and leaves results exact when unset.
+    is involved; repeated items multiply.
     """
     items = F.col(list_col)
-    if max_items is not None:
-        items = F.slice(items, 1, max_items)
     pairs = F.flatten(
         F.transform(
             items,

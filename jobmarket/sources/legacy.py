@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmarket.functions.json import single_json_value
 from jobmarket.sources.schemas import INSIGHTS
 
 LATER_FIELDS = ["finnish_language_required", "years_experience_required",
@@ -19,7 +20,7 @@ LATER_FIELDS = ["finnish_language_required", "years_experience_required",
 
 def json_string_list(text: str | Column) -> Column:
     """A JSON text array of strings as array<string>; NULL for anything else."""
-    v = F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    v = single_json_value(F.col(text) if isinstance(text, str) else text)
     items = F.try_variant_get(v, "$", "array<variant>")
     all_strings = F.forall(items, lambda x: F.schema_of_variant(x) == "STRING")
     return F.when(F.schema_of_variant(v).startswith("ARRAY") & all_strings,
