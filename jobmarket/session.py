@@ -7,7 +7,6 @@ session; ``build_session`` sets one only when the caller passes it (tests do).
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,21 +47,15 @@ def build_session(
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The shared folder that the session names in ``spark.checkpoint.dir``, or
+    its warehouse folder if that is not set."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
-        # A single-machine session without the setting (a test or a laptop
-        # run) gets its own fresh folder; a cluster must name a shared one.
-        root = tempfile.mkdtemp(prefix="run-") + "/checkpoints"
-        sc.setCheckpointDir(root)
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: name a shared folder that every "
-            "executor can write, e.g. an object-store or HDFS path"
-        )
+        # The warehouse is shared storage too, wherever the session runs.
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
