@@ -24,27 +24,16 @@ PAGE_CITIES = [
     "Mikkeli", "Naantali", "Salo", "Lieto",
 ]
 
-# Cities that may follow "Company - " at the start of a line, in pattern order.
-COMPANY_LINE_CITIES = [
-    "Helsinki", "Espoo", "Tampere", "Turku", "Oulu", "Jyväskylä", "Kuopio", "Lappeenranta",
-    "Joensuu", "Pori", "Lahti", "Vaasa", "Seinäjoki", "Rovaniemi", "Kouvola", "Hämeenlinna",
-    "Porvoo", "Raisio", "Vantaa", "Kauniainen", "Mikkeli", "Naantali", "Salo", "Lieto",
-]
-
-# Legal-form suffixes searched in page text, in the order they are tried.
-COMPANY_SUFFIXES = [" Oy ", " Oyj", " Ab ", " Ry ", " Plc", " Ltd", " GmbH", " AG"]
-
-# Suffix hints that make a single element a company-name candidate, and the
-# legal forms its name may end with.
-ELEMENT_SUFFIX_HINTS = [" Oy", "Oyj", " Ab", " Ry", " Plc"]
-ELEMENT_LEGAL_FORMS = ["Oy", "Oyj", "Ab", "Ry", "Plc", "Ltd", "GmbH"]
+# Legal forms that end an employer's name.
+LEGAL_FORMS = ["Oyj", "Oy", "Ab", "Ry", "Plc", "Ltd", "GmbH", "AG"]
+# Capitalised words that may open a sentence right before a name.
+SENTENCE_OPENERS = ["Join", "At", "About", "Our", "We", "The", "With", "For", "Apply", "Meet",
+                    "Me", "Hae", "Tule", "Liity", "Tervetuloa"]
 
 COMPANY_LABEL = "toiminimi"
 LOCATION_LABEL = "sijainti"
 REGISTRY_PATTERN = r"(?U)^\d+-\d+"
 
-_NAME_CHARS = r"[A-ZÄÖÅa-zäöå0-9\s\-&\.]"
-
 
 def page_facts(df: DataFrame, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns plus a ``facts`` struct parsed from ``html_col``."""
@@ -85,49 +74,40 @@ def _label_value(facts: Column, tags: list[str], label: str, max_len: int | None
 
 
 def with_company(df: DataFrame, facts: str, dst: str) -> DataFrame:
-    """``df`` plus ``dst``: the employer name by a four-step fallback, else 'Unknown'.
-
-    1. In the page text, a line-start name followed by ' - <city>', if 3 to
-       199 characters long once trimmed.  The name stays on its line, which
-       keeps the search linear in the page length.
-    2. The next div, p or span after an h2, h3, h4 or label mentioning
-       'Toiminimi', if not empty or 'Unknown'.
-    3. For each legal suffix in order, the first run of name characters
-       ending in it (this takes in the words before the name as well).
-    4. The first p, div or span mentioning a suffix whose text starts with a
-       name of at least three characters, optionally ending in a legal form.
-
-    Intermediate values are separate projections so each is computed once.
+    """``df`` plus ``dst``: the employer's name, else 'Unknown'.
+
+    Tried in this order.  Of several blocks that fit, the shortest counts, so an
+    element never stands for the one inside it.
+
+    1. a block that reads 'Name - City';
+    2. the block after a heading or label 'Toiminimi', if it says anything;
+    3. a block that is nothing but a name of up to six words and its legal form;
+    4. up to five capitalised words before a legal form in running text, without
+       a word that only opens the sentence.
+
+    All patterns are bounded, so the time grows with the page's length.
     """
     fx = F.col(facts)
-    text = fx.getField("page_text")
-    t = {k: f"_{dst}_{k}" for k in ["line", "step2", "segments", "step4"]}
-    hits = [f"_{dst}_hit{i}" for i in range(len(COMPANY_SUFFIXES))]
-    cities = "|".join(COMPANY_LINE_CITIES)
-    forms = "|".join(ELEMENT_LEGAL_FORMS)
-    hints = F.array(*[F.lit(h) for h in ELEMENT_SUFFIX_HINTS])
-    candidates = F.transform(
-        F.filter(fx.getField("blocks"), lambda b: F.exists(hints, lambda h: b.contains(h))),
-        lambda b: F.regexp_extract(b, rf"(?U)^({_NAME_CHARS}+?(?:\s(?:{forms}))?)", 1),
-    )
-    a = df.withColumns({
-        t["line"]: utrim(F.regexp_extract(
-            text, rf"(?mU)^([A-ZÄÖÅa-zäöå0-9\h\-&\.,()]+?)\s*-\s*(?:{cities})", 1)),
-        t["step2"]: _label_value(fx, ["h2", "h3", "h4", "label"], COMPANY_LABEL, None),
-        t["segments"]: F.regexp_extract_all(text, F.lit(f"(?U){_NAME_CHARS}+"), 0),
-        t["step4"]: utrim(F.get(F.filter(candidates, lambda m: F.length(m) > 2), 0)),
-    })
-    segments = F.col(t["segments"])
-    b = a.withColumns({
-        h: F.get(F.filter(segments, _holds_after_first(sfx)), 0)
-        for h, sfx in zip(hits, COMPANY_SUFFIXES)
-    })
-    line = F.col(t["line"])
-    step1 = F.when((F.length(line) > 2) & (F.length(line) < 200), line)
-    step3 = F.coalesce(*[_cut_after_last(F.col(h), sfx) for h, sfx in zip(hits, COMPANY_SUFFIXES)])
-    company = F.coalesce(step1, F.col(t["step2"]), step3, F.col(t["step4"]), F.lit("Unknown"))
-    return b.withColumn(dst, F.when(fx.isNotNull(), company).otherwise(F.lit("Unknown"))) \
-        .drop(*t.values(), *hits)
+    forms = "|".join(LEGAL_FORMS)
+    form = rf"(?:{forms})(?:\s+(?:{forms}))?"
+
+    def innermost(pattern: str) -> Column:
+        hits = F.filter(fx.getField("blocks"), lambda b: b.rlike(pattern))
+        return F.array_min(F.transform(
+            hits, lambda b: F.struct(F.length(b).alias("size"), b.alias("text"))))["text"]
+
+    beside_city = rf"^\s*(\S[^\n]{{0,120}}?)\s+[-–]\s+(?:{'|'.join(PAGE_CITIES)})"
+    whole = rf"^\s*(\S+(?:\s+\S+){{0,5}}\s+{form})[\s.]*$"
+    running = (rf"(?:\b(?:{'|'.join(SENTENCE_OPENERS)})\s+)?"
+               rf"((?:(?<![\p{{L}}\d])[\p{{Lu}}\d][\p{{L}}\d&.-]*\s+){{1,5}}{form})(?![\p{{L}}\d])")
+    found = [
+        F.regexp_extract(innermost(beside_city), beside_city, 1),
+        _label_value(fx, ["h2", "h3", "h4", "label"], COMPANY_LABEL, None),
+        F.regexp_extract(innermost(whole), whole, 1),
+        F.regexp_extract(fx.getField("page_text"), running, 1),
+    ]
+    names = [F.nullif(utrim(F.regexp_replace(name, r"\s+", " ")), F.lit("")) for name in found]
+    return df.withColumn(dst, F.coalesce(*names, F.lit("Unknown")))
 
 
 def with_raw_location(df: DataFrame, facts: str, dst: str) -> DataFrame:
@@ -158,26 +138,6 @@ def registry_id_of(facts: Column) -> Column:
     return F.coalesce(hit, F.lit(""))
 
 
-def _holds_after_first(suffix: str):
-    """Predicate: the segment holds ``suffix`` after at least one character."""
-    return lambda seg: F.locate(suffix, seg, 2) > 0
-
-
-def _cut_after_last(segment: Column, suffix: str) -> Column:
-    """``segment`` up to the end of the last occurrence of ``suffix``, trimmed.
-
-    With ``segment`` the first maximal run of name characters holding the
-    suffix after at least one character, this equals the leftmost match of
-    ``[name chars]+<suffix>``: the suffix is itself made of name characters,
-    so a match lies inside one such run, starts at its start and ends where
-    the suffix last occurs in it.  Working on runs keeps this linear in the
-    page length where the backtracking pattern is quadratic.
-    """
-    last = F.locate(suffix[::-1], F.reverse(segment))
-    return F.nullif(utrim(F.substring(segment, F.lit(1), F.length(segment) - last + F.lit(1))),
-                    F.lit(""))
-
-
 def parsed_pages(detail_pages: DataFrame, keep: list[str]) -> DataFrame:
     return page_facts(detail_pages, "html", keep)
 

@@ -21,7 +21,7 @@ SNIPPETS = [
     ("<p>Acme Oy - Tampere</p>", "company", "Acme Oy"),
     ("<p>Acme Oy - Tampere</p>", "location", "Tampere"),
     ("<h4>Toiminimi</h4><div>Acme</div>", "company", "Acme"),
-    ("<p>Join Acme Oy today</p>", "company", "Join Acme Oy"),
+    ("<p>Join Acme Oy today</p>", "company", "Acme Oy"),
     ("<h3>Työpaikan sijainti</h3><span>OULU, Finland</span>", "location", "Oulu"),
     ("<p>Helsinki tai Espoo</p>", "location", "Espoo"),
     ("<h4>Y-tunnus</h4><div>1234567-8</div>", "registry_id", "1234567-8"),
@@ -76,22 +76,19 @@ def test_login_wall_is_blocked_inside_a_full_page(spark):
     assert got == [(1, "u1", True), (2, "u2", True), (3, "u3", False), (4, "u4", True)]
 
 
-def test_company_suffix_step_equals_the_backtracking_pattern(spark, sf001):
-    """The linear segment form of step 3 gives the leftmost greedy regex match."""
-    facts = pages.page_facts(read_table(spark, sf001, "detail_pages"), "html", ["page_id"])
-    texts = [r.t for r in facts.select(F.col("facts.page_text").alias("t")).collect() if r.t]
-    extra = ["Foo Bar Oy Baz Oy Qux", "- Oy x", " Oy  Acme Oy ja", "a: Acme Ab Oy Ab "]
-    names = r"[A-ZÄÖÅa-zäöå0-9\s\-&\.]"
-    df = spark.createDataFrame([(t,) for t in texts + extra], "t string")
-    df = df.select("t", F.regexp_extract_all("t", F.lit(f"(?U){names}+"), 0).alias("segs"))
-    for sfx in pages.COMPANY_SUFFIXES:
-        hit = F.get(F.filter("segs", pages._holds_after_first(sfx)), 0)
-        got = {r.t: r.v for r in df.select("t", pages._cut_after_last(hit, sfx).alias("v"))
-               .collect()}
-        for t in texts + extra:
-            m = re.findall("(" + names + "+" + re.escape(sfx) + ")", t)
-            expected = (m[0].strip() or None) if m else None
-            assert got[t] == expected, (sfx, t[:80])
+@pytest.mark.parametrize("html,name", [
+    ("<div><p>Hello</p><p>Acme & Co - Turku, Finland</p></div>", "Acme & Co"),
+    ("<p>Part-time - remote</p><h4>Toiminimi</h4><div>Acme</div><p>Other Oy</p>", "Acme"),
+    ("<h4>Toiminimi</h4><div> </div><p>Acme Oy</p>", "Acme Oy"),
+    ("<p>Nordic Data Ab</p>", "Nordic Data Ab"),
+    ("<p>Some text.</p><span>Sovellus 59 Oy Ab</span>", "Sovellus 59 Oy Ab"),
+    ("<p>Welcome to our team. Nordic Data Ab is hiring.</p>", "Nordic Data Ab"),
+    ("<p>we at Acme Oy, and others</p>", "Acme Oy"),
+    ("<p>Oy, no name here. Able people Agree.</p>", "Unknown"),
+])
+def test_company_steps(spark, html, name):
+    facts = pages.page_facts(spark.createDataFrame([(html,)], "html string"))
+    assert pages.with_company(facts, "facts", "company").first().company == name
 
 
 class _Links(HTMLParser):
