@@ -7,11 +7,11 @@ import random
 import re
 
 import pytest
+from conftest import assert_matches_sql
 from pyspark.sql import functions as F
 
 from jobmarket.llm import exact_dedup, line_dedup, near_dedup, queries, substring_dedup
 from jobmarket.llm.components import connected_components
-from tests.conftest import assert_matches_sql
 
 SCHEMA = "doc_id long, text string, lang string, row string, id string, text_key int"
 
