@@ -33,7 +33,8 @@ def _long(name: str, df: DataFrame, label, n=None, value=None, rank=None) -> Dat
 
 def analytics_report(spark: SparkSession, tables_dir: str,
                      out_dir: str | None = None) -> DataFrame:
-    """The data-quality report and the market tables, written together.
+    """The data-quality report, the market tables, the extraction status and the
+    dashboard's series, written together.
 
     All tables go out in one write as a long table (report, rank, label, n,
     value) partitioned by report, so each report is its own folder and the
@@ -78,14 +79,20 @@ def analytics_report(spark: SparkSession, tables_dir: str,
         "geographic_distribution": _long("geographic_distribution",
                                          quality.geographic_distribution(postings),
                                          c("location"), c("n"), c("pct"), c("rank")),
+        "status_summary": _long("status_summary", quality.status_summary(postings),
+                                c("extraction_status"), c("n"), c("pct")),
+        "dashboard": _long("dashboard", quality.report_dataset(postings, insights),
+                           F.concat_ws(": ", "section", "label"), c("n"), rank=c("rank")),
     }
     long = None
     for df in tables.values():
         long = df if long is None else long.unionByName(df)
     path = table_path(run_dir, "analytics_report")
-    long.write.mode("errorifexists").partitionBy("report").parquet(path)
-    postings.unpersist()
-    insights.unpersist()
+    try:
+        long.write.mode("errorifexists").partitionBy("report").parquet(path)
+    finally:
+        postings.unpersist()
+        insights.unpersist()
     stored = spark.read.schema(long.schema).parquet(path)
     return stored.select(*long.columns)
 

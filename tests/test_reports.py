@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import rows_of
+from jobmarket.operators import quality as operators
 from jobmarket.plans import market, quality, reports
+from jobmarket.sources.tables import read_table
 
 
 def test_analytics_report_parts_equal_standalone_jobs(spark, sf001, scratch_dir):
@@ -36,5 +38,10 @@ def test_analytics_report_parts_equal_standalone_jobs(spark, sf001, scratch_dir)
     same("geographic_distribution", quality.geographic_distribution(spark, sf001), "location")
     same("data_quality_report", quality.data_quality_report(spark, sf001), "metric", n=None,
          value="value", rank=None)
+    same("status_summary", quality.status_summary(spark, sf001), "extraction_status", rank=None)
+    dashboard = operators.report_dataset(
+        read_table(spark, sf001, "postings"), read_table(spark, sf001, "insights"))
+    same("dashboard", dashboard.withColumns({
+        "label": F.concat_ws(": ", "section", "label"), "value": F.lit(None)}), "label", value="value")
     assert len(part["skill_cooccurrence"]) == market.skill_cooccurrence(spark, sf001).count()
     assert len(part["skills_by_seniority"]) == market.skills_by_seniority(spark, sf001).count()
