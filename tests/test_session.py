@@ -17,3 +17,18 @@ def test_session_settings_the_jobs_rely_on(spark):
     assert conf.get("spark.sql.session.timeZone") == "UTC"
     assert conf.get("spark.sql.adaptive.enabled") == "true"
     assert conf.get("spark.sql.variant.allowDuplicateKeys") == "true"
+
+
+def test_warehouse_stands_in_for_a_missing_checkpoint_folder():
+    class Context:
+        def getCheckpointDir(self):
+            return None
+
+        def getConf(self):
+            return {}
+
+    class Session:
+        sparkContext = Context()
+        conf = {"spark.sql.warehouse.dir": "file:/shared/warehouse/"}
+
+    assert shared_root(Session()) == "file:/shared/warehouse"
