@@ -59,6 +59,16 @@ def survivor_order(policy: str) -> list[Column]:
     raise ValueError(f"unknown dedup policy {policy!r}; use one of {POLICIES}")
 
 
+def _with_postings(postings: DataFrame, insights: DataFrame, columns: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Insights with their posting's hash and discovery time, and ``text_key``:
+    the key under which copies of a text meet (a row without a hash is alone)."""
+    found = postings.select("id", "content_hash", "scraped_at", F.lit(True).alias("stored"))
+    alone = F.when(F.col("content_hash").isNull(), F.col("id"))
+    return insights.select("id", *columns).join(found, "id", how).withColumn(
+        "text_key", F.struct(F.col("content_hash"), alone.alias("alone")))
+
+
 def dedup_survivors(
     postings: DataFrame,
     insights: DataFrame,
@@ -67,45 +77,45 @@ def dedup_survivors(
 ) -> DataFrame:
     """One insight per content hash (a NULL hash is its own key).
 
-    Returns ``id``, ``content_hash`` and any ``carry`` insight columns of the
-    surviving row.
+    Returns ``id``, ``content_hash`` and any ``carry`` columns of the
+    surviving row: insight fields or ``scraped_at``.
     """
     carry = [c for c in (carry or []) if c != "id"]
     order = survivor_order(policy)
-    needed = sorted(set(carry) | {"finnish_language_required"})
-    joined = insights.select("id", *needed).join(
-        postings.select("id", "content_hash", "scraped_at"), "id")
+    needed = sorted((set(carry) | {"finnish_language_required"}) - {"scraped_at"})
     # The sort key ends with the unique id, so ties never reach the carried columns.
     keys = [c.alias(f"k{i}") for i, c in enumerate(order)]
     best = F.min(F.struct(*keys, *[F.col(c) for c in carry])).alias("best")
-    picked = (
-        joined.where(F.col("content_hash").isNotNull())
-        .groupBy("content_hash").agg(best)
-        .select(F.col(f"best.k{len(order) - 1}").alias("id"), "content_hash",
-                *[F.col(f"best.{c}").alias(c) for c in carry])
-    )
-    singles = joined.where(F.col("content_hash").isNull()).select("id", "content_hash", *carry)
-    return picked.unionByName(singles)
+    picked = _with_postings(postings, insights, needed).groupBy("text_key").agg(best)
+    return picked.select(F.col(f"best.k{len(order) - 1}").alias("id"), "text_key.content_hash",
+                         *[F.col(f"best.{c}").alias(c) for c in carry])
 
 
 def dedup_bias(postings: DataFrame, insights: DataFrame) -> DataFrame:
-    """Language-requirement rate with no dedup and under each policy."""
-    def rate(df: DataFrame, policy: str) -> DataFrame:
-        flag = F.col("finnish_language_required")
-        return df.agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(flag).alias("required")
-        ).select(
-            F.lit(policy).alias("policy"), "rows", "required",
-            F.coalesce(F.try_divide(F.lit(100.0) * F.col("required"),
-                                    F.col("rows").cast("double")), F.lit(0.0)).alias("rate"),
-        )
-
-    out = rate(insights, "none")
-    for policy in POLICIES:
-        out = out.unionByName(
-            rate(dedup_survivors(postings, insights, policy, ["finnish_language_required"]),
-                 policy))
-    return out
+    """Language-requirement rate with no dedup and under each policy.
+
+    One join and one pass per text key give the counts of every policy.
+    """
+    flag = F.coalesce(F.col("finnish_language_required"), F.lit(False))
+    winners = [F.min(F.struct(*[c.alias(f"k{i}") for i, c in enumerate(survivor_order(p))],
+                              flag.alias("required"))).getField("required").alias(p)
+               for p in POLICIES]
+    texts = _with_postings(postings, insights, ["finnish_language_required"], "left").groupBy(
+        "text_key").agg(F.count(F.lit(1)).alias("rows"), F.count_if(flag).alias("required"),
+                        F.max("stored").alias("stored"), *winners)
+    # Insights without a posting count only where nothing is deduplicated.
+    stored = F.coalesce(F.col("stored"), F.lit(False))
+    totals = texts.agg(
+        F.struct(F.sum("rows").alias("rows"), F.sum("required").alias("required")).alias("none"),
+        *[F.struct(F.count_if(stored).alias("rows"),
+                   F.count_if(stored & F.col(p)).alias("required")).alias(p) for p in POLICIES])
+    counts = totals.select(F.inline(F.array(*[
+        F.struct(F.lit(p).alias("policy"),
+                 F.coalesce(F.col(f"{p}.rows"), F.lit(0)).alias("rows"),
+                 F.coalesce(F.col(f"{p}.required"), F.lit(0)).alias("required"))
+        for p in ["none", *POLICIES]])))
+    return counts.withColumn("rate", F.coalesce(
+        F.try_divide(F.lit(100.0) * F.col("required"), F.col("rows").cast("double")), F.lit(0.0)))
 
 
 def lookup_hash() -> Column:

@@ -161,3 +161,39 @@ def insight_totals(insights: DataFrame) -> Column:
         F.count_if(~flag).alias("not_required"),
         F.count_if(flag.isNull()).alias("unknown"),
     ).alias("t")).scalar()
+
+
+def demand_trends(survivors: DataFrame) -> DataFrame:
+    """Monthly demand per skill and tool: (month, kind, item, n, pct, change).
+
+    ``survivors`` holds one insight per posting text with ``scraped_at``.  An
+    item counts once per insight; pct is the share of the month's insights
+    that have a list of that kind.  ``change`` compares with the calendar
+    month before: an item absent there had 0%, and without any list there is
+    nothing to compare with (NULL).  Rows without a discovery time have no
+    month and are left out.
+    """
+    skills = F.filter("skills", lambda s: ~s.isin(SPOKEN_LANGUAGES))
+    lists = survivors.where(F.col("scraped_at").isNotNull()).select(
+        F.trunc("scraped_at", "month").alias("month"),
+        F.inline(F.array(
+            F.struct(F.lit("skill").alias("kind"), skills.alias("items")),
+            F.struct(F.lit("tool").alias("kind"), F.col("frameworks_tools").alias("items")),
+        ))).where(F.col("items").isNotNull())
+    # Two rows per month at most.
+    bases = lists.groupBy("month", "kind").agg(F.count(F.lit(1)).alias("base"))
+    earlier = bases.select(F.add_months("month", 1).alias("month"), "kind",
+                           F.lit(True).alias("comparable"))
+    counts = lists.select(
+        "month", "kind", F.explode(F.array_distinct(F.array_compact("items"))).alias("item")
+    ).groupBy("month", "kind", "item").agg(F.count(F.lit(1)).alias("n"))
+    shares = counts.join(F.broadcast(bases), ["month", "kind"]).join(
+        F.broadcast(earlier), ["month", "kind"], "left").withColumn(
+        "pct", F.lit(100.0) * F.col("n") / F.col("base"))
+    # A window holds one item's months.
+    months = Window.partitionBy("kind", "item").orderBy("month")
+    last_month = F.add_months(F.lag("month").over(months), 1)
+    before = F.when(last_month == F.col("month"), F.lag("pct").over(months)).otherwise(0.0)
+    return shares.select(
+        F.date_format("month", "yyyy-MM").alias("month"), "kind", "item", "n", "pct",
+        F.when(F.col("comparable"), F.col("pct") - before).alias("change"))

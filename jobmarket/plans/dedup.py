@@ -44,6 +44,13 @@ def top_skills_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.top_skills(survivors)
 
 
+def demand_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly demand for each skill and tool, reposted texts counted once."""
+    survivors = dedup.dedup_survivors(*_tables(spark, tables_dir), "first",
+                                      ["skills", "frameworks_tools", "scraped_at"])
+    return market.demand_trends(survivors)
+
+
 def skip_extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending postings still without an insight."""
     return dedup.skip_extracted(*_tables(spark, tables_dir))
@@ -140,6 +147,29 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, skill) AS INTEGER) AS rank, skil
 FROM c, d ORDER BY rank LIMIT 10
 """
 
+DEMAND_TRENDS_SQL = f"""
+WITH s AS ({DEDUP_SURVIVORS_SQL}),
+rows AS (SELECT date_trunc('month', timezone('UTC', p.scraped_at)) AS month, i.id, i.skills,
+                i.frameworks_tools
+         FROM s JOIN insights i USING (id) JOIN postings p USING (id)),
+lists AS (SELECT month, id, 'skill' AS kind, skills AS items FROM rows WHERE skills IS NOT NULL
+          UNION ALL SELECT month, id, 'tool', frameworks_tools FROM rows
+          WHERE frameworks_tools IS NOT NULL),
+bases AS (SELECT month, kind, count(*) AS base FROM lists GROUP BY month, kind),
+mentions AS (SELECT DISTINCT month, kind, id, unnest(items) AS item FROM lists),
+shares AS (SELECT month, kind, item, count(*) AS n,
+                  CAST(100.0 AS DOUBLE) * count(*) / any_value(base) AS pct
+           FROM mentions JOIN bases USING (month, kind)
+           WHERE item IS NOT NULL AND (kind = 'tool' OR item NOT IN ('Finnish', 'English',
+                 'Swedish', 'Norwegian', 'Danish', 'German', 'French', 'Spanish', 'Russian'))
+           GROUP BY month, kind, item)
+SELECT strftime(c.month, '%Y-%m') AS month, c.kind, c.item, c.n, c.pct,
+       CASE WHEN b.base IS NOT NULL THEN c.pct - coalesce(e.pct, 0) END AS change
+FROM shares c
+LEFT JOIN bases b ON b.kind = c.kind AND b.month = c.month - INTERVAL 1 MONTH
+LEFT JOIN shares e ON e.kind = c.kind AND e.item = c.item AND e.month = b.month
+"""
+
 SKIP_EXTRACTED_SQL = """
 WITH p AS (SELECT id FROM postings WHERE extraction_status = 'pending'),
 s AS (SELECT count(*) AS already_extracted FROM p WHERE id IN (SELECT id FROM insights))
