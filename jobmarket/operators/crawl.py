@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from jobmarket.functions.screens import canonical_url, page_is_blocked, title_is_valid
 from jobmarket.operators.pages import (
+    COMPANY_FACTS,
+    LOCATION_FACTS,
+    TEXT_FACTS,
+    TITLE_FACTS,
     main_text_of,
     page_facts,
     title_of,
@@ -36,7 +40,7 @@ def posting_links(index_pages: DataFrame, origin: str = ORIGIN,
                   prefixes: list[str] | None = None) -> DataFrame:
     """(page_id, link_no, url): posting links of each listing page, made absolute."""
     prefixes = prefixes or POSTING_PREFIXES
-    facts = page_facts(index_pages, "html", ["page_id"])
+    facts = page_facts(index_pages, ["links"], keep=["page_id"])
     links = F.filter(F.col("facts.links"),
                      lambda h: F.exists(F.array(*[F.lit(p) for p in prefixes]),
                                         lambda p: h.startswith(p)))
@@ -152,15 +156,17 @@ def triage_fetches(fetch_log: DataFrame, max_retries: int = MAX_RETRIES) -> Data
 def latest_pages(detail_pages: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """The latest stored page (by fetched_at, then page_id) per canonical URL.
 
-    With ``keys`` (a ``canon`` column) only those URLs are considered.
+    With ``keys`` (a ``canon`` column) only those URLs are considered.  Pages
+    are chosen by their keys alone; the HTML of the chosen ones is joined back,
+    so no other page's text is shuffled or sorted.
     """
-    pages = detail_pages.select(canonical_url("url").alias("canon"), "fetched_at", "page_id",
-                                "html")
+    listed = detail_pages.select(canonical_url("url").alias("canon"), "fetched_at", "page_id")
     if keys is not None:
-        pages = pages.join(keys, "canon", "left_semi")
-    best = pages.groupBy("canon").agg(
-        F.max(F.struct("fetched_at", "page_id", "html")).alias("p"))
-    return best.select("canon", F.col("p.page_id").alias("page_id"), F.col("p.html").alias("html"))
+        listed = listed.join(keys, "canon", "left_semi")
+    chosen = listed.groupBy("canon").agg(
+        F.max(F.struct("fetched_at", "page_id")).getField("page_id").alias("page_id"))
+    return detail_pages.select("page_id", "html").join(chosen, "page_id").select(
+        "canon", "page_id", "html")
 
 
 def hydrated_fields(pages: DataFrame) -> DataFrame:
@@ -170,7 +176,8 @@ def hydrated_fields(pages: DataFrame) -> DataFrame:
     the title screen are dropped after it.
     """
     unblocked = pages.where(~page_is_blocked("html"))
-    facts = page_facts(unblocked, "html", ["canon"])
+    facts = page_facts(unblocked, TITLE_FACTS + TEXT_FACTS + COMPANY_FACTS + LOCATION_FACTS,
+                       keep=["canon"])
     fx = F.col("facts")
     titled = facts.select("canon", "facts", title_of(fx).alias("title")).where(
         title_is_valid("title"))

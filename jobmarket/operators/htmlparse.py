@@ -1,35 +1,40 @@
-"""The parse pass: stored HTML to a fixed record of page facts.
+"""The parse pass: stored HTML to a record of page facts.
 
 This is the only place page markup is read.  A small lenient tree builder on
 Python's standard ``html.parser`` (unclosed tags tolerated, end tags without
 an open element ignored, script and style contents kept as raw text, entities
-decoded) runs once per page inside ``mapInArrow`` and emits plain facts:
+decoded) runs once per page inside ``mapInArrow`` and emits the facts that the
+caller asks for:
 
 * ``h1``          tight text of the first h1 (text nodes trimmed, joined with '')
-* ``main``, ``article``, ``content_div``
-                  spaced text (trimmed nodes joined by one space, script and
-                  style dropped) of the first main, first article, and first
-                  div whose class attribute, lowercased, contains 'content'
-* ``doc_text``    spaced text of the whole document, nothing dropped
+* ``main_text``   spaced text (trimmed nodes joined by one space, script and
+                  style dropped) of the first main, else the first article,
+                  else the first div whose class attribute, lowercased,
+                  contains 'content', else of the whole document, nothing dropped
 * ``clean_text``  spaced text of the whole document without script and style
 * ``page_text``   all text without script and style, joined as is
 * ``headers``     h2/h3/h4/label elements: lowercased text and the tight text
                   of the next div, p or span starting after them
-* ``blocks``      tight text of every p, div and span, in document order
+* ``tight_text``  tight text of the whole document
+* ``blocks``      where each p, div and span lies in ``tight_text`` (1-based
+                  start and length), in document order; an element that holds
+                  just what an earlier one does is left out
 * ``registry``    for each text node mentioning 'y-tunnus' (any case), the
                   tight text of the next sibling element of its parent
 * ``links``       href of every a element that has one, in document order
 
-Every rule that decides a value (which container, which label, which
-pattern) is a Spark expression over these facts in ``operators.pages``.
-The module imports nothing from the package so that it can be shipped to
-Python workers by value.
+Blocks are positions, not text, so a page's record grows with the page and not
+with how deeply its elements are nested.  The rules that pick a value (which
+label, which pattern) are Spark expressions over these facts in
+``operators.pages``.  The module imports nothing from the package so that it
+can be shipped to Python workers by value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 
@@ -42,31 +47,6 @@ DROPPED = frozenset(["script", "style"])
 HEADER_TAGS = frozenset(["h2", "h3", "h4", "label"])
 BLOCK_TAGS = frozenset(["p", "div", "span"])
 
-FACT_FIELDS = [
-    pa.field("h1", pa.string()),
-    pa.field("main", pa.string()),
-    pa.field("article", pa.string()),
-    pa.field("content_div", pa.string()),
-    pa.field("doc_text", pa.string()),
-    pa.field("clean_text", pa.string()),
-    pa.field("page_text", pa.string()),
-    pa.field("headers", pa.list_(pa.struct([
-        pa.field("tag", pa.string()), pa.field("label", pa.string()),
-        pa.field("next_text", pa.string())]))),
-    pa.field("blocks", pa.list_(pa.string())),
-    pa.field("registry", pa.list_(pa.string())),
-    pa.field("links", pa.list_(pa.string())),
-]
-
-# The facts record as a Spark type.
-FACTS_TYPE = (
-    "struct<h1: string, main: string, article: string, content_div: string, "
-    "doc_text: string, clean_text: string, page_text: string, "
-    "headers: array<struct<tag: string, label: string, next_text: string>>, "
-    "blocks: array<string>, registry: array<string>, links: array<string>>"
-)
-
-
 class _Element:
     __slots__ = ("tag", "attrs", "parent", "children", "first_text", "end_text")
 
@@ -179,75 +159,111 @@ class _TreeBuilder(HTMLParser):
         return " ".join(parts)
 
 
-def page_facts_of(html: str | None) -> dict | None:
-    """The fact record of one page; None for NULL html."""
+def _first(page: _TreeBuilder, tag: str, in_class: str = "") -> _Element | None:
+    return next((e for e in page.elements
+                 if e.tag == tag and in_class in e.attrs.get("class", "").lower()), None)
+
+
+def _h1(page: _TreeBuilder) -> str | None:
+    h1 = _first(page, "h1")
+    return page.tight(h1) if h1 is not None else None
+
+
+def _main_text(page: _TreeBuilder) -> str:
+    for found in [("main",), ("article",), ("div", "content")]:
+        el = _first(page, *found)
+        if el is not None:
+            return page.spaced(el.first_text, el.end_text, True)
+    return page.spaced(0, len(page.texts), False)
+
+
+def _clean_text(page: _TreeBuilder) -> str:
+    return page.spaced(0, len(page.texts), True)
+
+
+def _page_text(page: _TreeBuilder) -> str:
+    return "".join(t for t, dropped in zip(page.texts, page.text_dropped) if not dropped)
+
+
+def _headers(page: _TreeBuilder) -> list[dict]:
+    # One reverse pass finds the block after each header, so pages with many
+    # headers stay linear.
+    headers = []
+    following = None
+    for el in reversed(page.elements):
+        if el.tag in HEADER_TAGS:
+            headers.append({
+                "tag": el.tag,
+                "label": "".join(page.texts[el.first_text:el.end_text]).lower(),
+                "next_text": page.tight(following) if following is not None else None})
+        if el.tag in BLOCK_TAGS:
+            following = el
+    return headers[::-1]
+
+
+def _tight_text(page: _TreeBuilder) -> str:
+    return "".join(t.strip() for t in page.texts)
+
+
+def _blocks(page: _TreeBuilder) -> list[dict]:
+    ends = list(accumulate((len(t.strip()) for t in page.texts), initial=0))
+    spans = dict.fromkeys((ends[e.first_text], ends[e.end_text])
+                          for e in page.elements if e.tag in BLOCK_TAGS)
+    return [{"start": lo + 1, "size": hi - lo} for lo, hi in spans if hi > lo]
+
+
+def _registry(page: _TreeBuilder) -> list[str | None]:
+    following = {}
+    for family in [page.top_children, *(e.children for e in page.elements)]:
+        following.update(zip(family, family[1:]))
+    siblings = [following.get(parent) for text, parent in zip(page.texts, page.text_parent)
+                if "y-tunnus" in text.lower()]
+    return [page.tight(page.elements[i]) if i is not None else None for i in siblings]
+
+
+def _links(page: _TreeBuilder) -> list[str]:
+    return [e.attrs["href"] for e in page.elements if e.tag == "a" and "href" in e.attrs]
+
+
+_TEXTS = pa.list_(pa.string())
+
+# Each fact: how to read it from a parsed page, its Arrow type and its Spark type.
+FACTS = {
+    "h1": (_h1, pa.string(), "string"),
+    "main_text": (_main_text, pa.string(), "string"),
+    "clean_text": (_clean_text, pa.string(), "string"),
+    "page_text": (_page_text, pa.string(), "string"),
+    "headers": (
+        _headers,
+        pa.list_(pa.struct([("tag", pa.string()), ("label", pa.string()),
+                            ("next_text", pa.string())])),
+        "array<struct<tag: string, label: string, next_text: string>>"),
+    "tight_text": (_tight_text, pa.string(), "string"),
+    "blocks": (_blocks, pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32())])),
+               "array<struct<start: int, size: int>>"),
+    "registry": (_registry, _TEXTS, "array<string>"),
+    "links": (_links, _TEXTS, "array<string>"),
+}
+
+
+def facts_type(names: list[str]) -> str:
+    """The Spark type of a record of these facts."""
+    return f"struct<{', '.join(f'{n}: {FACTS[n][2]}' for n in names)}>"
+
+
+def page_facts_of(html: str | None, names: list[str]) -> dict | None:
+    """The named facts of one page; None for NULL html."""
     if html is None:
         return None
-    tb = _TreeBuilder()
+    page = _TreeBuilder()
     try:
-        tb.feed(html)
-        tb.close()
+        page.feed(html)
+        page.close()
     except Exception:
         # Lenient to the end: a page the tokenizer cannot finish keeps
         # everything read before the fault rather than failing the job.
-        tb.finish()
-    els, n_texts = tb.elements, len(tb.texts)
-
-    def first(pred) -> _Element | None:
-        for el in els:
-            if pred(el):
-                return el
-        return None
-
-    h1 = first(lambda e: e.tag == "h1")
-    main = first(lambda e: e.tag == "main")
-    article = first(lambda e: e.tag == "article")
-    content_div = first(lambda e: e.tag == "div" and "content" in e.attrs.get("class", "").lower())
-
-    # next_block[i]: the first p, div or span starting after element i (one
-    # reverse pass, so pages with many headers stay linear).
-    next_block: list[_Element | None] = [None] * len(els)
-    following = None
-    for i in range(len(els) - 1, -1, -1):
-        next_block[i] = following
-        if els[i].tag in BLOCK_TAGS:
-            following = els[i]
-    headers = []
-    for i, el in enumerate(els):
-        if el.tag in HEADER_TAGS:
-            nxt = next_block[i]
-            label = "".join(tb.texts[el.first_text:el.end_text]).lower()
-            headers.append({"tag": el.tag, "label": label,
-                            "next_text": tb.tight(nxt) if nxt is not None else None})
-
-    registry = []
-    for i, text in enumerate(tb.texts):
-        if "y-tunnus" in text.lower():
-            parent = tb.text_parent[i]
-            sibling = None
-            if parent >= 0:
-                gp = els[parent].parent
-                family = els[gp].children if gp >= 0 else tb.top_children
-                pos = family.index(parent)
-                if pos + 1 < len(family):
-                    sibling = tb.tight(els[family[pos + 1]])
-            registry.append(sibling)
-
-    return {
-        "h1": tb.tight(h1) if h1 is not None else None,
-        "main": tb.spaced(main.first_text, main.end_text, True) if main is not None else None,
-        "article": (tb.spaced(article.first_text, article.end_text, True)
-                    if article is not None else None),
-        "content_div": (tb.spaced(content_div.first_text, content_div.end_text, True)
-                        if content_div is not None else None),
-        "doc_text": tb.spaced(0, n_texts, False),
-        "clean_text": tb.spaced(0, n_texts, True),
-        "page_text": "".join(t for t, d in zip(tb.texts, tb.text_dropped) if not d),
-        "headers": headers,
-        "blocks": [tb.tight(e) for e in els if e.tag in BLOCK_TAGS],
-        "registry": registry,
-        "links": [e.attrs["href"] for e in els if e.tag == "a" and "href" in e.attrs],
-    }
+        page.finish()
+    return {name: FACTS[name][0](page) for name in names}
 
 
 # Pages parsed per output batch: the facts of a slice are built and handed
@@ -256,14 +272,14 @@ def page_facts_of(html: str | None) -> dict | None:
 SLICE_ROWS = 256
 
 
-def parse_batches(batches: Iterator[pa.RecordBatch], html_col: str,
-                  keep: list[str]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: key columns plus one facts struct per row."""
-    facts_type = pa.struct(FACT_FIELDS)
+def parse_batches(batches: Iterator[pa.RecordBatch], html_col: str, keep: list[str],
+                  names: list[str]) -> Iterator[pa.RecordBatch]:
+    """mapInArrow body: key columns plus one struct of the named facts per row."""
+    record = pa.struct([(name, FACTS[name][1]) for name in names])
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE_ROWS):
             part = batch.slice(start, SLICE_ROWS)
             htmls = part.column(part.schema.get_field_index(html_col)).to_pylist()
-            facts = pa.array([page_facts_of(h) for h in htmls], type=facts_type)
+            facts = pa.array([page_facts_of(h, names) for h in htmls], type=record)
             cols = [part.column(part.schema.get_field_index(k)) for k in keep]
             yield pa.RecordBatch.from_arrays(cols + [facts], names=keep + ["facts"])

@@ -35,13 +35,29 @@ LOCATION_LABEL = "sijainti"
 REGISTRY_PATTERN = r"(?U)^\d+-\d+"
 
 
-def page_facts(df: DataFrame, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
-    """``keep`` columns plus a ``facts`` struct parsed from ``html_col``."""
+# The facts that each rule below reads.
+TITLE_FACTS = ["h1"]
+TEXT_FACTS = ["main_text"]
+COMPANY_FACTS = ["headers", "tight_text", "blocks", "page_text"]
+LOCATION_FACTS = ["headers", "tight_text", "blocks"]
+
+
+def page_facts(df: DataFrame, names: list[str], html_col: str = "html",
+               keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns plus a ``facts`` struct of the named facts of ``html_col``."""
     keep = keep or []
+    names = list(dict.fromkeys(names))
     fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join([f"{k} {fields[k]}" for k in keep] + [f"facts {htmlparse.FACTS_TYPE}"])
+    schema = ", ".join([f"{k} {fields[k]}" for k in keep]
+                       + [f"facts {htmlparse.facts_type(names)}"])
     cols = keep + ([html_col] if html_col not in keep else [])
-    return df.select(*cols).mapInArrow(lambda it: htmlparse.parse_batches(it, html_col, keep), schema)
+    return df.select(*cols).mapInArrow(
+        lambda batches: htmlparse.parse_batches(batches, html_col, keep, names), schema)
+
+
+def _block_text(facts: Column, block: Column) -> Column:
+    return F.substring(facts.getField("tight_text"), block.getField("start"),
+                       block.getField("size"))
 
 
 def title_of(facts: Column) -> Column:
@@ -51,8 +67,7 @@ def title_of(facts: Column) -> Column:
 
 def main_text_of(facts: Column) -> Column:
     """First main, else article, else content div, else the whole document; '' for none."""
-    return F.coalesce(facts.getField("main"), facts.getField("article"),
-                      facts.getField("content_div"), facts.getField("doc_text"), F.lit(""))
+    return F.coalesce(facts.getField("main_text"), F.lit(""))
 
 
 def clean_text_of(facts: Column) -> Column:
@@ -92,9 +107,9 @@ def with_company(df: DataFrame, facts: str, dst: str) -> DataFrame:
     form = rf"(?:{forms})(?:\s+(?:{forms}))?"
 
     def innermost(pattern: str) -> Column:
-        hits = F.filter(fx.getField("blocks"), lambda b: b.rlike(pattern))
-        return F.array_min(F.transform(
-            hits, lambda b: F.struct(F.length(b).alias("size"), b.alias("text"))))["text"]
+        hits = F.filter(fx.getField("blocks"), lambda b: _block_text(fx, b).rlike(pattern))
+        return F.array_min(F.transform(hits, lambda b: F.struct(
+            b.getField("size").alias("size"), _block_text(fx, b).alias("text"))))["text"]
 
     beside_city = rf"^\s*(\S[^\n]{{0,120}}?)\s+[-–]\s+(?:{'|'.join(PAGE_CITIES)})"
     whole = rf"^\s*(\S+(?:\s+\S+){{0,5}}\s+{form})[\s.]*$"
@@ -116,10 +131,12 @@ def with_raw_location(df: DataFrame, facts: str, dst: str) -> DataFrame:
     fx = F.col(facts)
     cities = F.array(*[F.lit(c) for c in PAGE_CITIES])
     # Per block, the first listed city it names; then the first block naming one.
-    # (No lambda refers to a value computed outside it, so nothing is
-    # re-evaluated once per lambda call.)
-    per_block = F.transform(fx.getField("blocks"),
-                            lambda b: F.get(F.filter(cities, lambda c: b.contains(c)), 0))
+    # A block's text passes through a one-element array, so that it is cut out
+    # once and not once per city.
+    named = F.transform(fx.getField("blocks"), lambda b: F.transform(
+        F.array(_block_text(fx, b)),
+        lambda text: F.get(F.filter(cities, lambda c: text.contains(c)), 0)))
+    per_block = F.flatten(named)
     city = F.get(F.filter(per_block, lambda c: c.isNotNull()), 0)
     labelled = _label_value(fx, ["h2", "h3", "h4"], LOCATION_LABEL, 200)
     raw = F.coalesce(labelled, city, F.lit("Unknown"))
@@ -138,41 +155,37 @@ def registry_id_of(facts: Column) -> Column:
     return F.coalesce(hit, F.lit(""))
 
 
-def parsed_pages(detail_pages: DataFrame, keep: list[str]) -> DataFrame:
-    return page_facts(detail_pages, "html", keep)
-
-
 def flag_blocked_pages(detail_pages: DataFrame) -> DataFrame:
     return detail_pages.select("page_id", "url", page_is_blocked("html").alias("blocked"))
 
 
 def page_title(detail_pages: DataFrame) -> DataFrame:
-    f = parsed_pages(detail_pages, ["page_id"])
+    f = page_facts(detail_pages, TITLE_FACTS, keep=["page_id"])
     return f.select("page_id", title_of(F.col("facts")).alias("title"))
 
 
 def page_main_text(detail_pages: DataFrame) -> DataFrame:
-    f = parsed_pages(detail_pages, ["page_id"])
+    f = page_facts(detail_pages, TEXT_FACTS, keep=["page_id"])
     return f.select("page_id", main_text_of(F.col("facts")).alias("body"))
 
 
 def clean_text(detail_pages: DataFrame) -> DataFrame:
-    f = parsed_pages(detail_pages, ["page_id"])
+    f = page_facts(detail_pages, ["clean_text"], keep=["page_id"])
     return f.select("page_id", clean_text_of(F.col("facts")).alias("text"))
 
 
 def page_company(detail_pages: DataFrame) -> DataFrame:
-    f = parsed_pages(detail_pages, ["page_id"])
+    f = page_facts(detail_pages, COMPANY_FACTS, keep=["page_id"])
     return with_company(f, "facts", "company").select("page_id", "company")
 
 
 def page_location(detail_pages: DataFrame) -> DataFrame:
-    f = parsed_pages(detail_pages, ["page_id"])
+    f = page_facts(detail_pages, LOCATION_FACTS, keep=["page_id"])
     return with_location(f, "facts", "location").select("page_id", "location")
 
 
 def page_registry_id(detail_pages: DataFrame) -> DataFrame:
-    f = parsed_pages(detail_pages, ["page_id"])
+    f = page_facts(detail_pages, ["registry"], keep=["page_id"])
     return f.select("page_id", registry_id_of(F.col("facts")).alias("registry_id"))
 
 
@@ -186,6 +199,6 @@ def clean_body(df: DataFrame, body_col: str = "body", keep: list[str] | None = N
     markup = F.col(body_col).rlike("[<&]")
     plain = df.where(~markup | F.col(body_col).isNull()).select(
         *keep, collapse_ws(body_col).alias("clean_text"))
-    marked = page_facts(df.where(markup), body_col, keep).select(
+    marked = page_facts(df.where(markup), ["clean_text"], body_col, keep).select(
         *keep, clean_text_of(F.col("facts")).alias("clean_text"))
     return plain.unionByName(marked)

@@ -120,7 +120,7 @@ def stream_progress(spark: SparkSession, tables_dir: str, source: str | None = N
 
 def canonical_links(pages: DataFrame) -> DataFrame:
     """Canonical absolute posting URLs linked from listing pages, once per page."""
-    facts = page_facts(pages, "html", ["page_id"])
+    facts = page_facts(pages, ["links"], keep=["page_id"])
     prefixes = F.array(*[F.lit(p) for p in crawl.POSTING_PREFIXES])
     links = F.filter(F.col("facts.links"),
                      lambda h: F.exists(prefixes, lambda p: h.startswith(p)))

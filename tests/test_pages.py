@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from jobmarket.operators import crawl, pages
-from jobmarket.operators.htmlparse import page_facts_of
+from jobmarket.operators.htmlparse import FACTS, page_facts_of
 from jobmarket.plans import crawl as crawl_jobs
 from jobmarket.plans import pages as page_jobs
 from jobmarket.sources.schemas import DETAIL_PAGES
@@ -87,7 +87,7 @@ def test_login_wall_is_blocked_inside_a_full_page(spark):
     ("<p>Oy, no name here. Able people Agree.</p>", "Unknown"),
 ])
 def test_company_steps(spark, html, name):
-    facts = pages.page_facts(spark.createDataFrame([(html,)], "html string"))
+    facts = pages.page_facts(spark.createDataFrame([(html,)], "html string"), pages.COMPANY_FACTS)
     assert pages.with_company(facts, "facts", "company").first().company == name
 
 
@@ -212,5 +212,17 @@ def test_link_counts_equal_a_page_by_page_crawl(spark, request, folder):
     "<p>" * 3000 + "deep",
 ])
 def test_malformed_pages_parse_without_failing(html):
-    facts = page_facts_of(html)
-    assert facts is not None and isinstance(facts["doc_text"], str)
+    facts = page_facts_of(html, list(FACTS))
+    assert facts is not None and isinstance(facts["main_text"], str)
+
+
+def test_facts_grow_with_the_page_and_not_with_its_depth():
+    text = "Acme Oy in Turku. " * 1000
+    flat = page_facts_of(f"<div>{text}</div>", pages.COMPANY_FACTS)
+    deep = page_facts_of("<div>a" * 500 + text + "</div>" * 500, pages.COMPANY_FACTS)
+    assert len(repr(deep)) < len(repr(flat)) + 500 * 50
+
+
+def test_a_page_record_holds_only_the_facts_asked_for(spark):
+    html = spark.createDataFrame([("<h1>T</h1><a href='/x'>y</a>",)], "html string")
+    assert rows_of(pages.page_facts(html, ["links"]).select("facts.*")) == [(("/x",),)]

@@ -38,7 +38,7 @@ def test_planning_a_page_parse_starts_no_job(spark):
     html = spark.range(50).repartition(2).select(F.lit("<h1>x</h1>").alias("html"))
     spark.sparkContext.setJobGroup("planning", "planning")
     try:
-        pages.page_facts(html)
+        pages.page_facts(html, ["h1"])
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
