@@ -228,23 +228,29 @@ def extract_pending(
     """
     postings, insights, failures = _read(spark, tables_dir, "postings", "insights", "failures")
     run_dir = run_dir_for(spark, "extract_pending", out_dir)
-    return extraction_run(spark, postings, insights, failures, model, run_dir, run_time,
-                          include_shells, partitions, concurrency)
+    reports = extraction_rounds(spark, postings, insights, failures, model, run_dir, 1, run_time,
+                                include_shells, partitions, concurrency)
+    return reports[0]
 
 
-def extraction_run(
+def extraction_rounds(
     spark: SparkSession,
     postings: DataFrame,
     insights: DataFrame,
     failures: DataFrame,
     model: ModelFn,
     run_dir: str,
+    max_rounds: int,
     run_time: dt.datetime | None = None,
     include_shells: bool = False,
     partitions: int | None = None,
     concurrency: int = 1,
-) -> DataFrame:
-    """``extract_pending`` over given tables, writing into ``run_dir``."""
+) -> list[DataFrame]:
+    """Extraction over given tables, asking again where the model failed.
+
+    Returns one stored report per round.  Rounds pass on only ids and
+    outcomes; the three tables are written once, after the last round.
+    """
     status = F.col("extraction_status")
     # One small aggregate decides whether the run can start and has work.
     state = postings.agg(F.max(status.isin("pending", "done")).alias("usable"),
@@ -255,36 +261,61 @@ def extraction_run(
         zero = spark.createDataFrame(
             [(0, 0, 0, 0, 0)],
             "processed long, successful long, deduped long, failed long, skipped long")
-        return write_table(zero, table_path(run_dir, "report"))
+        return [write_table(zero, table_path(run_dir, "report"))]
 
     work = write_table(work_plan(postings, insights, include_shells),
                        table_path(run_dir, "work_plan"))
-    reps = work.where(F.col("action") == "call").where(F.col("id") == F.col("source_id")) \
-        .select("id").join(postings.select("id", "title", "body"), "id")
-    calls = write_table(batch_infer(prompts_for(reps), model, partitions, concurrency),
-                        table_path(run_dir, "model_outputs"))
-    logged = calls.withColumn("reply_id", F.monotonically_increasing_id())
-    rep_outcomes = rp.outcomes_of(logged, reps.select("id", "title")).drop(
-        "requested_at", "reply_id").withColumnRenamed("id", "source_id")
-    members = work.where(F.col("action") == "call").select("id", "source_id")
-    outcomes = write_table(members.join(rep_outcomes, "source_id").drop("source_id"),
-                           table_path(run_dir, "outcomes"))
+    waiting = work.where(F.col("action") == "call").select("id", "source_id")
+    asked = postings.select("id", "title", "body").join(
+        waiting.where(F.col("id") == F.col("source_id")).select("id"), "id")
+    prompts = write_table(prompts_for(asked), table_path(run_dir, "prompts"))
+    titles = postings.select("id", "title")
+
+    accepted = F.col("outcome") == "accepted"
+    reports, settled = [], []
+    for n in range(1, max_rounds + 1):
+        folder = run_dir if n == 1 else f"{run_dir}/round-{n}"
+        outcomes = _ask_model(prompts, waiting, titles, model, folder, partitions, concurrency)
+        planned = work if n == 1 else work.where(F.lit(False))
+        report = write_table(extraction_report(planned, outcomes), table_path(folder, "report"))
+        reports.append(report)
+        if n == max_rounds or report.first()["failed"] == 0:
+            settled.append(outcomes)
+            break
+        settled.append(outcomes.where(accepted))
+        waiting = outcomes.where(~accepted).select("id", "source_id")
+        prompts = prompts.join(waiting.select("id"), "id", "left_semi")
 
+    results = settled[0]
+    for more in settled[1:]:
+        results = results.unionByName(more)
     t = _stamp(run_time, F.current_timestamp())
-    reused = work.where(F.col("action") == "reuse")
-    copied = reused.join(insights.select(F.col("id").alias("source_id"), *INSIGHT_FIELDS),
-                         "source_id").select("id", *INSIGHT_FIELDS, t.alias("extracted_at"))
+    copied = work.where(F.col("action") == "reuse").join(
+        insights.select(F.col("id").alias("source_id"), *INSIGHT_FIELDS), "source_id"
+    ).select("id", *INSIGHT_FIELDS, t.alias("extracted_at"))
     statuses = (
         work.where(F.col("action").isin("skip", "reuse"))
         .select("id", F.lit("done").alias("extraction_status"))
-        .unionByName(rp.status_batch(outcomes))
+        .unionByName(rp.status_batch(results))
     )
     write_tables({
-        "insights": upsert_by_id(insights, copied.unionByName(rp.new_insight_rows(outcomes, t))),
-        "failures": upsert_by_id(failures, rp.new_failure_rows(outcomes, t)),
+        "insights": upsert_by_id(insights, copied.unionByName(rp.new_insight_rows(results, t))),
+        "failures": upsert_by_id(failures, rp.new_failure_rows(results, t)),
         "postings": mark_status(postings, statuses),
     }, run_dir)
-    return write_table(extraction_report(work, outcomes), table_path(run_dir, "report"))
+    return reports
+
+
+def _ask_model(prompts: DataFrame, waiting: DataFrame, titles: DataFrame, model: ModelFn,
+               folder: str, partitions: int | None, concurrency: int) -> DataFrame:
+    """Call the model once per prompt; its outcome goes to every posting that
+    waits for it: ``waiting`` (id, source_id)."""
+    calls = write_table(batch_infer(prompts, model, partitions, concurrency),
+                        table_path(folder, "model_outputs"))
+    logged = calls.withColumn("reply_id", F.monotonically_increasing_id())
+    answers = rp.outcomes_of(logged, titles).drop("requested_at", "reply_id")
+    return write_table(waiting.join(answers.withColumnRenamed("id", "source_id"), "source_id"),
+                       table_path(folder, "outcomes"))
 
 
 def work_plan(postings: DataFrame, insights: DataFrame, include_shells: bool) -> DataFrame:
@@ -295,29 +326,24 @@ def work_plan(postings: DataFrame, insights: DataFrame, include_shells: bool) ->
     hash.  ``call``: ask the model; postings sharing a hash share one call,
     made for ``source_id``, the group's smallest id.
     """
-    pending = postings.where(F.col("extraction_status") == "pending")
-    skipped = pending.select("id").join(insights.select("id"), "id", "left_semi")
-    todo = pending.join(insights.select("id"), "id", "left_anti")
-    if not include_shells:
-        todo = todo.where(has_text("body"))
-    todo = todo.select("id", lookup_hash().alias("h"))
-    donors = (
-        insights.select("id").join(
-            postings.where(F.col("content_hash").isNotNull()).select("id", "content_hash"), "id")
-        .groupBy(F.col("content_hash").alias("h")).agg(F.min("id").alias("donor_id"))
-    )
-    with_donor = todo.join(donors, "h", "left")
-    reused = with_donor.where(F.col("donor_id").isNotNull())
-    to_call = with_donor.where(F.col("donor_id").isNull()).select("id", "h")
-    groups = to_call.groupBy("h").agg(F.min("id").alias("rep_id"))
-    return (
-        skipped.select("id", F.lit("skip").alias("action"),
-                       F.lit(None).cast("string").alias("source_id"))
-        .unionByName(reused.select("id", F.lit("reuse").alias("action"),
-                                   F.col("donor_id").alias("source_id")))
-        .unionByName(to_call.join(groups, "h").select(
-            "id", F.lit("call").alias("action"), F.col("rep_id").alias("source_id")))
-    )
+    extracted, pending = F.col("extracted"), F.col("extraction_status") == "pending"
+    wanted = pending & (F.lit(True) if include_shells else has_text("body"))
+    known = postings.join(insights.select("id", F.lit(True).alias("extracted")), "id", "left")
+    rows = known.where(extracted | wanted).select(
+        "id", pending.alias("pending"),
+        F.coalesce(extracted, F.lit(False)).alias("extracted"),
+        F.col("content_hash").isNotNull().alias("hashed"),
+        # A missing body counts as an empty one.
+        F.coalesce(lookup_hash(), F.md5(F.lit(""))).alias("h"))
+    sources = rows.groupBy("h").agg(
+        F.min(F.when(extracted & F.col("hashed"), F.col("id"))).alias("donor_id"),
+        F.min(F.when(~extracted, F.col("id"))).alias("caller_id"))
+    donor = F.col("donor_id")
+    return rows.where("pending").join(sources, "h").select(
+        "id",
+        F.when(extracted, "skip").when(donor.isNotNull(), "reuse").otherwise("call")
+        .alias("action"),
+        F.when(~extracted, F.coalesce(donor, "caller_id")).alias("source_id"))
 
 
 def extraction_report(work: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -328,7 +354,7 @@ def extraction_report(work: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.count_if(a == "reuse").alias("reused"),
     )
     ok = F.col("outcome") == "accepted"
-    counts = outcomes.join(work.select("id", "source_id"), "id").agg(F.struct(
+    counts = outcomes.agg(F.struct(
         F.count(F.lit(1)).alias("called"),
         F.count_if(ok).alias("accepted"),
         F.count_if(~ok).alias("failed"),
@@ -353,29 +379,20 @@ def retry_until_settled(
     out_dir: str | None = None,
     **extract_args,
 ) -> DataFrame:
-    """Alternate retry_failed and extract_pending until nothing fails or rounds run out.
+    """Requeue failed postings and extract until nothing fails or rounds run out.
 
-    Each round requeues the previous round's failed postings, runs an
-    extraction over them and writes its own folder; returns one report row
-    per round.
+    The first round covers every pending or failed posting, later ones those
+    that failed in the round before.  Returns one report row per round.
     """
-    root = run_dir_for(spark, "retry_until_settled", out_dir)
-    current = tables_dir
-    reports = []
-    for rnd in range(1, max_rounds + 1):
-        postings, insights = _read(spark, current, "postings", "insights")
-        extracted = f"{root}/round-{rnd}"
-        # The requeue (failed -> pending, failures emptied) feeds the run directly.
-        report = extraction_run(spark, requeue_failed(postings), insights,
-                                empty_table(spark, "failures"), model, extracted,
+    run_dir = run_dir_for(spark, "retry_until_settled", out_dir)
+    postings, insights = _read(spark, tables_dir, "postings", "insights")
+    reports = extraction_rounds(spark, requeue_failed(postings), insights,
+                                empty_table(spark, "failures"), model, run_dir, max_rounds,
                                 **extract_args)
-        reports.append(report.select(F.lit(rnd).alias("round"), "*"))
-        if report.first()["failed"] == 0:
-            break
-        current = extracted
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
+    numbered = [r.select(F.lit(n).alias("round"), "*") for n, r in enumerate(reports, 1)]
+    out = numbered[0]
+    for more in numbered[1:]:
+        out = out.unionByName(more)
     return out
 
 

@@ -14,11 +14,11 @@ restarts the same result as one uninterrupted run and as the batch job:
   never added twice, however late it reappears) and a stream-static anti join
   with the stored postings pick the new URLs; the file sink's commit log
   makes every batch exactly-once.
-* ``stream_apply_replies``: the latest reply per posting is a streaming
-  ``max`` over (requested_at, reply_id), so an older reply arriving later
-  changes nothing.  Each micro-batch writes its outcome rows, then its
-  insight and failure deltas, then its status deltas, to folders named by
-  batch id, so a replayed batch overwrites its own output.
+* ``stream_apply_replies``: each micro-batch appends the outcomes of its
+  latest replies to one table.  The latest outcome per posting by
+  (requested_at, reply_id) counts, so neither an older reply arriving later nor
+  a replayed batch changes anything, and the stream keeps no state.  Once the
+  source is drained, insights, failures and then statuses are written.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from jobmarket.functions.screens import canonical_url
 from jobmarket.operators import crawl, replies as rp
 from jobmarket.operators.pages import page_facts
 from jobmarket.operators.updates import mark_status, upsert_by_id
-from jobmarket.sources.schemas import FAILURES, INSIGHT_FIELDS, INSIGHTS, TABLES
+from jobmarket.sources.schemas import INSIGHT_FIELDS, INSIGHTS, TABLES
 from jobmarket.sources.tables import read_table, run_dir_for, table_path, write_tables
 
 APPLIED_SCHEMA = T.StructType(
@@ -53,14 +53,9 @@ def read_stream(spark: SparkSession, source: str, table: str,
     reader = spark.readStream.schema(TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
-        # A stream source is a folder: watch the file's folder for that name.
-        reader = reader.option("pathGlobFilter", path.getName())
-        source = path.getParent().toString()
-    return reader.parquet(source)
+    # As a pattern that matches only itself, the path may be a file or a folder.
+    path = source.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -151,63 +146,55 @@ def stream_ingest(spark: SparkSession, tables_dir: str, source: str | None = Non
 
 def stream_apply_replies(spark: SparkSession, tables_dir: str, source: str | None = None,
                          out_dir: str | None = None, checkpoint: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replies applied as they are logged; the result equals the batch job's rows."""
+                         max_files_per_trigger: int | None = None,
+                         merged_dir: str | None = None) -> DataFrame:
+    """Replies applied as they are logged; the result equals the batch job's rows.
+
+    ``merged_dir``, a new folder, receives the insights, failures and postings
+    tables with all replies so far applied, for batch jobs to read in place of
+    ``tables_dir``.
+    """
     run_dir = run_dir_for(spark, "stream_apply_replies", out_dir)
-    postings = read_table(spark, tables_dir, "postings")
-    insights = read_table(spark, tables_dir, "insights")
-    scope = rp.apply_scope(postings, insights)
+    scope = rp.apply_scope(read_table(spark, tables_dir, "postings"),
+                           read_table(spark, tables_dir, "insights"))
     replies = read_stream(spark, source or table_path(tables_dir, "model_outputs"),
                           "model_outputs", max_files_per_trigger)
-    latest = (
-        replies.join(scope.select("id"), "id", "left_semi")
-        .groupBy("id").agg(F.max(F.struct("requested_at", "reply_id", "raw_output")).alias("r"))
-        .select("id", "r.requested_at", "r.reply_id", "r.raw_output")
-    )
-    titles = scope.select("id", "title")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        applied = rp.outcomes_of(batch, titles)
-        base = f"{run_dir}/batches/batch_id={batch_id}"
-        applied.write.mode("overwrite").parquet(f"{base}/applied")
-        stored = spark.read.schema(APPLIED_SCHEMA).parquet(f"{base}/applied")
-        stamp = F.col("requested_at")
-        rp.new_insight_rows(stored, stamp).write.mode("overwrite").parquet(f"{base}/insights")
-        rp.new_failure_rows(stored, stamp).write.mode("overwrite").parquet(f"{base}/failures")
-        rp.status_batch(stored).write.mode("overwrite").parquet(f"{base}/statuses")
-
-    _run(latest.writeStream.outputMode("update").foreachBatch(apply_batch),
-         checkpoint or f"{run_dir}/_checkpoint")
-    return applied_replies(spark, run_dir)
+        latest = rp.latest_replies(batch.join(scope.select("id"), "id", "left_semi"))
+        rp.outcomes_of(latest, scope).write.mode("append").parquet(_applied_path(run_dir))
+
+    _run(replies.writeStream.foreachBatch(apply_batch), checkpoint or f"{run_dir}/_checkpoint")
+    write_tables(current_tables(spark, tables_dir, run_dir),
+                 run_dir_for(spark, "stream_apply_replies_tables", merged_dir))
+    return applied_replies(spark, run_dir).drop("requested_at")
 
 
-def _latest_per_id(df: DataFrame, order_cols: list[str]) -> DataFrame:
-    best = df.groupBy("id").agg(F.max(F.struct(*order_cols, "row")).alias("b"))
-    return best.select("b.row.*")
+def _applied_path(run_dir: str) -> str:
+    return table_path(run_dir, "applied")
 
 
 def applied_replies(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The current applied rows: for each posting, its latest applied reply."""
-    rows = _read_or_empty(spark, f"{run_dir}/batches/*/applied", APPLIED_SCHEMA)
-    packed = rows.select("id", "requested_at", "reply_id",
-                         F.struct(*APPLIED_SCHEMA.names).alias("row"))
-    latest = _latest_per_id(packed, ["requested_at", "reply_id"])
-    return latest.select("id", "outcome", *INSIGHT_FIELDS, "raw_output")
+    """For each posting the outcome of its latest reply so far, and when it was asked."""
+    rows = _read_or_empty(spark, _applied_path(run_dir), APPLIED_SCHEMA)
+    row = F.struct("requested_at", "reply_id", "outcome", *INSIGHT_FIELDS, "raw_output")
+    latest = rows.groupBy("id").agg(F.max(row).alias("r"))
+    return latest.select("id", "r.outcome", *[f"r.{f}" for f in INSIGHT_FIELDS], "r.raw_output",
+                         "r.requested_at")
 
 
 def current_tables(spark: SparkSession, tables_dir: str, run_dir: str) -> dict[str, DataFrame]:
-    """Insights, failures and statuses after every applied batch so far."""
+    """Insights, failures and postings with all replies so far applied, statuses last."""
     latest = applied_replies(spark, run_dir)
-    stamps = _read_or_empty(spark, f"{run_dir}/batches/*/applied", APPLIED_SCHEMA).groupBy(
-        "id").agg(F.max("requested_at").alias("t"))
-    latest = latest.join(stamps, "id")
-    insights = upsert_by_id(read_table(spark, tables_dir, "insights"),
-                            rp.new_insight_rows(latest, F.col("t")))
-    failures = upsert_by_id(read_table(spark, tables_dir, "failures"),
-                            rp.new_failure_rows(latest, F.col("t")))
-    postings = mark_status(read_table(spark, tables_dir, "postings"), rp.status_batch(latest))
-    return {"insights": insights.select(*INSIGHTS.names),
-            "failures": failures.select(*FAILURES.names), "postings": postings}
+    asked = F.col("requested_at")
+    return {
+        "insights": upsert_by_id(read_table(spark, tables_dir, "insights"),
+                                 rp.new_insight_rows(latest, asked)),
+        "failures": upsert_by_id(read_table(spark, tables_dir, "failures"),
+                                 rp.new_failure_rows(latest, asked)),
+        "postings": mark_status(read_table(spark, tables_dir, "postings"),
+                                rp.status_batch(latest)),
+    }
 
 
 # --- The same results in SQL -------------------------------------------------
@@ -219,16 +206,3 @@ d AS (SELECT new_status AS status, 1 AS delta FROM c
       UNION ALL SELECT old_status, -1 FROM c WHERE old_status IS NOT NULL)
 SELECT status, CAST(sum(delta) AS BIGINT) AS net FROM d WHERE status IS NOT NULL GROUP BY status
 """
-
-
-def write_current_tables(spark: SparkSession, tables_dir: str, run_dir: str,
-                         out_dir: str | None = None) -> dict[str, DataFrame]:
-    """Write the reply stream's current insights, failures and postings.
-
-    The result is a plain folder of tables (statuses written last) that any
-    batch job can read in place of ``tables_dir``.
-    """
-    target = run_dir_for(spark, "stream_apply_replies_tables", out_dir)
-    tables = current_tables(spark, tables_dir, run_dir)
-    return write_tables({"insights": tables["insights"], "failures": tables["failures"],
-                         "postings": tables["postings"]}, target)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,9 +15,18 @@ from conftest import rows_of
 from jobmarket.operators.inference import instructions
 from jobmarket.operators.updates import set_status
 from jobmarket.plans import extraction as jobs
+from jobmarket.sources.schemas import TABLES
 from jobmarket.sources.tables import read_table
 
 
+# Made up for the test.
+REPLY = json.dumps({
+    "standardized_role": "Software Developer", "seniority": "Mid",
+    "skills": ["Python"], "frameworks_tools": [], "is_english": True,
+    "finnish_language_required": False, "years_experience_required": "2-5",
+    "remote_work_available": "Hybrid"})
+
+
 def counting_model(prompt: str) -> str:
     """Made up for the test: a deterministic reply; every seventh prompt fails."""
     h = int(hashlib.md5(prompt.encode()).hexdigest(), 16)
@@ -23,11 +34,7 @@ def counting_model(prompt: str) -> str:
         raise RuntimeError("model unavailable")
     if h % 7 == 1:
         return "I could not read this posting."
-    return json.dumps({
-        "standardized_role": "Software Developer", "seniority": "Mid",
-        "skills": ["Python"], "frameworks_tools": [], "is_english": True,
-        "finnish_language_required": False, "years_experience_required": "2-5",
-        "remote_work_available": "Hybrid"})
+    return REPLY
 
 
 def test_prompt_mentions_fields_roles_and_text(spark, sf001):
@@ -82,6 +89,36 @@ def test_retry_until_settled_reports_each_round(spark, sf001, scratch_dir):
     assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))
 
 
+def test_retries_ask_only_for_what_failed_and_settle(spark, scratch_dir):
+    tables = f"{scratch_dir}/tables"
+    at = dt.datetime(2026, 3, 1)
+    texts = {"a": "alpha", "b": "alpha", "c": "beta", "d": None, "e": "gamma"}
+    hashes = {i: hashlib.md5(t.encode()).hexdigest() if t else None for i, t in texts.items()}
+    spark.createDataFrame(
+        [(i, i, "Developer", None, None, None, t, hashes[i], at, "failed" if i == "c" else "pending")
+         for i, t in texts.items()], TABLES["postings"]).write.parquet(f"{tables}/postings.parquet")
+    spark.createDataFrame([], TABLES["insights"]).write.parquet(f"{tables}/insights.parquet")
+    log = f"{scratch_dir}/asked"
+    os.makedirs(log)
+
+    def flaky(prompt: str) -> str:
+        """Made up for the test: each text but 'gamma' gets no answer at first."""
+        word = prompt.split()[-1]
+        with open(f"{log}/{word}", "a") as f:
+            f.write("x")
+        first = os.path.getsize(f"{log}/{word}") == 1
+        return "" if first and word != "gamma" else REPLY
+
+    out = f"{scratch_dir}/out"
+    rounds = jobs.retry_until_settled(spark, tables, flaky, max_rounds=5, out_dir=out)
+    assert rows_of(rounds) == [(1, 4, 1, 0, 3, 0), (2, 3, 3, 1, 0, 0)]
+    assert {w: os.path.getsize(f"{log}/{w}") for w in os.listdir(log)} == {
+        "alpha": 2, "beta": 2, "gamma": 1}
+    assert rows_of(read_table(spark, out, "postings").select("id", "extraction_status")) == [
+        ("a", "done"), ("b", "done"), ("c", "done"), ("d", "pending"), ("e", "done")]
+    assert read_table(spark, out, "failures").count() == 0
+
+
 def test_reply_jobs_write_consistent_tables(spark, sf001, scratch_dir):
     out = f"{scratch_dir}/apply"
     applied = jobs.apply_model_replies(spark, sf001, out_dir=out)

@@ -9,6 +9,7 @@ import shutil
 from conftest import rows_of
 from jobmarket.operators import crawl
 from jobmarket.operators import replies as rp
+from jobmarket.plans import extraction
 from jobmarket.sources.tables import read_table
 from jobmarket.streaming import jobs
 
@@ -76,16 +77,17 @@ def test_apply_replies_equals_batch_after_restart(spark, sf001, scratch_dir):
     jobs.stream_apply_replies(spark, sf001, source=src, out_dir=out, checkpoint=ck,
                               max_files_per_trigger=1)
     _arrive(src, pieces[0], "b")
-    got = jobs.stream_apply_replies(spark, sf001, source=src, out_dir=out, checkpoint=ck)
+    merged = f"{scratch_dir}/tables"
+    got = jobs.stream_apply_replies(spark, sf001, source=src, out_dir=out, checkpoint=ck,
+                                    merged_dir=merged)
     expected = rp.apply_model_replies(read_table(spark, sf001, "postings"),
                                       read_table(spark, sf001, "model_outputs"),
                                       read_table(spark, sf001, "insights"))
     assert rows_of(got) == rows_of(expected)
-    tables = jobs.current_tables(spark, sf001, out)
-    assert tables["insights"].select("id").distinct().count() == tables["insights"].count()
-    accepted = {r.id for r in got.where("outcome = 'accepted'").select("id").collect()}
-    done = {r.id for r in tables["postings"].where("extraction_status = 'done'").collect()}
-    assert accepted <= done
-    written = jobs.write_current_tables(spark, sf001, out, out_dir=f"{scratch_dir}/tables")
-    assert written["postings"].count() == read_table(spark, sf001, "postings").count()
-    assert rows_of(written["insights"]) == rows_of(tables["insights"])
+    # The merged tables hold what the batch job writes, run times apart.
+    batch = f"{scratch_dir}/batch"
+    extraction.apply_model_replies(spark, sf001, out_dir=batch)
+    for table, time in [("insights", "extracted_at"), ("failures", "failed_at"),
+                        ("postings", "posted_date")]:
+        assert rows_of(read_table(spark, merged, table).drop(time)) == rows_of(
+            read_table(spark, batch, table).drop(time))
