@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +23,19 @@ def approx_distinct_companies(spark: SparkSession, tables_dir: str) -> DataFrame
     return sketches.approx_distinct_companies(read_table(spark, tables_dir, "postings"))
 
 
-def _long(name: str, df: DataFrame, label, n=None, value=None, rank=None) -> DataFrame:
+def _section(name: str, df: DataFrame, item: str, value: str | None = "pct",
+             part: str | None = None) -> DataFrame:
+    """``df`` as rows (section, part, item, rank, n, value), NULL where it has no such column."""
+    def column(c: str | None, kind: str):
+        return (F.col(c) if c in df.columns else F.lit(None)).cast(kind)
+
     return df.select(
-        F.lit(name).alias("report"),
-        (rank if rank is not None else F.lit(None)).cast("int").alias("rank"),
-        label.cast("string").alias("label"),
-        (n if n is not None else F.lit(None)).cast("long").alias("n"),
-        (value if value is not None else F.lit(None)).cast("double").alias("value"),
+        F.lit(name).alias("section"),
+        (F.col(part) if part else F.lit("")).alias("part"),
+        F.col(item).alias("item"),
+        column("rank", "int").alias("rank"),
+        column("n", "long").alias("n"),
+        column(value, "double").alias("value"),
     )
 
 
@@ -36,11 +44,13 @@ def analytics_report(spark: SparkSession, tables_dir: str,
     """The data-quality report, the market tables, the extraction status and the
     dashboard's series, written together.
 
-    All tables go out in one write as a long table (report, rank, label, n,
-    value) partitioned by report, so each report is its own folder and the
-    whole run is one job.  The two inputs are read once into narrow cached
-    copies: posting bodies are replaced by a marker that keeps only NULL /
-    empty / non-empty, so the cache holds no page text.
+    All tables go out in one write as a long table (section, part, item, rank,
+    n, value) partitioned by section, so each table is its own folder and the
+    whole run is one job.  ``part`` tells equal items of a section apart: a
+    seniority level, a pair's first skill or a dashboard series.  The two
+    inputs are read once into narrow cached copies: posting bodies are replaced
+    by a marker that keeps only NULL / empty / non-empty, so the cache holds no
+    page text.
     """
     run_dir = run_dir_for(spark, "analytics_report", out_dir)
     body_marker = F.when(has_text("body"), F.lit("x")).otherwise(F.col("body")).alias("body")
@@ -50,51 +60,38 @@ def analytics_report(spark: SparkSession, tables_dir: str,
     insights = read_table(spark, tables_dir, "insights").persist(StorageLevel.MEMORY_AND_DISK)
     totals = market.insight_totals(insights)
     t = totals.getField
-    c = F.col
-    tables = {
-        "data_quality_report": _long("data_quality_report",
-                                     quality.data_quality_report(postings, insights, totals),
-                                     c("metric"), value=c("value")),
-        "top_skills": _long("top_skills", market.top_skills(insights, total=t("skills")), c("skill"), c("n"),
-                            c("pct"), c("rank")),
-        "top_frameworks_tools": _long("top_frameworks_tools",
-                                      market.top_frameworks_tools(insights, total=t("tools")), c("tool"), c("n"),
-                                      c("pct"), c("rank")),
-        "skill_cooccurrence": _long("skill_cooccurrence", market.skill_cooccurrence(insights, total=t("rows")),
-                                    F.concat_ws(" + ", "skill_a", "skill_b"), c("n"), c("pct"),
-                                    c("rank")),
-        "skills_by_seniority": _long("skills_by_seniority", market.skills_by_seniority(insights),
-                                     F.concat_ws(": ", "seniority", "skill"), c("n"),
-                                     rank=c("rank")),
-        "seniority_distribution": _long("seniority_distribution",
-                                        market.seniority_distribution(insights, t("rows")),
-                                        c("seniority"), c("n"), c("pct")),
-        "experience_distribution": _long("experience_distribution",
-                                         market.experience_distribution(insights, t("experience")),
-                                         c("years_experience_required"), c("n"), c("pct")),
-        "remote_distribution": _long("remote_distribution", market.remote_distribution(insights, t("remote")),
-                                     c("remote_work_available"), c("n"), c("pct")),
-        "top_roles": _long("top_roles", market.top_roles(insights, total=t("rows")), c("role"), c("n"), c("pct"),
-                           c("rank")),
-        "geographic_distribution": _long("geographic_distribution",
-                                         quality.geographic_distribution(postings),
-                                         c("location"), c("n"), c("pct"), c("rank")),
-        "status_summary": _long("status_summary", quality.status_summary(postings),
-                                c("extraction_status"), c("n"), c("pct")),
-        "dashboard": _long("dashboard", quality.report_dataset(postings, insights),
-                           F.concat_ws(": ", "section", "label"), c("n"), rank=c("rank")),
-    }
-    long = None
-    for df in tables.values():
-        long = df if long is None else long.unionByName(df)
+    sections = [
+        _section("data_quality_report",
+                 quality.data_quality_report(postings, insights, totals), "metric", "value"),
+        _section("top_skills", market.top_skills(insights, total=t("skills")), "skill"),
+        _section("top_frameworks_tools",
+                 market.top_frameworks_tools(insights, total=t("tools")), "tool"),
+        _section("skill_cooccurrence", market.skill_cooccurrence(insights, total=t("rows")),
+                 "skill_b", part="skill_a"),
+        _section("skills_by_seniority", market.skills_by_seniority(insights), "skill",
+                 part="seniority"),
+        _section("seniority_distribution", market.seniority_distribution(insights, t("rows")),
+                 "seniority"),
+        _section("experience_distribution",
+                 market.experience_distribution(insights, t("experience")),
+                 "years_experience_required"),
+        _section("remote_distribution", market.remote_distribution(insights, t("remote")),
+                 "remote_work_available"),
+        _section("top_roles", market.top_roles(insights, total=t("rows")), "role"),
+        _section("geographic_distribution", quality.geographic_distribution(postings),
+                 "location"),
+        _section("status_summary", quality.status_summary(postings), "extraction_status"),
+        _section("dashboard", quality.report_dataset(postings, insights), "label",
+                 part="section"),
+    ]
+    report = reduce(DataFrame.unionByName, sections)
     path = table_path(run_dir, "analytics_report")
     try:
-        long.write.mode("errorifexists").partitionBy("report").parquet(path)
+        report.write.mode("errorifexists").partitionBy("section").parquet(path)
     finally:
         postings.unpersist()
         insights.unpersist()
-    stored = spark.read.schema(long.schema).parquet(path)
-    return stored.select(*long.columns)
+    return spark.read.schema(report.schema).parquet(path).select(*report.columns)
 
 
 # --- The same results in SQL -------------------------------------------------
