@@ -59,8 +59,8 @@ def discover_links(index_pages: DataFrame, postings: DataFrame,
         "page_id", "link_no", "url", F.coalesce(F.col("known"), F.lit(False)).alias("known"))
 
 
-def link_counts(index_pages: DataFrame, postings: DataFrame) -> DataFrame:
-    """Per listing page: posting links found, new to the table, already known.
+def link_counts(links: DataFrame, index_pages: DataFrame, postings: DataFrame) -> DataFrame:
+    """Per listing page: its ``posting_links`` found, new to the table, already known.
 
     A link is new on the first page (by fetch time, then page id, then link
     position) where its canonical URL appears, if that URL is not stored;
@@ -68,7 +68,7 @@ def link_counts(index_pages: DataFrame, postings: DataFrame) -> DataFrame:
     would report them.
     """
     pages = index_pages.select("page_id", "fetched_at")
-    links = posting_links(index_pages).select(
+    links = links.select(
         "page_id", "link_no", canonical_url("url").alias("canon")).join(pages, "page_id")
     key = F.struct("fetched_at", "page_id", "link_no")
     first = links.groupBy("canon").agg(F.min(key).alias("first"))

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.operators import crawl
-from jobmarket.sources.tables import read_table, run_dir_for, write_tables
+from jobmarket.session import new_run_dir
+from jobmarket.sources.tables import (
+    read_table,
+    run_dir_for,
+    table_path,
+    write_table,
+    write_tables,
+)
 
 
 def discover_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,9 +26,14 @@ def discover_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Posting links found, new and already known on each stored listing page."""
-    return crawl.link_counts(read_table(spark, tables_dir, "index_pages"),
-                             read_table(spark, tables_dir, "postings"))
+    """Posting links found, new and already known on each stored listing page.
+
+    The links are stored first: they are needed twice, and pages are parsed once.
+    """
+    index_pages = read_table(spark, tables_dir, "index_pages")
+    links = write_table(crawl.posting_links(index_pages),
+                        table_path(new_run_dir(spark, "link_counts"), "links"))
+    return crawl.link_counts(links, index_pages, read_table(spark, tables_dir, "postings"))
 
 
 def register_new_urls(spark: SparkSession, tables_dir: str,
