@@ -80,17 +80,10 @@ def top_items(
 def item_pairs(df: DataFrame, list_col: str) -> DataFrame:
     """Every ordered pair of list positions whose items satisfy a < b.
 
-    Pairs are built inside each row with higher-order functions, so no join
-    is involved; repeated items multiply.
+    Two generators build the pairs within each row, so no join is involved and
+    a long list is never held as the square of its length; repeated items
+    multiply.
     """
-    items = F.col(list_col)
-    pairs = F.flatten(
-        F.transform(
-            items,
-            lambda a: F.transform(
-                F.filter(items, lambda b: a < b),
-                lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")),
-            ),
-        )
-    )
-    return df.where(F.col(list_col).isNotNull()).select(F.inline(pairs))
+    first = df.select(F.col(list_col).alias("items"), F.explode(list_col).alias("skill_a"))
+    later = F.filter("items", lambda b: F.col("skill_a") < b)
+    return first.select("skill_a", F.explode(later).alias("skill_b"))
