@@ -1,10 +1,10 @@
 """Removal of multi-line chunks that occur in several places of a corpus.
 
-A text is cut after each line where a rolling hash over the last few line
-hashes hits a fixed remainder.  The cuts depend on nearby lines only, so a
-block of lines is cut alike wherever it stands and whatever comes before it.
-Chunks of two lines or more whose hashes repeat are candidates; they are then
-joined on their text, byte for byte, and all but the first are removed.
+A text is cut after every line, and each line is joined to the next one, so a
+chunk is two lines and overlaps its neighbours.  A repeated block of any length
+is a row of repeated chunks, wherever it stands and whatever is around it.
+Chunks whose hashes repeat are candidates; they are then joined on their text,
+byte for byte, and all but the first are removed.
 """
 
 from __future__ import annotations
@@ -21,68 +21,51 @@ from jobmarket.llm.words import LINES, Words, slices, split_words
 from jobmarket.session import new_run_dir
 from jobmarket.sources.tables import write_table
 
-# Lines that the rolling hash covers, and the mean distance of cuts in lines.
-ROLLING_LINES = 2
-MEAN_LINES = 4
-
-
-def chunk_lines(lines: Words, mean_lines: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last line of every chunk of at least two lines."""
-    n = len(lines.hashes)
-    if not n:
-        return np.zeros(0, int), np.zeros(0, int)
-    places = np.arange(n)
-    text = np.repeat(np.arange(len(lines.counts)), lines.counts)
-    starts = np.maximum(places - ROLLING_LINES + 1, lines.first[:-1][text])
-    rolling = lines.spans(starts, places + 1, salt=41)
-    cut = rolling % np.uint64(mean_lines) == 0
-    cut[lines.first[1:][lines.counts > 0] - 1] = True
-    last = np.flatnonzero(cut)
-    first = np.concatenate([[0], last[:-1] + 1])
-    return first[last > first], last[last > first]
-
-
-def _hash_chunks(mean_lines: int):
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                lines = split_words(part.column("text"), LINES)
-                first, last = chunk_lines(lines, mean_lines)
-                text = pa.array(np.searchsorted(lines.first, first, side="right") - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(text), part.column("text_key").take(text),
-                     pa.array(lines.spans(first, last + 1, salt=42).view(np.int64))],
-                    names=["id", "text_key", "chunk_hash"])
-
-    return chunks
-
-
-def _cut_chunks(mean_lines: int):
+CHUNK_LINES = 2
+
+
+def _chunk_lines(lines: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, text and hash of every chunk."""
+    first, offsets = lines.windows(CHUNK_LINES)
+    text = np.repeat(np.arange(len(lines.counts)), np.diff(offsets))
+    return first, text, lines.spans(first, first + CHUNK_LINES, salt=42).view(np.int64)
+
+
+def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            _, text, hashes = _chunk_lines(split_words(part.column("text"), LINES))
+            text = pa.array(text)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(text), part.column("text_key").take(text),
+                 pa.array(hashes)],
+                names=["id", "text_key", "chunk_hash"])
+
+
+def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Text and place of every chunk whose hash the document lists."""
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                lines = split_words(part.column("text"), LINES)
-                first, last = chunk_lines(lines, mean_lines)
-                hashes = lines.spans(first, last + 1, salt=42).view(np.int64)
-                text = np.searchsorted(lines.first, first, side="right") - 1
-                listed = [set(x) for x in part.column("hashes").to_pylist()]
-                chosen = np.array([h in listed[t] for h, t in zip(hashes.tolist(), text)], bool)
-                first, last, text = first[chosen], last[chosen], text[chosen]
-                data = lines.data.tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(text)),
-                     part.column("text_key").take(pa.array(text)),
-                     pa.array(first - lines.first[text]), pa.array(last + 1 - lines.first[text]),
-                     pa.array([data[a:b].decode() for a, b in
-                               zip(lines.starts[first], lines.ends[last])], pa.string())],
-                    names=["id", "text_key", "first", "last", "chunk"])
-
-    return chunks
+    for batch in batches:
+        for part in slices(batch, "text"):
+            lines = split_words(part.column("text"), LINES)
+            first, text, hashes = _chunk_lines(lines)
+            listed = [set(x) for x in part.column("hashes").to_pylist()]
+            chosen = np.array([h in listed[t] for h, t in zip(hashes.tolist(), text)], bool)
+            first, text = first[chosen], text[chosen]
+            last = first + CHUNK_LINES - 1
+            data = lines.data.tobytes()
+            # Empty lines between the two do not count.
+            chunks = [b"\n".join(filter(None, data[a:b].split(b"\n"))).decode()
+                      for a, b in zip(lines.starts[first], lines.ends[last])]
+            place = first - lines.first[text]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(pa.array(text)),
+                 part.column("text_key").take(pa.array(text)),
+                 pa.array(place), pa.array(place + CHUNK_LINES), pa.array(chunks, pa.string())],
+                names=["id", "text_key", "first", "last", "chunk"])
 
 
 def find_repeated_chunks(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mean_lines: int = MEAN_LINES,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Chunks whose text also stands earlier: rows (id, text_key, spans).
 
@@ -92,7 +75,7 @@ def find_repeated_chunks(
     run_dir = new_run_dir(docs.sparkSession, "line_dedup")
     texts = keyed_texts(docs, id_col, text_col)
     chunks = write_table(
-        texts.mapInArrow(_hash_chunks(mean_lines), "id long, text_key long, chunk_hash long"),
+        texts.mapInArrow(_hash_chunks, "id long, text_key long, chunk_hash long"),
         f"{run_dir}/chunks.parquet")
     repeated = chunks.groupBy("chunk_hash").agg(F.count("*").alias("n")).where("n > 1")
     listed = write_table(
@@ -102,7 +85,7 @@ def find_repeated_chunks(
 
     occurrences = write_table(
         texts.join(small_side(listed, "hashes"), ["id", "text_key"]).mapInArrow(
-            _cut_chunks(mean_lines), "id long, text_key long, first long, last long, chunk string"),
+            _cut_chunks, "id long, text_key long, first long, last long, chunk string"),
         f"{run_dir}/occurrences.parquet")
     place = F.struct("id", "text_key", "first")
     earliest = occurrences.groupBy("chunk").agg(
@@ -140,12 +123,14 @@ def cut_lines(text: Column, spans: Column) -> Column:
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mean_lines: int = MEAN_LINES,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """One row per row of ``docs`` without the line chunks that stand earlier.
 
-    A chunk is two or more non-empty lines between cuts.  Its first occurrence
-    stays, in the document with the smallest id; rows without an id are last.
+    A non-empty line goes if it and the line before or after it also stand, in
+    that order, at an earlier place: in a document with a smaller id, or further
+    up in the same one.  Rows without an id are last.  So blocks of two lines or
+    more go, single lines stay, and the first occurrence of any line stays.
     Repeats of a whole row count as one document.  NULL counts as an empty
     text, which has no lines.  Empty lines stay where they are.
 
@@ -153,7 +138,7 @@ def remove_repeated_chunks(
     """
     run_dir = new_run_dir(docs.sparkSession, "line_dedup")
     spans = write_table(
-        find_repeated_chunks(docs, id_col, text_col, mean_lines), f"{run_dir}/spans.parquet")
+        find_repeated_chunks(docs, id_col, text_col), f"{run_dir}/spans.parquet")
     joined = keyed_texts(docs, id_col, text_col).join(
         small_side(spans, "spans"), ["id", "text_key"], "left")
     return joined.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -158,6 +159,34 @@ def test_repeated_line_chunks_go_and_single_lines_stay(spark):
     assert rows[11].text == "a single line" and rows[12].text == "" and rows[14].text == "\n\n"
 
 
+def brute_lines(texts):
+    """Kept non-empty lines of each text, in order of the ids."""
+    seen, out = set(), {}
+    for i, text in texts:
+        lines = [line for line in text.split("\n") if line]
+        gone = set()
+        for p, pair in enumerate(itertools.pairwise(lines)):
+            if pair in seen:
+                gone |= {p, p + 1}
+            seen.add(pair)
+        out[i] = [line for p, line in enumerate(lines) if p not in gone]
+    return out
+
+
+def test_short_repeated_blocks_go_wherever_they_stand(spark):
+    rng = random.Random(12)
+    blocks = [[f"block {b} line {i}" for i in range(b % 9 + 2)] for b in range(45)]
+    texts = []
+    for i in range(60):
+        lines = [f"own line {i}"]
+        for b in rng.sample(range(45), 3):
+            lines += blocks[b] + [f"own line {i} after {b}"] * rng.randrange(2) + [""] * rng.randrange(2)
+        texts.append((i, "\n".join(lines)))
+    texts.append((60, "twice a\ntwice b\nonce\ntwice a\n\ntwice b\nthrice\nthrice\nthrice"))
+    rows = line_dedup.remove_repeated_chunks(documents(spark, texts)).collect()
+    assert {r.doc_id: [x for x in r.text.split("\n") if x] for r in rows} == brute_lines(texts)
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     for operator in (
