@@ -161,6 +161,39 @@ def test_licenses_come_from_the_file_or_the_nearest_folder(spark):
     assert licenses.scan_licenses(docs.limit(0), "doc_id").count() == 0
 
 
+GPL_HEADER = """ * Frob, a tool (made up for this test).
+ * Copyright (C) 2020 A. Person
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main(void) {{ return 0; }}
+"""
+MPL_HEADER = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/.
+import os
+"""
+
+
+def test_wrapped_headers_and_untitled_licence_texts_are_found(spark):
+    texts = {name: versions[0] for name, versions in licenses.license_texts().items()}
+    untitled = texts["BSD-3-Clause"].replace("The Regents of the University of California", "2020 A. Person")
+    assert "licen" not in untitled.lower()
+    files = [
+        ("GPL-2.0", "a/x.c", "/*\n" + GPL_HEADER.format(2)), ("GPL-3.0", "a/y.c", "/*\n" + GPL_HEADER.format(3)),
+        ("MPL-2.0", "a/z.py", MPL_HEADER), ("BSD-3-Clause", "b/LICENSE", untitled),
+        ("BSD-3-Clause", "b/c/d.py", "import os"),
+        (None, "e/f.txt", "Permission to enter was given.\nThe redistribution of land went on for years."),
+        *((name, f"full/{name}/COPYING", text) for name, text in texts.items()),
+    ]
+    docs = spark.createDataFrame([(i, *f[1:]) for i, f in enumerate(files)], "doc_id long, path string, text string")
+    found = {r.path: r.license for r in licenses.scan_licenses(docs, "doc_id").collect()}
+    assert found == {path: name for name, path, _ in files}
+
+
 ARTICLE = """<html><head><title>Site</title><style>p{}</style></head><body class="has-sidebar">
 <header><h1>Site name</h1></header><nav><a href=/>Home</a></nav><div id="cookie-notice">We use cookies, always.</div>
 <div class="page"><h2>Headline</h2><div class="text"><p>Short.<p>One &amp; two,&nbsp;with <a href="x>y">a link</a><br>and
