@@ -17,11 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.llm.components import connected_components
-from jobmarket.llm.rows import NO_ID, packed, small_side
+from jobmarket.llm.rows import (
+    NO_ID,
+    keyed_texts,
+    original_id,
+    packed,
+    row_id,
+    small_side,
+    text_key,
+)
 from jobmarket.llm.words import SPACED_FOLDED, Words, scramble, slices, split_words
 from jobmarket.session import new_run_dir
 from jobmarket.sources.tables import write_table
@@ -40,7 +48,7 @@ _EMPTY = np.uint64(2**64 - 1)
 # blocks, and every pair of blocks is compared.
 BLOCK_SHINGLES = 1_000_000
 
-_PROFILE = "id long, n_shingles long, set_a long, set_b long, bands array<long>"
+_PROFILE = "id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -103,13 +111,14 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("id"),
+                    part.column("text_key"),
                     pa.array(sizes, pa.int64()),
                     pa.array(marks[0].view(np.int64)),
                     pa.array(marks[1].view(np.int64)),
                     pa.ListArray.from_arrays(
                         pa.array(offsets, pa.int32()), pa.array(bands.ravel())),
                 ],
-                names=["id", "n_shingles", "set_a", "set_b", "bands"],
+                names=["id", "text_key", "n_shingles", "set_a", "set_b", "bands"],
             )
 
 
@@ -154,50 +163,42 @@ def _link_family(min_similarity: float):
             for part in slices(batch, "text"):
                 words = split_words(part.column("text"), SPACED_FOLDED)
                 sets += shingle_sets(words, SHINGLE_WORDS)
-        ids = table.column("id").to_numpy()
-        low = link_sets(ids, sets, min_similarity)
-        return pa.table({"a": ids, "b": low})
+        nodes = table.column("node").to_numpy()
+        low = link_sets(nodes, sets, min_similarity)
+        return pa.table({"a": nodes, "b": low})
 
     return link
 
 
-def mark_near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    min_similarity: float = MIN_SIMILARITY, block_shingles: int = BLOCK_SHINGLES,
+def _mark_rows(
+    docs: DataFrame, id_col: str, text_col: str, min_similarity: float, block_shingles: int,
 ) -> DataFrame:
-    """One row per row of ``docs``: its shingle count and near-duplicate group.
-
-    Two documents are linked when the Jaccard similarity of their shingle sets
-    is at least ``min_similarity``.  component_id is the smallest id reachable
-    by links, the document's own included; kept marks the document that has it.
-    A text without words (NULL, empty, blank) is linked with nothing.  A row
-    without an id takes its group's component_id and is kept only where no row
-    of the group has an id.  Repeats of a row get the same marks.
+    """Rows (id, text_key, n_shingles, survivor), one per row of ``docs``.
 
-    Returns the id column, n_shingles, component_id and kept.
+    ``survivor`` is the (id, text_key) that stays of the row's group; NULL for a
+    text without words.
     """
     run_dir = new_run_dir(docs.sparkSession, "near_dedup")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = keyed_texts(docs, id_col, text_col)
     profiles = write_table(texts.mapInArrow(_profiles, _PROFILE), f"{run_dir}/profiles.parquet")
 
-    # Copies have equal sets: one document stands for all of them.
+    # Copies have equal sets: one document stands for all of them.  Ids may be
+    # missing or shared, so every set gets a number of its own, fixed by writing.
     set_key = ["n_shingles", "set_a", "set_b"]
     sets = write_table(
         profiles.where("n_shingles > 0").groupBy(*set_key).agg(
-            F.min("id").alias("first_id"), F.first("bands").alias("bands")),
+            F.min(F.struct("id", "text_key")).alias("first"), F.first("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id()),
         f"{run_dir}/sets.parquet",
     )
-    banded = sets.where("first_id is not null").select(
-        "first_id", F.explode("bands").alias("band"))
+    banded = sets.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(
-        F.min("first_id").alias("hub"), F.max("first_id").alias("last")).where("hub < last")
+        F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     candidates = banded.join(buckets, "band").select(
-        F.col("first_id").alias("a"), F.col("hub").alias("b"))
+        F.col("node").alias("a"), F.col("hub").alias("b"))
     families = connected_components(candidates, f"{run_dir}/families")
     members = write_table(
-        families.unionByName(
-            families.select(F.col("component").alias("node"), "component").distinct())
-        .join(sets.select(F.col("first_id").alias("node"), "n_shingles", "set_a", "set_b"), "node"),
+        _with_roots(families).join(sets.select("node", "n_shingles", "first"), "node"),
         f"{run_dir}/members.parquet",
     )
 
@@ -206,36 +207,67 @@ def mark_near_duplicates(
     blocks = members.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / F.lit(block_shingles)).alias("n_blocks"))
     placed = write_table(
-        members.select("node", "component").join(blocks, "component")
+        members.select("node", "component", "first.*").join(blocks, "component")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
         .withColumn("other", F.explode(F.sequence(
             F.lit(0).cast("long"), F.greatest(F.lit(0), F.col("n_blocks") - 1))))
         .where("n_blocks = 1 or block <> other")
-        .select("node", "component", F.least("block", "other").alias("low"),
+        .select("id", "text_key", "node", "component", F.least("block", "other").alias("low"),
                 F.greatest("block", "other").alias("high")),
         f"{run_dir}/placed.parquet",
     )
     compared = (
-        texts.withColumnRenamed("id", "node").join(small_side(placed), "node")
-        .select("component", "low", "high", F.col("node").alias("id"), "text")
+        texts.join(small_side(placed), ["id", "text_key"])
+        .select("component", "low", "high", "node", "text")
         .groupBy("component", "low", "high")
         .applyInArrow(_link_family(min_similarity), "a long, b long")
     )
     links = write_table(compared.where("a <> b"), f"{run_dir}/links.parquet")
-    components = connected_components(links, f"{run_dir}/components")
-
-    grouped = sets.join(components, F.col("first_id") == F.col("node"), "left").select(
-        *set_key, F.coalesce("component", "first_id").alias("component_id"))
-    return (
-        profiles.join(grouped, set_key, "left")
-        .withColumn("component_id", F.coalesce(
-            "component_id", F.when(F.col("n_shingles") == 0, F.col("id"))))
-        .select(
-            F.col("id").alias(id_col), "n_shingles", "component_id",
-            F.coalesce(F.col("id") == F.col("component_id"),
-                       F.col("component_id").isNull()).alias("kept"),
-        )
-    )
+    groups = write_table(
+        _with_roots(connected_components(links, f"{run_dir}/components"))
+        .join(sets.select("node", "first"), "node"), f"{run_dir}/groups.parquet")
+    survivors = write_table(
+        groups.groupBy("component").agg(F.min("first").alias("survivor")),
+        f"{run_dir}/survivors.parquet")
+    grouped = sets.select("node", "first", *set_key).join(
+        groups.join(small_side(survivors), "component").select("node", "survivor"), "node", "left")
+    return profiles.join(
+        grouped.select(*set_key, F.coalesce("survivor", "first").alias("survivor")),
+        set_key, "left").select("id", "text_key", "n_shingles", "survivor")
+
+
+def _with_roots(components: DataFrame) -> DataFrame:
+    """``components`` with a row for the smallest node of each, too."""
+    return components.unionByName(
+        components.select(F.col("component").alias("node"), "component").distinct())
+
+
+def _is_kept() -> Column:
+    return F.coalesce(F.struct("id", "text_key") == F.col("survivor"), F.lit(True))
+
+
+def mark_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    min_similarity: float = MIN_SIMILARITY, block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """One row per row of ``docs``: its shingle count and near-duplicate group.
+
+    Two documents are linked when the Jaccard similarity of their shingle sets
+    is at least ``min_similarity``.  component_id is the smallest id reachable
+    by links, the document's own included; kept marks the document that has it.
+    A text without words (NULL, empty, blank) is linked with nothing.  Rows are
+    told apart by id and text: ids may be missing or shared.  A row without an
+    id takes its group's component_id and is kept only where no row of the group
+    has an id.  Of several texts that could be kept, one is.  Repeats of a row
+    get the same marks.
+
+    Returns the id column, n_shingles, component_id and kept.
+    """
+    marks = _mark_rows(docs, id_col, text_col, min_similarity, block_shingles)
+    return marks.select(
+        original_id().alias(id_col), "n_shingles",
+        F.nullif(F.coalesce("survivor.id", "id"), F.lit(NO_ID)).alias("component_id"),
+        _is_kept().alias("kept"))
 
 
 def drop_near_duplicates(
@@ -244,12 +276,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, columns unchanged.
 
-    The document with the group's smallest id stays.
+    The document with the group's smallest id stays, and so do its repeats.
     """
     run_dir = new_run_dir(docs.sparkSession, "near_dedup")
-    marks = mark_near_duplicates(docs, id_col, text_col, min_similarity)
+    marks = _mark_rows(docs, id_col, text_col, min_similarity, BLOCK_SHINGLES)
     dropped = write_table(
-        marks.where("not kept").select(F.coalesce(F.col(id_col), F.lit(NO_ID)).alias("id")).distinct(),
-        f"{run_dir}/dropped.parquet")
-    id_ = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-    return packed(docs, id=id_).join(small_side(dropped), "id", "left_anti").select("row.*")
+        marks.where(~_is_kept()).select("id", "text_key").distinct(), f"{run_dir}/dropped.parquet")
+    keys = {"id": row_id(F.col(id_col)), "text_key": text_key(F.col(text_col))}
+    return packed(docs, **keys).join(
+        small_side(dropped), ["id", "text_key"], "left_anti").select("row.*")

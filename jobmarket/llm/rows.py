@@ -12,16 +12,23 @@ NO_ID = 2**63 - 1
 BROADCAST_ENTRIES = 1_000_000
 
 
+def row_id(column: Column) -> Column:
+    return F.coalesce(column.cast("long"), F.lit(NO_ID))
+
+
+def text_key(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Columns (id, text_key, text), none of them NULL.
 
     ``text_key`` is the xxhash64 of the text; with the id it tells rows apart,
     repeats of one row excepted.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
-        F.xxhash64(text).alias("text_key"), text.alias("text"))
+        row_id(F.col(id_col)).alias("id"), text_key(F.col(text_col)).alias("text_key"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
 def original_id(column: str = "id") -> Column:

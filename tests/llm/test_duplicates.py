@@ -210,3 +210,22 @@ def test_near_copies_are_dropped_from_rows(spark, odd_texts):
     left = near_dedup.drop_near_duplicates(docs).select("doc_id", F.length("text")).collect()
     ids = [r.doc_id for r in left]
     assert {0, 3, 4, 5, 6, 8, 9} <= set(ids) and not {1, 2, 7, 12} & set(ids)
+
+
+def test_near_copies_with_missing_or_shared_ids(spark):
+    base, shared, lone = words(100, 21), words(100, 22), words(100, 23)
+    texts = [
+        (1, " ".join(base)), (None, " ".join(base).upper()), (None, " ".join(lone)),
+        (None, " ".join(lone[:-1] + ["edited"])), (None, "unique text of a row without an id"),
+        (7, " ".join(shared)), (7, " ".join(shared[:-1] + ["edited"])), (7, "another text with the same id"),
+        (None, None), (7, ""),
+    ]
+    docs = documents(spark, texts)
+    left = near_dedup.drop_near_duplicates(docs).select("doc_id", "text").collect()
+    kept = {(r.doc_id, r.text) for r in left}
+    assert {texts[i] for i in (0, 4, 7, 8, 9)} <= kept and texts[1] not in kept
+    assert len(kept & {texts[2], texts[3]}) == 1 and len(kept & {texts[5], texts[6]}) == 1
+    assert len(left) == 7
+    marks = near_dedup.mark_near_duplicates(docs)
+    assert marks.where("kept").count() == 7
+    assert marks.where("doc_id is null and component_id = 1 and not kept").count() == 1
