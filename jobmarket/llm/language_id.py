@@ -4,8 +4,9 @@ A text is the vector of its letter trigrams, hashed to DIMENSIONS places,
 weighted by TF-IDF and scaled to length 1.  Each language is described by a few
 centroids, found by clustering a bounded sample of its labelled texts.  A text
 gets the language of the centroid with the largest cosine.  If that cosine is
-far below what training texts of the same length reach, the text is rejected:
-it is in none of the languages learned.
+below a threshold for texts of its length, the text is rejected: it is in none of
+the languages learned.  The thresholds lie between the cosines that texts kept
+from the fit reach with and without the centroids of their own language.
 """
 
 from __future__ import annotations
@@ -27,12 +28,16 @@ DIMENSIONS = 4096
 CENTROIDS = 3
 # Labelled texts that the centroids of one language are fitted on, at most.
 TRAINING_TEXTS = 400
-# A text is rejected below this share of the lowest cosine in training.
-REJECT_BELOW = 0.25
+# One in so many of them is kept from the fit, to set the thresholds.
+KEPT_FROM_FIT = 4
 UNKNOWN = "und"
 
 _LENGTH_CLASSES = 32
 _ROWS = 512
+# Thresholds are set on whole texts and on their beginnings of these lengths, from
+# at least so many texts of about the same length.
+_BEGINNINGS = [2**k for k in range(2, 14)]
+_THRESHOLD_TEXTS = 100
 
 
 def _counts(texts: pa.Array) -> np.ndarray:
@@ -83,13 +88,13 @@ def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids with their languages, term weights, and the lowest cosine that
-    training texts reached per length class."""
+    """Centroids with their languages, term weights, and the cosine below which a
+    text is rejected per length class."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
-    floors: np.ndarray
+    thresholds: np.ndarray
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,18 +113,50 @@ def _fit_language(idf: np.ndarray, k: int) -> Callable[[pa.Table], pa.Table]:
                             for lo, hi in slice_bounds(texts, _ROWS)])
         vectors = _vectors(counts, idf)
         centroids = _cluster(vectors, k)
-        floors = np.full(_LENGTH_CLASSES, np.inf)
-        np.minimum.at(floors, _length_class(counts), (vectors @ centroids.T).max(axis=1))
         lang = table.column("lang")[0].as_py()
         return pa.table({
             "lang": [lang] * len(centroids),
             "centroid": [c.tolist() for c in centroids],
-            "floors": [floors.tolist()] * len(centroids),
         })
 
     return fit
 
 
+def _cosines(languages: list[str], centroids: np.ndarray, idf: np.ndarray):
+    """Largest cosine of each text and its beginnings, with all centroids and
+    without those of its own language."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = np.array(languages, dtype=object)
+        for batch in batches:
+            text, lang = batch.column("text"), batch.column("lang")
+            for length in [*_BEGINNINGS, None]:
+                longer = pc.greater(pc.utf8_length(text), length or 0)
+                part = pc.utf8_slice_codeunits(text.filter(longer), 0, length)
+                own = lang.filter(longer).to_numpy(zero_copy_only=False)
+                for lo, hi in slice_bounds(part, _ROWS):
+                    counts = _counts(part.slice(lo, hi - lo))
+                    cosine = _vectors(counts, idf) @ centroids.T
+                    other = np.where(names == own[lo:hi, None], 0, cosine)
+                    yield pa.RecordBatch.from_pydict({
+                        "length_class": _length_class(counts),
+                        "known": cosine.max(axis=1).astype(float),
+                        "foreign": other.max(axis=1).astype(float)})
+
+    return score
+
+
+def _thresholds(length_class: np.ndarray, known: np.ndarray, foreign: np.ndarray) -> np.ndarray:
+    """Per length class, halfway between what nearly all texts in unknown languages
+    stay below and nearly all in known ones reach; where these overlap, the latter."""
+    out = np.zeros(_LENGTH_CLASSES)
+    for c in range(_LENGTH_CLASSES if len(known) else 0):
+        distance = np.abs(length_class - c)
+        near = distance <= np.sort(distance)[min(len(distance), _THRESHOLD_TEXTS) - 1]
+        low, high = np.quantile(known[near], 0.01), np.quantile(foreign[near], 0.95)
+        out[c] = (low + min(low, high)) / 2
+    return out
+
+
 def fit_languages(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
     training_texts: int = TRAINING_TEXTS, centroids: int = CENTROIDS,
@@ -128,7 +165,8 @@ def fit_languages(
     with a letter.
 
     At most ``training_texts`` texts per language are used, chosen by a hash of
-    their ids.  Without any such row the model knows no language.
+    their ids.  A quarter of them only sets the thresholds for rejection.  Without
+    any such row the model knows no language.
     """
     run_dir = new_run_dir(labelled.sparkSession, "language_id")
     rows = labelled.select(
@@ -137,30 +175,30 @@ def fit_languages(
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = (
         rows.select("id", "lang").withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= training_texts).select("id", "lang").distinct()
+        .where(F.col("place") <= training_texts).groupBy("id", "lang").agg(
+            (F.min("place") % KEPT_FROM_FIT == 2).alias("kept_from_fit"))
     )
     sample = write_table(
         rows.join(F.broadcast(chosen), ["id", "lang"]), f"{run_dir}/sample.parquet")
+    fitting = sample.where("not kept_from_fit").select("lang", "text")
 
     seen, n = np.zeros(DIMENSIONS), 0
-    for part in sample.select("text").mapInArrow(
+    for part in fitting.select("text").mapInArrow(
             _document_frequencies, "n long, places array<long>").toLocalIterator():
         seen, n = seen + np.array(part.places), n + part.n
     idf = (np.log((1 + n) / (1 + seen)) + 1).astype(np.float32)
 
-    fitted = sample.groupBy("lang").applyInArrow(
-        _fit_language(idf, centroids), "lang string, centroid array<double>, floors array<double>",
+    fitted = fitting.groupBy("lang").applyInArrow(
+        _fit_language(idf, centroids), "lang string, centroid array<double>",
     ).orderBy("lang").collect()
-    floors = np.min([r.floors for r in fitted], axis=0) if fitted else np.zeros(_LENGTH_CLASSES)
-    # Short texts have lower cosines than long ones, and few of them are seen in
-    # training, so no class has a higher floor than the classes above it.
-    floors[np.isinf(floors)] = 1.0
-    floors = np.minimum.accumulate(floors[::-1])[::-1]
-    return LanguageModel(
-        [r.lang for r in fitted],
-        np.array([r.centroid for r in fitted], dtype=np.float32).reshape(-1, DIMENSIONS),
-        idf, floors,
-    )
+    languages = [r.lang for r in fitted]
+    found = np.array([r.centroid for r in fitted], dtype=np.float32).reshape(-1, DIMENSIONS)
+    if not languages:
+        return LanguageModel(languages, found, idf, np.zeros(_LENGTH_CLASSES))
+    cosines = sample.where("kept_from_fit").select("lang", "text").mapInArrow(
+        _cosines(languages, found, idf), "length_class long, known double, foreign double").toArrow()
+    return LanguageModel(languages, found, idf, _thresholds(
+        *(cosines.column(c).to_numpy() for c in ("length_class", "known", "foreign"))))
 
 
 def has_letter(text: Column) -> Column:
@@ -191,7 +229,7 @@ def identify(model: LanguageModel, text: Column) -> Column:
                 top = np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0.0)
                 lang += names[best].tolist()
                 score += top.tolist()
-                far = top < REJECT_BELOW * model.floors[_length_class(counts)]
+                far = top < model.thresholds[_length_class(counts)]
                 rejected += (far | ~known).tolist()
             yield pa.StructArray.from_arrays(
                 [pa.array(lang, pa.string()), pa.array(score, pa.float64()),

@@ -42,6 +42,18 @@ def test_language_of_odd_texts(spark):
         "f.lang = 'und' and f.rejected").count() == 6
 
 
+@pytest.mark.parametrize("unknown", ["es", "de"])
+def test_texts_in_unknown_languages_are_rejected_and_others_stay(spark, sf001, unknown):
+    docs = queries.read(spark, sf001, "documents").where("length(text) > 100")
+    held = queries.held_out(F.col("doc_id"))
+    model = language_id.fit_languages(docs.where(~held & (F.col("lang") != unknown)))
+    rejected = {r.foreign: r.share for r in docs.where(held | (F.col("lang") == unknown)).select(
+        (F.col("lang") == unknown).alias("foreign"),
+        language_id.identify(model, F.col("text")).alias("found"),
+    ).groupBy("foreign").agg(F.avg(F.col("found.rejected").cast("int")).alias("share")).collect()}
+    assert rejected[True] > 0.9 and rejected[False] < 0.01, rejected
+
+
 def brute_overlap(docs, items):
     def tokens(text):
         low = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
