@@ -6,8 +6,9 @@ punctuation; menus and notices do not.  So length and punctuation are summed
 per path, the resulting ratios are smoothed along the page and fused, and paths
 above a threshold are content.  The smallest element that holds nearly all of
 the content is the article, and its headings and short paragraphs belong to it
-as well.  Elements whose tag, role, class or id says that they are something
-else (navigation, adverts, comments, forms) are left out from the start.
+as well.  Elements whose tag or role says that they are something else (navigation,
+forms) are left out from the start, and so are those whose class or id says so
+(adverts, comments), unless they hold an article or most of the page's text.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ _ASIDE_NAMES = set(
     "respond reply replies cookie cookies consent gdpr notice notices newsletter subscribe signup "
     "share sharing social related recommended popup modal overlay login search pagination pager "
     "widget toolbar".split())
+# Readers' comments are often longer than the article.
+_DISCUSSION_NAMES = {"comment", "comments", "disqus", "respond", "reply", "replies"}
 _ARTICLE_TAGS = {"html", "body", "main", "article"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _TEXT_TAGS = _HEADINGS | {"p", "li", "blockquote", "pre", "dd", "dt", "tr", "figcaption", "caption"}
@@ -74,27 +77,46 @@ _WIDEN = 1.25
 
 @dataclass
 class Element:
-    """An open structural element; ``aside`` if it is outside the article."""
+    """An open structural element; ``aside`` if it is outside the article, and
+    ``names`` are words of its class and id that say the same."""
 
     tag: str
     label: str
     aside: bool
     number: int
+    names: set[str]
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
+def _is_aside(tag: str, attributes: str, in_article: bool) -> tuple[bool, str, set[str]]:
     names = {}
     for found in _LABEL.finditer(attributes):
         names[found[1].lower()] = found[2] or found[3] or found[4] or ""
     label = f"{tag}.{names.get('class', '')}" if names.get("class") else tag
     if tag in _NO_TEXT or tag in _ASIDE_TAGS or tag == "header" and not in_article:
-        return True, label
+        return True, label, set()
     if tag in _ARTICLE_TAGS:
-        return False, label
+        return False, label, set()
     if names.get("role", "").lower() in _ASIDE_ROLES or _HIDDEN.search(attributes):
-        return True, label
+        return True, label, set()
     words = {w.lower() for key in ("class", "id") for w in _NAME_PART.findall(names.get(key, ""))}
-    return bool(words & _ASIDE_NAMES) or ("header" in words and not in_article), label
+    return False, label, words & (_ASIDE_NAMES if in_article else _ASIDE_NAMES | {"header"})
+
+
+def _drop_named(blocks: list[tuple[list[Element], str]]) -> list[tuple[list[Element], str]]:
+    """Blocks outside elements that are named as something beside the article.
+
+    A name does not count for an element with most of the text, and on a page
+    where named elements hold nearly all text no name does.
+    """
+    total = sum(len(text) for _, text in blocks)
+    held: dict[int, int] = defaultdict(int)
+    for stack, text in blocks:
+        for element in stack:
+            held[element.number] += len(text)
+    kept = [(stack, text) for stack, text in blocks if not any(
+        e.names and (2 * held[e.number] <= total or e.names <= _DISCUSSION_NAMES) for e in stack)]
+    left = sum(len(text) for _, text in kept)
+    return kept if left > (1 - _ARTICLE_SHARE) * total else blocks
 
 
 def read_blocks(html: str) -> list[tuple[list[Element], str]]:
@@ -127,7 +149,8 @@ def read_blocks(html: str) -> list[tuple[list[Element], str]]:
             continue
         if tag in _INLINE:
             # Inline elements matter only if they are set apart from the text.
-            if not found[1] and (inline_aside or _is_aside(tag, found[3], True)[0]):
+            aside, _, names = _is_aside(tag, found[3], True)
+            if not found[1] and (inline_aside or aside or names):
                 inline_aside.append(tag)
             elif found[1] and inline_aside and tag in inline_aside:
                 while inline_aside.pop() != tag:
@@ -161,11 +184,14 @@ def read_blocks(html: str) -> list[tuple[list[Element], str]]:
             if stack[i].tag in _SCOPES:
                 break
         in_article = any(e.tag in ("article", "main") for e in stack)
-        aside, label = _is_aside(tag, found[3], in_article)
+        aside, label, names = _is_aside(tag, found[3], in_article)
+        if tag in ("article", "main"):
+            for element in stack:
+                element.names = set()
         number += 1
-        stack.append(Element(tag, label, aside or bool(stack and stack[-1].aside), number))
+        stack.append(Element(tag, label, aside or bool(stack and stack[-1].aside), number, names))
     end_block()
-    return blocks
+    return _drop_named(blocks)
 
 
 def _smooth(values: list[float]) -> list[float]:

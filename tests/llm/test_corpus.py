@@ -227,6 +227,18 @@ def test_main_text_of_a_page(spark):
     assert [rows[i] for i in range(2, 7)] == ["", "", "no markup <b>", "open end", ""]
 
 
+@pytest.mark.parametrize("name", ["content no-sidebar", "with-sidebar", "elementor-widget"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_names_do_not_discard_the_article(name, tag):
+    text = "The first sentence is long, and the second one, which follows, is longer. " * 3
+    page = (f'<body><div class="menu">Home</div><div class="{name}"><{tag}><p>{text}</p><p>{text}</p></{tag}>'
+            f'<div class="sidebar">Other news</div></div><div class="comments"><p>{text * 3}</p></div></body>')
+    short = page.replace(text * 3, "Nice.")
+    assert html_text.main_text(short) == "\n".join([text.strip()] * 2)
+    if tag == "article":
+        assert html_text.main_text(page) == "\n".join([text.strip()] * 2)
+
+
 def test_articles_of_stored_pages_are_whole(spark, sf001):
     stored = {r.page_id: r.html for r in queries.read(spark, sf001, "pages").collect()}
     for row in queries.page_articles(spark, sf001).collect():
