@@ -170,12 +170,13 @@ def demand_trends(survivors: DataFrame) -> DataFrame:
     item counts once per insight; pct is the share of the month's insights
     that have a list of that kind.  ``change`` compares with the calendar
     month before: an item absent there had 0%, and without any list there is
-    nothing to compare with (NULL).  Rows without a discovery time have no
+    nothing to compare with (NULL).  Months are those of UTC.  Rows without a discovery time have no
     month and are left out.
     """
     skills = F.filter("skills", lambda s: ~s.isin(SPOKEN_LANGUAGES))
+    found_at = F.to_utc_timestamp("scraped_at", F.current_timezone())
     lists = survivors.where(F.col("scraped_at").isNotNull()).select(
-        F.trunc("scraped_at", "month").alias("month"),
+        F.trunc(found_at, "month").alias("month"),
         F.inline(F.array(
             F.struct(F.lit("skill").alias("kind"), skills.alias("items")),
             F.struct(F.lit("tool").alias("kind"), F.col("frameworks_tools").alias("items")),

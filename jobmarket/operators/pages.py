@@ -38,7 +38,7 @@ REGISTRY_PATTERN = r"(?U)^\d+-\d+"
 # The facts that each rule below reads.
 TITLE_FACTS = ["h1"]
 TEXT_FACTS = ["main_text"]
-COMPANY_FACTS = ["headers", "tight_text", "blocks", "page_text"]
+COMPANY_FACTS = ["h1", "headers", "tight_text", "blocks", "page_text"]
 LOCATION_FACTS = ["headers", "tight_text", "blocks"]
 
 
@@ -94,8 +94,9 @@ def with_company(df: DataFrame, facts: str, dst: str) -> DataFrame:
     Tried in this order.  Of several blocks that fit, the shortest counts, so an
     element never stands for the one inside it.
 
-    1. a block that reads 'Name - City';
-    2. the block after a heading or label 'Toiminimi', if it says anything;
+    1. the block after a heading or label 'Toiminimi', if it says anything;
+    2. a block that reads 'Name - City' with a name of up to six words, unless the
+       page's title stands there or a sentence begins;
     3. a block that is nothing but a name of up to six words and its legal form;
     4. up to five capitalised words before a legal form in running text, without
        a word that only opens the sentence.
@@ -106,18 +107,29 @@ def with_company(df: DataFrame, facts: str, dst: str) -> DataFrame:
     forms = "|".join(LEGAL_FORMS)
     form = rf"(?:{forms})(?:\s+(?:{forms}))?"
 
-    def innermost(pattern: str) -> Column:
-        hits = F.filter(fx.getField("blocks"), lambda b: _block_text(fx, b).rlike(pattern))
+    title = F.regexp_replace(fx.getField("h1"), r"\s+", "")
+
+    def is_title(text: Column) -> Column:
+        return F.coalesce(F.regexp_replace(text, r"\s+", "") == title, F.lit(False))
+
+    def innermost(pattern: str, fits=lambda text: F.lit(True)) -> Column:
+        hits = F.filter(fx.getField("blocks"), lambda b: _block_text(fx, b).rlike(pattern)
+                        & fits(_block_text(fx, b)))
         return F.array_min(F.transform(hits, lambda b: F.struct(
             b.getField("size").alias("size"), _block_text(fx, b).alias("text"))))["text"]
 
-    beside_city = rf"^\s*(\S[^\n]{{0,120}}?)\s+[-–]\s+(?:{'|'.join(PAGE_CITIES)})"
+    # Names do begin with 'The'.
+    sentence = "|".join(w for w in SENTENCE_OPENERS if w != "The")
+    beside_city = (rf"^\s*(?!(?:{sentence})\s)(\S+(?:\s+\S+){{0,5}}?)\s+[-–]\s+"
+                   rf"(?:{'|'.join(PAGE_CITIES)})")
     whole = rf"^\s*(\S+(?:\s+\S+){{0,5}}\s+{form})[\s.]*$"
     running = (rf"(?:\b(?:{'|'.join(SENTENCE_OPENERS)})\s+)?"
                rf"((?:(?<![\p{{L}}\d])[\p{{Lu}}\d][\p{{L}}\d&.-]*\s+){{1,5}}{form})(?![\p{{L}}\d])")
     found = [
-        F.regexp_extract(innermost(beside_city), beside_city, 1),
         _label_value(fx, ["h2", "h3", "h4", "label"], COMPANY_LABEL, None),
+        F.regexp_extract(
+            innermost(beside_city, lambda text: ~is_title(text)
+                      & ~is_title(F.regexp_extract(text, beside_city, 1))), beside_city, 1),
         F.regexp_extract(innermost(whole), whole, 1),
         F.regexp_extract(fx.getField("page_text"), running, 1),
     ]

@@ -92,3 +92,12 @@ def test_trends_skip_months_and_absent_items(spark):
         ("2026-04", "skill", "SQL", 1, 100.0, None),
         ("2026-04", "tool", "dbt", 1, 100.0, None),
     ]
+
+
+def test_trend_months_are_utc_in_any_session(spark, sf001):
+    expected = rows_of(dedup.demand_trends(spark, sf001))
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        assert rows_of(dedup.demand_trends(spark, sf001)) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

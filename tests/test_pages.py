@@ -80,6 +80,11 @@ def test_login_wall_is_blocked_inside_a_full_page(spark):
     ("<div><p>Hello</p><p>Acme & Co - Turku, Finland</p></div>", "Acme & Co"),
     ("<p>Part-time - remote</p><h4>Toiminimi</h4><div>Acme</div><p>Other Oy</p>", "Acme"),
     ("<h4>Toiminimi</h4><div> </div><p>Acme Oy</p>", "Acme Oy"),
+    ("<h1>Data Engineer</h1><p>Data Engineer - Helsinki</p><h4>Toiminimi</h4><div>Acme Oy</div>",
+     "Acme Oy"),
+    ("<h1>Data Engineer - Helsinki</h1><p>Acme - Helsinki</p>", "Acme"),
+    ("<p>We hire in Espoo - Helsinki region</p><p>Acme Oy</p>", "Acme Oy"),
+    ("<p>The Data House - Espoo</p>", "The Data House"),
     ("<p>Nordic Data Ab</p>", "Nordic Data Ab"),
     ("<p>Some text.</p><span>Sovellus 59 Oy Ab</span>", "Sovellus 59 Oy Ab"),
     ("<p>Welcome to our team. Nordic Data Ab is hiring.</p>", "Nordic Data Ab"),
