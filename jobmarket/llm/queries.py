@@ -2,7 +2,7 @@
 
 ``documents`` holds texts with language and source, ``benchmark`` the items
 that a trained model is tested on, ``labels`` quality judgements of some
-documents, and ``pages`` raw web pages.
+documents, ``pages`` raw web pages, and ``embeddings`` vectors of texts.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from jobmarket.llm import (
     near_dedup,
     quality,
     substring_dedup,
+    vector_codes as codes,
 )
 from jobmarket.sources.tables import table_path
 
@@ -119,3 +120,8 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "pages").select(
         "page_id", "url", html_text.extract_main_text(F.col("html")).alias("text"),
     ).select("*", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, and the error of the code."""
+    return codes.compress_vectors(read(spark, tables_dir, "embeddings"))
