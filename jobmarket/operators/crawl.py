@@ -169,21 +169,30 @@ def latest_pages(detail_pages: DataFrame, keys: DataFrame | None = None) -> Data
         "canon", "page_id", "html")
 
 
-def hydrated_fields(pages: DataFrame) -> DataFrame:
-    """Screened pages (``canon``, ``html``) to the columns a shell receives.
+def page_fields(pages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus the columns that a shell receives from each page.
 
-    Blocked pages are dropped before the parse pass; pages whose title fails
-    the title screen are dropped after it.
+    ``fits`` is False for a page that must fill no shell: it is blocked, and then
+    not parsed, or its title fails the title screen.
     """
-    unblocked = pages.where(~page_is_blocked("html"))
-    facts = page_facts(unblocked, TITLE_FACTS + TEXT_FACTS + COMPANY_FACTS + LOCATION_FACTS,
-                       keep=["canon"])
+    readable = pages.withColumn("html", F.when(~page_is_blocked("html"), F.col("html")))
+    facts = page_facts(readable, TITLE_FACTS + TEXT_FACTS + COMPANY_FACTS + LOCATION_FACTS,
+                       keep=keep)
     fx = F.col("facts")
-    titled = facts.select("canon", "facts", title_of(fx).alias("title")).where(
-        title_is_valid("title"))
+    titled = facts.select(*keep, "facts", title_of(fx).alias("title"))
     named = with_location(with_company(titled, "facts", "company"), "facts", "location")
-    return named.select("canon", "title", "company", "location",
-                        main_text_of(fx).alias("body")).withColumn("content_hash", F.md5("body"))
+    return named.select(*keep, "title", "company", "location",
+                        main_text_of(fx).alias("body"),
+                        (fx.isNotNull() & title_is_valid("title")).alias("fits"),
+                        ).withColumn("content_hash", F.md5("body"))
+
+
+def hydrated_fields(pages: DataFrame) -> DataFrame:
+    """The columns that each page (``canon``, ``html``) gives a shell, if any.
+
+    Blocked pages are dropped before the parse pass.
+    """
+    return page_fields(pages.where(~page_is_blocked("html")), ["canon"]).where("fits").drop("fits")
 
 
 def shells_by_canon(postings: DataFrame) -> DataFrame:
@@ -202,16 +211,23 @@ def hydrate_postings(postings: DataFrame, detail_pages: DataFrame) -> DataFrame:
 def hydrate_details(postings: DataFrame, fetch_log: DataFrame,
                     detail_pages: DataFrame) -> DataFrame:
     """The whole postings table after applying fetch outcomes and pages to shells."""
-    shells = shells_by_canon(postings)
+    # Pages exist only for answered fetches, so parsing the latest page of
+    # every shell URL costs little more than parsing only the 'ok' ones and
+    # keeps the plan a single pass; fields apply only where a URL was ok.
+    listed = shells_by_canon(postings).select("canon").distinct()
+    return fill_shells(postings, fetch_log, hydrated_fields(latest_pages(detail_pages, listed)))
+
+
+def fill_shells(postings: DataFrame, fetch_log: DataFrame, fields: DataFrame) -> DataFrame:
+    """The postings table with each shell filled, failed or left as it is.
+
+    ``fields`` holds at most one row per ``canon``, as ``hydrated_fields`` returns.
+    """
     outcomes = triage_fetches(fetch_log).select(
         canonical_url("url").alias("canon"), "outcome").groupBy("canon").agg(
         F.max(F.col("outcome") == "ok").alias("has_ok"),
         F.max(F.col("outcome") == "failed").alias("has_failed"))
-    # Pages exist only for answered fetches, so parsing the latest page of
-    # every shell URL costs little more than parsing only the 'ok' ones and
-    # keeps the plan a single pass; fields apply only where a URL was ok.
-    fields = hydrated_fields(latest_pages(detail_pages, shells.select("canon").distinct()))
-    changes = shells.join(outcomes, "canon").join(fields, "canon", "left").select(
+    changes = shells_by_canon(postings).join(outcomes, "canon").join(fields, "canon", "left").select(
         "id", "has_ok", "has_failed", "title", "company", "location", "body", "content_hash",
         F.col("body").isNotNull().alias("filled"))
     p = postings.join(changes.withColumnsRenamed({c: f"_{c}" for c in changes.columns

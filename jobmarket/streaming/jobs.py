@@ -1,6 +1,6 @@
 """Structured Streaming forms of the incremental jobs.
 
-All three read arriving Parquet files with an explicit schema, keep their
+All of them read arriving Parquet files with an explicit schema, keep their
 progress in a checkpoint folder, and give after any number of stops and
 restarts the same result as one uninterrupted run and as the batch job:
 
@@ -19,6 +19,11 @@ restarts the same result as one uninterrupted run and as the batch job:
   (requested_at, reply_id) counts, so neither an older reply arriving later nor
   a replayed batch changes anything, and the stream keeps no state.  Once the
   source is drained, insights, failures and then statuses are written.
+* ``stream_hydrate``: arriving detail pages are parsed once, and attempts are
+  kept as they come.  Neither stream waits for the other or keeps state, so an
+  attempt and its page may lie any time apart.  The postings table is then
+  derived from all that has arrived: the latest page and the outcome of all
+  attempts count, whatever came first.
 """
 
 from __future__ import annotations
@@ -142,6 +147,43 @@ def stream_ingest(spark: SparkSession, tables_dir: str, source: str | None = Non
     return _read_or_empty(spark, shells_path, TABLES["postings"])
 
 
+# --- Hydration ---------------------------------------------------------------
+
+def stream_hydrate(spark: SparkSession, tables_dir: str, attempts: str | None = None,
+                   pages: str | None = None, out_dir: str | None = None,
+                   checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                   merged_dir: str | None = None) -> DataFrame:
+    """The postings table, its shells filled from the attempts and pages so far.
+
+    ``attempts`` and ``pages`` are the folders where rows of ``fetch_log`` and
+    ``detail_pages`` arrive.  ``merged_dir``, a new folder, receives the table.
+    Shells are those of ``tables_dir``: a later page replaces the text of an
+    earlier one, and a posting marked failed is as before once a fetch succeeds.
+    """
+    run_dir = run_dir_for(spark, "stream_hydrate", out_dir)
+    checkpoint = checkpoint or f"{run_dir}/_checkpoint"
+    tried = read_stream(spark, attempts or table_path(tables_dir, "fetch_log"), "fetch_log",
+                        max_files_per_trigger)
+    _run(tried.writeStream.format("parquet").option("path", f"{run_dir}/attempts"),
+         f"{checkpoint}/attempts")
+    arrived = read_stream(spark, pages or table_path(tables_dir, "detail_pages"), "detail_pages",
+                          max_files_per_trigger)
+    parsed = crawl.page_fields(arrived.withColumn("canon", canonical_url("url")),
+                               ["canon", "fetched_at", "page_id"])
+    _run(parsed.writeStream.format("parquet").option("path", f"{run_dir}/pages"),
+         f"{checkpoint}/pages")
+
+    seen = _read_or_empty(spark, f"{run_dir}/pages", parsed.schema)
+    # Pages are chosen by their keys; a page delivered twice is one.
+    latest = seen.groupBy("canon").agg(F.max(F.struct("fetched_at", "page_id")).alias("key"))
+    fields = seen.withColumn("key", F.struct("fetched_at", "page_id")).where("fits").join(
+        latest, ["canon", "key"]).dropDuplicates(["canon"]).drop("key", "fetched_at", "page_id", "fits")
+    tried_so_far = _read_or_empty(spark, f"{run_dir}/attempts", TABLES["fetch_log"])
+    postings = crawl.fill_shells(read_table(spark, tables_dir, "postings"), tried_so_far, fields)
+    return write_tables({"postings": postings},
+                        run_dir_for(spark, "stream_hydrate_tables", merged_dir))["postings"]
+
+
 # --- Reply application -------------------------------------------------------
 
 def stream_apply_replies(spark: SparkSession, tables_dir: str, source: str | None = None,
