@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmarket.functions.text import SQL_WHITESPACE
-from jobmarket.operators import dedup, market
+from jobmarket.functions.text import SQL_WHITESPACE, WS_CLASS_RE2
+from jobmarket.operators import dedup, market, reposts
 from jobmarket.operators.updates import mark_status, upsert_by_id
+from jobmarket.session import new_run_dir
 from jobmarket.sources.schemas import INSIGHT_FIELDS
 from jobmarket.sources.tables import read_table, run_dir_for, write_tables
 
@@ -51,6 +52,12 @@ def demand_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.demand_trends(survivors)
 
 
+def repost_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of postings whose texts are equal or nearly so."""
+    return reposts.repost_groups(read_table(spark, tables_dir, "postings"),
+                                 new_run_dir(spark, "repost_groups"))
+
+
 def skip_extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending postings still without an insight."""
     return dedup.skip_extracted(*_tables(spark, tables_dir))
@@ -170,6 +177,29 @@ LEFT JOIN bases b ON b.kind = c.kind AND b.month = c.month - INTERVAL 1 MONTH
 LEFT JOIN shares e ON e.kind = c.kind AND e.item = c.item AND e.month = b.month
 """
 
+# All pairs of texts, so for small tables only.
+REPOST_GROUPS_SQL = f"""
+WITH RECURSIVE said AS (
+  SELECT id, scraped_at, list_filter(regexp_split_to_array(lower(body), '{WS_CLASS_RE2}+'),
+                                     lambda w: w <> '') AS words
+  FROM postings),
+texts AS (
+  SELECT id, scraped_at, list_distinct(list_transform(
+    range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i+4], ' '))) AS runs
+  FROM said WHERE len(words) > 0),
+pairs AS (
+  SELECT a.id AS a, b.id AS b, len(list_intersect(a.runs, b.runs)) AS shared,
+         len(a.runs) + len(b.runs) AS total
+  FROM texts a JOIN texts b ON 5 * len(a.runs) >= 4 * len(b.runs)
+                           AND 5 * len(b.runs) >= 4 * len(a.runs)),
+links AS (SELECT a, b FROM pairs WHERE 9 * shared >= 4 * total),
+reached AS (SELECT id, id AS other FROM texts
+            UNION SELECT r.id, l.b FROM reached r JOIN links l ON r.other = l.a)
+SELECT r.id, min(r.other) AS group_id, count(*) AS group_size,
+       first(r.other ORDER BY t.scraped_at NULLS LAST, r.other) AS first_id
+FROM reached r JOIN texts t ON t.id = r.other GROUP BY r.id
+"""
+
 SKIP_EXTRACTED_SQL = """
 WITH p AS (SELECT id FROM postings WHERE extraction_status = 'pending'),
 s AS (SELECT count(*) AS already_extracted FROM p WHERE id IN (SELECT id FROM insights))
