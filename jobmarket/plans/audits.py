@@ -1,10 +1,11 @@
-"""Checks of the stored tables: broken links between them, and a sample to label."""
+"""Checks of the stored tables: broken links between them, a sample to label, and
+how far the model agrees with itself."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmarket.operators import integrity, sampling
+from jobmarket.operators import integrity, replies, sampling
 from jobmarket.sources.tables import read_table
 
 
@@ -20,6 +21,12 @@ def validation_sample(spark: SparkSession, tables_dir: str, per_stratum: int = 5
                                       read_table(spark, tables_dir, "insights"), per_stratum)
 
 
+def reply_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the model answers the same when asked again about the same text."""
+    return replies.reply_agreement(read_table(spark, tables_dir, "model_outputs"),
+                                   read_table(spark, tables_dir, "postings"))
+
+
 # --- The same results in SQL -------------------------------------------------
 
 INTEGRITY_CHECK_SQL = """

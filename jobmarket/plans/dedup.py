@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.functions.text import SQL_WHITESPACE, WS_CLASS_RE2
-from jobmarket.operators import dedup, market, reposts
+from jobmarket.operators import bilingual, dedup, market, reposts
 from jobmarket.operators.updates import mark_status, upsert_by_id
 from jobmarket.session import new_run_dir
 from jobmarket.sources.schemas import INSIGHT_FIELDS
@@ -58,6 +58,15 @@ def repost_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  new_run_dir(spark, "repost_groups"))
 
 
+def bilingual_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The English and the Finnish posting of the same job, each text once."""
+    postings, insights = _tables(spark, tables_dir)
+    texts = dedup.dedup_survivors(postings, insights, "first", [
+        "standardized_role", "seniority", "skills", "frameworks_tools", "is_english",
+        "years_experience_required", "remote_work_available"])
+    return bilingual.bilingual_pairs(postings, texts, new_run_dir(spark, "bilingual_pairs"))
+
+
 def skip_extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending postings still without an insight."""
     return dedup.skip_extracted(*_tables(spark, tables_dir))

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmarket.operators import market, tags
+from jobmarket.functions.text import WS_CLASS_RE2
+from jobmarket.operators import employers, intervals, market, tags
+from jobmarket.plans.locations import NORMALIZE_LOCATIONS_SQL
 from jobmarket.sources.tables import read_table
 
 
@@ -66,6 +68,18 @@ def language_requirement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.language_requirement(_insights(spark, tables_dir))
 
 
+def share_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each market share with its confidence interval, copies of an ad counted as one."""
+    return intervals.share_intervals(read_table(spark, tables_dir, "postings"),
+                                     _insights(spark, tables_dir))
+
+
+def employer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employer with its ads, share of the market, main role and cities."""
+    return employers.employer_profiles(read_table(spark, tables_dir, "postings"),
+                                       _insights(spark, tables_dir))
+
+
 # --- The same results in SQL -------------------------------------------------
 
 EXPLODE_TAGS_SQL = """
@@ -171,3 +185,46 @@ SELECT total, required, not_required, unknown,
        AS required_pct
 FROM c
 """
+
+SHARE_INTERVALS_SQL = f"""
+WITH rows AS (SELECT coalesce(p.content_hash, 'id ' || id) AS text, i.*
+              FROM insights i JOIN (SELECT id, content_hash FROM postings) p USING (id)),
+lists AS ({" UNION ALL ".join(
+    f"SELECT text, '{c}' AS kind, list_distinct({c}) AS items FROM rows WHERE {c} IS NOT NULL"
+    for c in intervals.LIST_KINDS)}
+  UNION ALL {" UNION ALL ".join(
+    f"SELECT text, '{c}', [CAST({c} AS VARCHAR)] FROM rows WHERE {c} IS NOT NULL"
+    for c in intervals.VALUE_KINDS)}),
+sizes AS (SELECT kind, text, count(*) AS b FROM lists GROUP BY ALL),
+mentions AS (SELECT kind, text, unnest(items) AS item FROM lists),
+counts AS (SELECT kind, text, item, count(*) AS a FROM mentions WHERE item IS NOT NULL GROUP BY ALL),
+shares AS (SELECT kind, item, n, m, n / m AS p
+           FROM (SELECT kind, item, sum(a) AS n FROM counts GROUP BY ALL)
+           JOIN (SELECT kind, sum(b) AS m FROM sizes GROUP BY ALL) USING (kind)),
+errors AS (SELECT s.kind, s.item, any_value(n) AS n, any_value(p) AS p,
+                  1.96 * sqrt(sum((coalesce(c.a, 0) - p * b) ** 2)) / any_value(m) AS e
+           FROM shares s JOIN sizes z USING (kind)
+           LEFT JOIN counts c ON c.kind = s.kind AND c.item = s.item AND c.text = z.text
+           GROUP BY s.kind, s.item)
+SELECT kind, item, CAST(n AS BIGINT) AS n, 100 * p AS pct,
+       greatest(100 * (p - e), 0) AS low, least(100 * (p + e), 100) AS high
+FROM errors
+"""
+
+EMPLOYER_PROFILES_SQL = f"""
+WITH city AS ({NORMALIZE_LOCATIONS_SQL}),
+rows AS (SELECT id, trim(regexp_replace(lower(company), '{WS_CLASS_RE2}+', ' ', 'g')) AS employer,
+                body, location
+         FROM postings WHERE body <> ''),
+known AS (SELECT * FROM rows WHERE employer NOT IN ('', 'pending', 'unknown')),
+roles AS (SELECT employer, standardized_role AS role, count(*) AS n FROM known
+          JOIN insights USING (id) WHERE standardized_role <> 'Unknown' GROUP BY ALL),
+main AS (SELECT employer, first(role ORDER BY n DESC, role) AS main_role FROM roles GROUP BY employer)
+SELECT employer, count(*) AS postings, count(DISTINCT body) AS ads,
+       100.0::DOUBLE * count(DISTINCT body) / sum(count(DISTINCT body)) OVER () AS pct,
+       any_value(main_role) AS main_role,
+       count(DISTINCT CASE WHEN normalized <> 'Unknown' THEN normalized END) AS cities
+FROM known k LEFT JOIN main USING (employer)
+LEFT JOIN city c ON k.location IS NOT DISTINCT FROM c.location
+GROUP BY employer
+"""
