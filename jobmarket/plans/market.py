@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmarket.functions.text import WS_CLASS_RE2
-from jobmarket.operators import employers, intervals, market, tags
+from jobmarket.operators import dedup, employers, intervals, market, stacks, tags
 from jobmarket.plans.locations import NORMALIZE_LOCATIONS_SQL
+from jobmarket.session import new_run_dir
 from jobmarket.sources.tables import read_table
 
 
@@ -74,6 +75,14 @@ def share_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      _insights(spark, tables_dir))
 
 
+def skill_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stacks of three or more skills and tools that ads list together, copies once."""
+    ads = dedup.dedup_survivors(read_table(spark, tables_dir, "postings"),
+                                _insights(spark, tables_dir), "first",
+                                ["skills", "frameworks_tools"])
+    return stacks.skill_itemsets(ads, new_run_dir(spark, "skill_itemsets"))
+
+
 def employer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every employer with its ads, share of the market, main role and cities."""
     return employers.employer_profiles(read_table(spark, tables_dir, "postings"),
