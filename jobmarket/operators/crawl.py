@@ -35,6 +35,9 @@ POSTING_PREFIXES = ["/tyopaikat/tyo/", "/tyopaikat/v/"]
 RETRYABLE_CODES = [429, 503]
 MAX_RETRIES = 3
 
+# Chosen pages that are broadcast by id and URL at most, about 150 bytes each.
+BROADCAST_PAGES = 500_000
+
 
 def posting_links(index_pages: DataFrame, origin: str = ORIGIN,
                   prefixes: list[str] | None = None) -> DataFrame:
@@ -153,22 +156,6 @@ def triage_fetches(fetch_log: DataFrame, max_retries: int = MAX_RETRIES) -> Data
                       F.col("last.status_code").alias("final_code"))
 
 
-def latest_pages(detail_pages: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """The latest stored page (by fetched_at, then page_id) per canonical URL.
-
-    With ``keys`` (a ``canon`` column) only those URLs are considered.  Pages
-    are chosen by their keys alone; the HTML of the chosen ones is joined back,
-    so no other page's text is shuffled or sorted.
-    """
-    listed = detail_pages.select(canonical_url("url").alias("canon"), "fetched_at", "page_id")
-    if keys is not None:
-        listed = listed.join(keys, "canon", "left_semi")
-    chosen = listed.groupBy("canon").agg(
-        F.max(F.struct("fetched_at", "page_id")).getField("page_id").alias("page_id"))
-    return detail_pages.select("page_id", "html").join(chosen, "page_id").select(
-        "canon", "page_id", "html")
-
-
 def page_fields(pages: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` plus the columns that a shell receives from each page.
 
@@ -187,12 +174,26 @@ def page_fields(pages: DataFrame, keep: list[str]) -> DataFrame:
                         ).withColumn("content_hash", F.md5("body"))
 
 
-def hydrated_fields(pages: DataFrame) -> DataFrame:
-    """The columns that each page (``canon``, ``html``) gives a shell, if any.
+def latest_fields(detail_pages: DataFrame, keys: DataFrame,
+                  broadcast_pages: int = BROADCAST_PAGES) -> DataFrame:
+    """What the latest stored page (by fetched_at, then page_id) of each URL in
+    ``keys(canon)`` gives a shell, if anything: (canon, title, ..., content_hash).
 
-    Blocked pages are dropped before the parse pass.
+    Pages are chosen and counted by their keys alone.  Up to ``broadcast_pages`` page
+    ids are broadcast, so that only chosen pages are parsed.  More would need a
+    shuffle, so every page is parsed where it is read and only its fields move.  No
+    HTML is shuffled either way.
     """
-    return page_fields(pages.where(~page_is_blocked("html")), ["canon"]).where("fits").drop("fits")
+    listed = detail_pages.select(canonical_url("url").alias("canon"), "fetched_at", "page_id")
+    chosen = listed.join(keys, "canon", "left_semi").groupBy("canon").agg(
+        F.max(F.struct("fetched_at", "page_id")).getField("page_id").alias("page_id"))
+    pages = detail_pages.select("page_id", "html").where(~page_is_blocked("html"))
+    if chosen.count() <= broadcast_pages:
+        found = page_fields(pages.join(F.broadcast(chosen), "page_id"), ["canon"])
+    else:
+        found = page_fields(pages, ["page_id"]).join(chosen, "page_id")
+    return found.where("fits").select(
+        "canon", "title", "company", "location", "body", "content_hash")
 
 
 def shells_by_canon(postings: DataFrame) -> DataFrame:
@@ -203,7 +204,7 @@ def shells_by_canon(postings: DataFrame) -> DataFrame:
 def hydrate_postings(postings: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Shells that stored detail pages fill, with their new fields."""
     shells = shells_by_canon(postings)
-    fields = hydrated_fields(latest_pages(detail_pages, shells.select("canon").distinct()))
+    fields = latest_fields(detail_pages, shells.select("canon").distinct())
     return shells.join(fields, "canon").select(
         "id", "title", "company", "location", "body", "content_hash")
 
@@ -215,13 +216,13 @@ def hydrate_details(postings: DataFrame, fetch_log: DataFrame,
     # every shell URL costs little more than parsing only the 'ok' ones and
     # keeps the plan a single pass; fields apply only where a URL was ok.
     listed = shells_by_canon(postings).select("canon").distinct()
-    return fill_shells(postings, fetch_log, hydrated_fields(latest_pages(detail_pages, listed)))
+    return fill_shells(postings, fetch_log, latest_fields(detail_pages, listed))
 
 
 def fill_shells(postings: DataFrame, fetch_log: DataFrame, fields: DataFrame) -> DataFrame:
     """The postings table with each shell filled, failed or left as it is.
 
-    ``fields`` holds at most one row per ``canon``, as ``hydrated_fields`` returns.
+    ``fields`` holds at most one row per ``canon``, as ``latest_fields`` returns.
     """
     outcomes = triage_fetches(fetch_log).select(
         canonical_url("url").alias("canon"), "outcome").groupBy("canon").agg(

@@ -205,12 +205,12 @@ def clean_body(df: DataFrame, body_col: str = "body", keep: list[str] | None = N
     """``keep`` plus ``clean_text`` of a text column.
 
     Plain text only has its white space collapsed; text with markup
-    characters goes through the parse pass.
+    characters goes through the parse pass.  ``df`` is read once for both.
     """
     keep = keep or []
     markup = F.col(body_col).rlike("[<&]")
-    plain = df.where(~markup | F.col(body_col).isNull()).select(
-        *keep, collapse_ws(body_col).alias("clean_text"))
-    marked = page_facts(df.where(markup), ["clean_text"], body_col, keep).select(
-        *keep, clean_text_of(F.col("facts")).alias("clean_text"))
-    return plain.unionByName(marked)
+    split = df.select(*keep, F.when(~markup, collapse_ws(body_col)).alias("plain_text"),
+                      F.when(markup, F.col(body_col)).alias("marked_text"))
+    parsed = page_facts(split, ["clean_text"], "marked_text", [*keep, "plain_text"])
+    return parsed.select(
+        *keep, F.coalesce("plain_text", clean_text_of(F.col("facts"))).alias("clean_text"))

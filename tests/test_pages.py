@@ -231,3 +231,27 @@ def test_facts_grow_with_the_page_and_not_with_its_depth():
 def test_a_page_record_holds_only_the_facts_asked_for(spark):
     html = spark.createDataFrame([("<h1>T</h1><a href='/x'>y</a>",)], "html string")
     assert rows_of(pages.page_facts(html, ["links"]).select("facts.*")) == [(("/x",),)]
+
+
+def _shuffled_columns(df) -> list[str]:
+    """Output of every exchange in the plan, broadcasts left out."""
+    text = df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return [part for part in text.split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+
+
+@pytest.mark.parametrize("broadcast_pages", [0, 10**6])
+def test_hydration_shuffles_no_html(spark, sf001, broadcast_pages):
+    pages = read_table(spark, sf001, "detail_pages")
+    keys = crawl.shells_by_canon(read_table(spark, sf001, "postings")).select("canon").distinct()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if every table were too large to be broadcast without being asked for.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fields = crawl.latest_fields(pages, keys, broadcast_pages)
+        exchanges = _shuffled_columns(fields)
+        assert exchanges and not any("html" in e for e in exchanges)
+        got = rows_of(fields)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == rows_of(crawl.latest_fields(pages, keys))
