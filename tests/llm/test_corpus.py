@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from html import unescape
 
 import pytest
@@ -239,6 +240,48 @@ def test_names_do_not_discard_the_article(name, tag):
         assert html_text.main_text(page) == "\n".join([text.strip()] * 2)
 
 
+PROSE = "The first sentence is long, and the second one, which follows, is longer still. " * 3
+MENU = "".join(f'<div class="x1"><a href="/{i}">Topic {i}</a></div>' for i in range(8))
+
+
+def test_ratios_find_the_article_without_telling_names(monkeypatch):
+    # Made-up page whose tags and classes say nothing about their content.
+    page = (f'<body><div class="a1">{MENU}<div class="k2">Free trial now</div></div><div class="b7">'
+            f'<div class="h1x"><h2>Headline</h2></div><div class="t">{PROSE}</div><div class="t">{PROSE}</div>'
+            f'<ul><li>Short item</ul><div class="t">{PROSE}</div></div><div class="z">{MENU}</div></body>')
+    text = PROSE.strip()
+    assert html_text.main_text(page) == "\n".join(["Headline", text, text, "Short item", text])
+    monkeypatch.setattr(html_text, "content_paths", lambda p: {e.path for e in p.elements})
+    assert "Topic 1" in html_text.main_text(page) and "Free trial" in html_text.main_text(page)
+
+
+def test_what_belongs_to_an_article():
+    text = PROSE.strip()
+    # Made-up pages: a name that only resembles a list of links, a stray quote in a
+    # tag, and comments as long as the article under a name of their own.
+    assert html_text.main_text(
+        f'<article><p>{PROSE}</p><section class="related-work"><h2>Others</h2><p>Few.</p></section></article>'
+    ) == "\n".join([text, "Others", "Few."])
+    assert html_text.main_text(f'<body><p title="5" tall">{PROSE}</p><p>1 < 2</p></body>') == f"{text}\n1 < 2"
+    assert html_text.main_text(
+        f'<article><p>{PROSE}</p></article><section class="zone4"><p>{PROSE}</p></section>') == text
+    assert html_text.main_text(
+        f'<div><p>{PROSE}</p></div><section class="user-feedback"><p>{PROSE * 2}</p></section>') == text
+
+
+@pytest.mark.parametrize("broken", [
+    "<div>x", "<div><p>x", "<a ", "<ul><li>x", "<x-y><li>a", "<section>t</b></p></i>", '<a b=">"', "<!-- ",
+    "<span class=ad>t</b>", '<b c="'])
+def test_deep_and_broken_pages_take_linear_time(broken):
+    def seconds(n):
+        start = time.process_time()
+        html_text.main_text(broken * n)
+        return time.process_time() - start
+
+    # Quadratic time would grow sixteenfold.
+    assert seconds(20_000) < 8 * max(seconds(5_000), 0.05)
+
+
 def test_articles_of_stored_pages_are_whole(spark, sf001):
     stored = {r.page_id: r.html for r in queries.read(spark, sf001, "pages").collect()}
     for row in queries.page_articles(spark, sf001).collect():
