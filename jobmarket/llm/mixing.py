@@ -88,19 +88,21 @@ def mix_sources(
     is a branch of its own, ``unknown``.  Documents without tokens are never
     chosen.  A leaf's last pass takes the documents whose middle token lies
     within what is left of its budget, so leaves are off by less than one
-    document.  Repeats of a row are chosen together.
+    document.  Repeats of a row are chosen together, and so are equal texts without
+    an id.
 
     Returns the columns of ``docs`` and epochs, which replaces a column of that
     name.
     """
     run_dir = new_run_dir(docs.sparkSession, "mixing")
+    text_without_id = F.when(F.col(id_col).isNull(), F.col(text_col))
     place = {
         "domain": F.coalesce(domain, F.lit(MISSING)),
         "lang": F.coalesce(F.col(lang_col), F.lit(MISSING)),
         "source": F.coalesce(F.col(source_col), F.lit(MISSING)),
         # Position in the seeded random order, evenly spread over [0, 1).
         "position": F.shiftrightunsigned(
-            F.xxhash64(F.lit(seed), F.col(id_col)), 11) * F.lit(2.0**-53),
+            F.xxhash64(F.lit(seed), F.col(id_col), text_without_id), 11) * F.lit(2.0**-53),
         "tokens": count_tokens(F.col(text_col)),
     }
     counted = write_table(

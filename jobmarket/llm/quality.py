@@ -129,16 +129,20 @@ def resample_by_quality(
 
     Selects ``share`` of all rows, rounded to the nearest number.  Equal keys
     are told apart by id, then by position.  NULL, empty and blank texts have
-    weight 0 and take part like others.  A NULL id ranks last among equals.
+    weight 0 and take part like others.  A NULL id ranks last among equals.  Ids are
+    whole numbers.
 
     Returns the id column, log_weight, sampling_key and selected.
     """
     run_dir = new_run_dir(docs.sparkSession, "quality")
     ratios = fit_importance(docs, trusted_ids, id_col, text_col, target_texts)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("id")), 11) + 0.5) * F.lit(2.0**-53)
+    # Rows without an id draw their noise by their text.
+    drawn = F.xxhash64(F.lit(seed), F.col(id_col), F.when(F.col(id_col).isNull(), F.col(text_col)))
+    uniform = (F.shiftrightunsigned(F.col("drawn"), 11) + 0.5) * F.lit(2.0**-53)
     keys = write_table(
-        docs.select(F.col(id_col).alias("id"), log_weight(ratios, F.col(text_col)).alias("weight"))
-        .withColumn("key", F.col("weight") - F.log(-F.log(uniform)))
+        docs.select(F.col(id_col).alias("id"), drawn.alias("drawn"),
+                    log_weight(ratios, F.col(text_col)).alias("weight"))
+        .withColumn("key", F.col("weight") - F.log(-F.log(uniform))).drop("drawn")
         .withColumn("row", F.monotonically_increasing_id()),
         f"{run_dir}/keys.parquet")
     k = round(share * keys.count())

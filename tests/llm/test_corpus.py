@@ -155,6 +155,69 @@ def test_mix_meets_its_budget(spark, monkeypatch):
     assert mixing.mix_sources(docs.limit(0), F.lit("web"), {}).count() == 0
 
 
+def shared_out(budget, nodes):
+    """Budget of each of ``nodes(name: (weight, capacity))``, poured in until it is used."""
+    given = {name: 0.0 for name in nodes}
+    while budget > 1e-9:
+        hungry = {n: w for n, (w, capacity) in nodes.items() if w and given[n] < capacity - 1e-9}
+        if not hungry:
+            break
+        step = min([budget / sum(hungry.values()), *[(nodes[n][1] - given[n]) / w for n, w in hungry.items()]])
+        for n, w in hungry.items():
+            given[n] += step * w
+            budget -= step * w
+    return given
+
+
+def test_mix_matches_budgets_poured_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOT_DOCS", 20)
+    rng = random.Random(4)
+    # Half of the documents have no id.
+    rows = [(i if i % 2 else None, " ".join(f"w{rng.random()}" for _ in range(rng.randrange(1, 12))),
+             rng.choice(["en", "en", "de"]), rng.choice(["s0", "s0", "s0", "s1"]), "", 1) for i in range(3000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    weights = {"s0": 1.0, "s1": 4.0, "s1/en": 3.0}
+    mixed = mixing.mix_sources(docs, F.col("source"), weights, budget_share=0.7, max_epochs=1.5)
+    size = {}
+    for _, text, lang, source, _, _ in rows:
+        size[source, lang] = size.get((source, lang), 0) + len(text.split())
+    domains = {s: (weights[s], 1.5 * sum(n for (of, _), n in size.items() if of == s)) for s in ("s0", "s1")}
+    budgets = {}
+    for s, budget in shared_out(0.7 * sum(size.values()), domains).items():
+        leaves = {l: (weights.get(f"{s}/{l}", 1.0), 1.5 * size[s, l]) for l in ("en", "de")}
+        budgets |= {(s, l): b for l, b in shared_out(budget, leaves).items()}
+    got = mixed.groupBy("source", "lang").agg(
+        F.sum(mixing.count_tokens(F.col("text")) * F.col("epochs")).alias("n")).collect()
+    assert {(r.source, r.lang): r.n for r in got} == {k: pytest.approx(b, abs=12) for k, b in budgets.items()}
+
+
+def test_rows_without_ids_are_sampled_one_by_one(spark):
+    # Made-up texts that are equally good: with one noise for all, all or none would go.
+    docs = spark.createDataFrame([(None, f"same words {i}") for i in range(400)], "doc_id long, text string")
+    chosen = quality.resample_by_quality(docs, docs.select("doc_id"), 0.5)
+    assert chosen.where("selected").count() == 200
+    assert chosen.select("sampling_key").distinct().count() > 390
+
+
+def test_inherited_licenses_match_a_walk_up_the_tree(spark):
+    rng = random.Random(6)
+    notices = {"MIT": "Released under the MIT License.", "Apache-2.0": "Licensed under the Apache License, Version 2.0."}
+    folders = {"/".join(rng.choice("abc") for _ in range(rng.randrange(6))) for _ in range(60)}
+    granted = {f: rng.choice(sorted(notices)) for f in folders if rng.random() < 0.3}
+    files = [(f"{f}/LICENSE".lstrip("/"), notices[name]) for f, name in granted.items()]
+    files += [(f"{f}/{i}.txt".lstrip("/"), "text") for f in sorted(folders) for i in range(2)]
+    docs = spark.createDataFrame(files, "path string, text string").withColumn("doc_id", F.lit(1))
+
+    def walk(folder):
+        while folder not in granted and folder:
+            folder = folder.rpartition("/")[0]
+        return (granted[folder], folder) if folder in granted else (None, None)
+
+    found = {r.path: (r.license, r.folder) for r in licenses.scan_licenses(docs, "doc_id").collect()}
+    assert len(found) == len(files) and all(
+        found[path] == walk(path.rpartition("/")[0]) for path, text in files if text == "text")
+
+
 def test_licenses_come_from_the_file_or_the_nearest_folder(spark):
     files = [
         (1, "a/LICENSE", "Released under the MIT License.\nCopyright"), (2, "a/b/c/x.txt", "plain text"),
