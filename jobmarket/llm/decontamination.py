@@ -227,15 +227,19 @@ def summarise_matches(matches: Column) -> dict[str, Column]:
     """Columns that sum up the records of all blocks.
 
     n_words, n_hit (words inside any matching window), items (sorted ids of the
-    items with a matching window), longest_match (words), contaminated.
+    items with a matching window), longest_match (words) and longest_match_at (the
+    number of its first word, from 0; the first of several as long), contaminated.
     """
     n_words = matches[0]["n_words"]
     n_hit = _covered(F.flatten(matches["spans"]))
+    longest = F.array_max(F.transform(matches, lambda m: F.struct(
+        m["longest"].alias("words"), (-m["longest_at"]).alias("before"))))
     return {
         "n_words": n_words,
         "n_hit": n_hit,
         "items": F.array_sort(F.array_distinct(F.flatten(matches["items"]))),
-        "longest_match": F.array_max(matches["longest"]),
+        "longest_match": longest["words"],
+        "longest_match_at": -longest["before"],
         "contaminated": (n_hit > 0) & (MAX_CLEAN * n_hit >= n_words),
     }
 
@@ -251,7 +255,8 @@ def mark_contaminated(
     that has fewer.  NULL and blank texts have no words and match nothing; an
     item without an id matches but is not listed.
 
-    Returns the id column, n_words, n_hit, items, longest_match, contaminated.
+    Returns the id column, n_words, n_hit, items, longest_match, longest_match_at (NULL
+    without a match) and contaminated.
     """
     blocks = benchmark_blocks(benchmark, window=window)
     matched = docs.select(

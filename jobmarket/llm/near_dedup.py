@@ -8,7 +8,8 @@ coordinate is filled whatever the set's size.
 
 Documents that agree on a whole band of their sketches are candidates.  Linking
 each one to its bucket's smallest member gives families: any two candidates are
-in one family.  Inside a family the full shingle sets decide.
+in one family.  Inside a family the full shingle sets decide, but only sets that share
+one of their rarest shingles are compared.
 """
 
 from __future__ import annotations
@@ -122,38 +123,77 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+class SetIndex:
+    """Finds the sets that may be similar enough to a given one.
+
+    Shingles are ordered by how many sets have them.  Two similar sets share one of
+    the first shingles of either, as many as may be missing from the other and one
+    more.  Shingles of a page template come last, so pages that share only those are
+    never compared.
+    """
+
+    def __init__(self, sets: list[np.ndarray], min_similarity: float):
+        sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        order = np.lexsort((number, count[number], owner))
+        number = number[order]
+        place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        first = sizes - np.ceil(min_similarity * sizes - 1e-9).astype(int) + 1
+        used = (place < first[owner]) & (count[number] > 1)
+        self.number, owner = number[used], owner[used]
+        self.starts = np.searchsorted(owner, np.arange(len(sets) + 1))
+        by_number = np.argsort(self.number, kind="stable")
+        self.owners = owner[by_number]
+        self.bounds = np.searchsorted(self.number[by_number], np.arange(len(count) + 1))
+
+    def candidates(self, i: int) -> np.ndarray:
+        """Sets that share one of the first shingles of set ``i``, itself included."""
+        found = [self.owners[self.bounds[k]:self.bounds[k + 1]]
+                 for k in self.number[self.starts[i]:self.starts[i + 1]]]
+        return np.unique(np.concatenate(found)) if found else np.zeros(0, int)
+
+
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], min_similarity: float) -> np.ndarray:
     """Smallest id linked with each set, directly or through others.
 
-    One set at a time is compared with all others through an inverted index.
-    Every link between two groups has an end outside the largest group, so the
-    work ends once all sets outside it have had their turn.
+    One set at a time is compared with its candidates.  Every link between two
+    groups has an end outside the largest group, so the work ends once all sets
+    outside it have had their turn.
     """
-    n = len(sets)
-    sizes = np.array([len(s) for s in sets])
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles, kind="stable")
-    shingles, owner = shingles[order], np.repeat(np.arange(n), sizes)[order]
-    group = np.arange(n)
-    waiting = np.ones(n, dtype=bool)
-    while True:
-        largest = np.bincount(group, minlength=n).argmax()
-        turn = np.flatnonzero(waiting & (group != largest))
-        if not len(turn):
-            break
-        i = turn[0]
-        waiting[i] = False
-        lo = np.searchsorted(shingles, sets[i], "left")
-        counts = np.searchsorted(shingles, sets[i], "right") - lo
-        hits = np.repeat(lo - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        common = np.bincount(owner[hits], minlength=n)
-        linked = common >= min_similarity * (sizes + sizes[i] - common)
-        joined = np.unique(group[linked])
-        if len(joined) > 1:
-            group[np.isin(group, joined)] = joined[0]
-    smallest = np.full(n, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, group, ids)
-    return smallest[group]
+    index = SetIndex(sets, min_similarity)
+    above, members = list(range(len(sets))), [1] * len(sets)
+
+    def group(i: int) -> int:
+        while above[i] != i:
+            above[i] = i = above[above[i]]
+        return i
+
+    largest, waiting = 0, list(range(len(sets)))
+    while turns := [i for i in waiting if group(i) != group(largest)]:
+        done = set()
+        for i in turns:
+            if group(i) == group(largest):
+                continue
+            done.add(i)
+            others = index.candidates(i)
+            if not len(others):
+                continue
+            sizes = np.array([len(sets[k]) for k in others])
+            place = np.searchsorted(sets[i], found := np.concatenate([sets[k] for k in others]))
+            same = sets[i][np.minimum(place, len(sets[i]) - 1)] == found
+            common = np.add.reduceat(same.astype(int), np.cumsum(sizes) - sizes)
+            for k in others[common >= min_similarity * (sizes + len(sets[i]) - common)].tolist():
+                a, b = group(i), group(k)
+                if a != b:
+                    above[b], members[a] = a, members[a] + members[b]
+                if members[a] > members[group(largest)]:
+                    largest = a
+        waiting = [i for i in waiting if i not in done]
+    groups = np.array([group(i) for i in range(len(sets))])
+    smallest = np.full(len(sets), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, groups, ids)
+    return smallest[groups]
 
 
 def _link_family(min_similarity: float):

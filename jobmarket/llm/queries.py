@@ -95,7 +95,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marked.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        "contaminated", "longest_match")
+        "contaminated", "longest_match", "longest_match_at")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,6 +95,8 @@ def test_benchmark_overlap_matches_brute_force(spark, block_bytes):
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in rows} == brute_overlap(docs, items)
     longest = {r.doc_id: r.longest_match for r in rows}
     assert longest[3] == 17 and longest[0] == 0 and longest[2] == 2
+    starts = {r.doc_id: r.longest_match_at for r in rows}
+    assert starts[3] == 0 and starts[0] is None and starts[2] == 1
     clean = decontamination.drop_contaminated(frame, benchmark)
     assert clean.columns == ["doc_id", "text"]
     assert {r.doc_id for r in clean.collect()} == {

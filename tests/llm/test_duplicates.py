@@ -7,6 +7,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from conftest import assert_matches_sql
 from pyspark.sql import functions as F
@@ -229,3 +230,35 @@ def test_near_copies_with_missing_or_shared_ids(spark):
     marks = near_dedup.mark_near_duplicates(docs)
     assert marks.where("kept").count() == 7
     assert marks.where("doc_id is null and component_id = 1 and not kept").count() == 1
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_linked_sets_match_all_pairs(seed):
+    rng = np.random.default_rng(seed)
+    sets = [np.unique(rng.integers(0, 60, rng.integers(1, 30)).astype(np.uint64)) for _ in range(60)]
+    for i in range(60):
+        # Near copies, some of copies.
+        base = sets[rng.integers(0, len(sets))]
+        sets.append(np.unique(np.where(rng.random(len(base)) < 0.1, 60 + i, base).astype(np.uint64)))
+    ids = rng.permutation(len(sets)) * 10
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets)
+             if 7 * len(np.intersect1d(a, b)) >= 3 * (len(a) + len(b))]
+    expected, before = ids.copy(), None
+    while before is None or (expected != before).any():
+        before = expected.copy()
+        for i, j in links:
+            expected[i] = min(expected[i], expected[j])
+    assert (near_dedup.link_sets(ids, sets, 0.75) == expected).all()
+
+
+def test_pages_of_one_template_are_not_compared():
+    """3,000 pages with 30% of their shingles in common, and two real copies."""
+    rng = np.random.default_rng(1)
+    template = rng.integers(0, 2**60, 140).astype(np.uint64)
+    sets = [np.unique(np.concatenate([template, rng.integers(0, 2**60, 160).astype(np.uint64)]))
+            for _ in range(3000)]
+    sets += [sets[7][:-5]]
+    index = near_dedup.SetIndex(sets, 0.75)
+    assert sum(len(index.candidates(i)) for i in range(len(sets))) < 10
+    found = near_dedup.link_sets(np.arange(len(sets)), sets, 0.75)
+    assert found[-1] == 7 and (found[:-1] == np.arange(3000)).all()
