@@ -40,16 +40,17 @@ def _prefixes(texts: DataFrame) -> DataFrame:
     A text of n runs can lack a fifth of them in a match, so one of its first
     n - ceil(0.8 n) + 1 runs is shared.
     """
-    runs = texts.select("text", F.explode("runs").alias("run"))
+    runs = texts.select("text", F.size("runs").alias("size"), F.explode("runs").alias("run"))
     shared = runs.groupBy("run").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    ordered = runs.join(shared, "run", "left").groupBy("text").agg(F.sort_array(F.collect_list(
-        F.struct(F.coalesce("texts", F.lit(1)).alias("texts"), "run"))).alias("runs"))
-    size = F.size("runs")
-    length = size - F.expr("(4 * size(runs) + 4) div 5").cast("int") + 1
-    # Runs that no other text has bring nothing together.
-    return ordered.select("text", size.alias("size"), F.posexplode(
-        F.slice("runs", F.lit(1), length)).alias("place", "first")).where("first.texts > 1").select(
-        "text", "size", "place", "first.run")
+    # Runs that no other text has come first and bring nothing together, so only their
+    # number is needed.
+    ordered = runs.join(shared, "run").groupBy("text", "size").agg(F.sort_array(F.collect_list(
+        F.struct("texts", "run"))).alias("runs")).withColumns({
+            "own": F.col("size") - F.size("runs"),
+            "length": F.expr("cast(size - (4 * size + 4) div 5 + 1 as int)")})
+    return ordered.select("text", "size", "own", F.posexplode(F.slice(
+        "runs", F.lit(1), F.greatest(F.col("length") - F.col("own"), F.lit(0)))).alias("place", "first")
+    ).select("text", "size", (F.col("place") + F.col("own")).alias("place"), "first.run")
 
 
 def _could_match() -> Column:
@@ -66,11 +67,16 @@ def _matches(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(9 * shared >= 4 * (F.size("runs_a") + F.size("runs_b"))).select("a", "b")
 
 
-def _grouped(texts: DataFrame, links: DataFrame, run_dir: str) -> DataFrame:
-    """(text, component) for every text; one without links is its own component."""
-    found = connected_components(links, run_dir).withColumnRenamed("node", "text")
-    return texts.select("text").join(found, "text", "left").select(
-        "text", F.coalesce("component", "text").alias("component"))
+def _grouped(groups: DataFrame, links: DataFrame, run_dir: str) -> DataFrame:
+    """``groups(text, component)`` after joining the components that ``links`` link."""
+    names = {x: groups.select(F.col("text").alias(x), F.col("component").alias(f"in_{x}"))
+             for x in "ab"}
+    between = links.join(names["a"], "a").join(names["b"], "b").select(
+        F.col("in_a").alias("a"), F.col("in_b").alias("b"))
+    joined = connected_components(between, run_dir).select(
+        F.col("node").alias("component"), F.col("component").alias("joined"))
+    return groups.join(joined, "component", "left").select(
+        "text", F.coalesce("joined", "component").alias("component"))
 
 
 def repost_groups(postings: DataFrame, run_dir: str) -> DataFrame:
@@ -95,7 +101,8 @@ def repost_groups(postings: DataFrame, run_dir: str) -> DataFrame:
     near = write_table(
         _matches(prefixes.join(leaders, "run").where("text <> b").select(
             F.col("text").alias("a"), "b"), texts), table_path(run_dir, "near"))
-    groups = write_table(_grouped(texts, near, f"{run_dir}/near"), table_path(run_dir, "groups"))
+    alone = texts.select("text", F.col("text").alias("component"))
+    groups = write_table(_grouped(alone, near, f"{run_dir}/near"), table_path(run_dir, "groups"))
 
     # Runs at which different groups meet, then their texts on either side.
     members = prefixes.join(groups, "text")
@@ -106,9 +113,11 @@ def repost_groups(postings: DataFrame, run_dir: str) -> DataFrame:
         meeting[0].join(meeting[1], "run").where("component_a < component_b")
         .join(sides["a"], ["run", "component_a"]).join(sides["b"], ["run", "component_b"])
         .where(_could_match()).select(F.col("text_a").alias("a"), F.col("text_b").alias("b")))
-    links = write_table(near.unionByName(_matches(across, texts)), table_path(run_dir, "links"))
+    links = write_table(_matches(across, texts), table_path(run_dir, "links"))
+    if not links.isEmpty():
+        groups = _grouped(groups, links, f"{run_dir}/across")
 
-    placed = rows.join(_grouped(texts, links, f"{run_dir}/all"), "text")
+    placed = rows.join(groups, "text")
     totals = placed.groupBy("component").agg(
         F.min("id").alias("group_id"), F.count(F.lit(1)).alias("group_size"),
         F.min(F.struct(F.col("scraped_at").isNull(), "scraped_at", "id"))["id"].alias("first_id"))

@@ -51,4 +51,5 @@ def test_a_family_of_copies_is_not_expanded_into_pairs(spark, scratch_dir):
         "id string, scraped_at timestamp, body string")
     groups = reposts.repost_groups(postings, f"{scratch_dir}/run")
     assert groups.select("group_id", "group_size").distinct().collect() == [("0000", 1500)]
-    assert spark.read.parquet(f"{scratch_dir}/run/links.parquet").count() < 2 * 1500
+    compared = [spark.read.parquet(f"{scratch_dir}/run/{t}.parquet").count() for t in ["near", "links"]]
+    assert sum(compared) < 2 * 1500
