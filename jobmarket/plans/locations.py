@@ -32,6 +32,11 @@ def location_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.location_variants(_postings(spark, tables_dir))
 
 
+def location_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored locations that nearly spell a city, for the list of aliases."""
+    return locations.location_typos(_postings(spark, tables_dir))
+
+
 def rewrite_locations(spark: SparkSession, tables_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Write postings with every location normalised; return (id, location)."""

@@ -3,13 +3,15 @@ cascade and the light clean-up over every stored value."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conftest import assert_matches_sql, rows_of
-from jobmarket.functions.locations import normalize_location_simple, with_city
-from jobmarket.operators.locations import location_audit_summary
+from jobmarket.functions.locations import FINNISH_CITIES, normalize_location_simple, with_city
+from jobmarket.operators.locations import location_audit_summary, location_typos
 from jobmarket.plans import locations as jobs
 
 # (input, cascade result, light clean-up result)
@@ -111,3 +113,40 @@ def test_audit_summary_follows_from_rows(spark, sf001):
     assert got.raw_variants == len(rows)
     assert got.changes == sum(1 for r in rows if r.changed)
     assert got.final_cities == len({r.normalized for r in rows if r.normalized != "Unknown"})
+
+
+def edits(a: str, b: str) -> int:
+    """Edit distance, row by row."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_typos_match_all_pairs(spark):
+    """Cities with up to three random edits, compared with every city."""
+    rng = random.Random(2)
+    values = ["Sofia", "Unknown", "", None, "Remote", "x" * 300, "Helsnki, Finland", "Helsinki"]
+    for _ in range(400):
+        name = list(rng.choice(FINNISH_CITIES))
+        for _ in range(rng.randrange(1, 4)):
+            at = rng.randrange(len(name))
+            name[at:at + rng.randrange(2)] = rng.choice(["", "a", "k", "ä", "ks"])
+            name = name or ["a"]
+        values.append("".join(name))
+    postings = spark.createDataFrame([(v,) for v in values], "location string")
+    known = {r.location: r.city for r in with_city(postings, "location", "city").collect()}
+    expected = {}
+    for value in set(values) - {None, "", "Unknown"}:
+        if known[value] in FINNISH_CITIES:
+            continue
+        typed = value.split(",")[0].strip().lower()
+        near = [(edits(typed, c.lower()), c) for c in FINNISH_CITIES]
+        near = [(d, c) for d, c in near if d <= (2 if len(c) >= 7 else 1)]
+        if near and len(typed) >= 3:
+            expected[value] = (min(near)[1], min(near)[0], values.count(value))
+    got = {r.location: (r.city, r.distance, r.n) for r in location_typos(postings).collect()}
+    assert len(got) > 100 and got == expected
+    assert got["Helsnki, Finland"] == ("Helsinki", 1, 1)
