@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.functions.text import SQL_WHITESPACE, WS_CLASS_RE2
-from jobmarket.operators import bilingual, dedup, market, reposts
+from jobmarket.operators import bilingual, dedup, market, reposts, shifts
 from jobmarket.operators.updates import mark_status, upsert_by_id
 from jobmarket.session import new_run_dir
 from jobmarket.sources.schemas import INSIGHT_FIELDS
@@ -52,6 +52,12 @@ def demand_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.demand_trends(survivors)
 
 
+def demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skills and tools whose demand changed for good, reposted texts counted once."""
+    return shifts.demand_shifts(dedup.dedup_survivors(
+        *_tables(spark, tables_dir), "first", ["skills", "frameworks_tools", "scraped_at"]))
+
+
 def repost_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of postings whose texts are equal or nearly so."""
     return reposts.repost_groups(read_table(spark, tables_dir, "postings"),
