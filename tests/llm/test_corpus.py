@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
 from html import unescape
 
 import pytest
+from conftest import data_root
 from pyspark.sql import functions as F
 
 from jobmarket.llm import decontamination, html_text, language_id, licenses, mixing, quality, queries
@@ -75,6 +77,18 @@ def brute_overlap(docs, items):
     return out
 
 
+def test_overlap_of_stored_documents(spark):
+    tables = f"{data_root()}/sf0.001"
+    docs, items = queries.read(spark, tables, "documents"), queries.read(spark, tables, "benchmark")
+    expected = brute_overlap(docs.select("doc_id", "text").collect(), items.select("item_id", "text").collect())
+    for row in queries.benchmark_overlap(spark, tables).collect():
+        n_words, n_hit, names = expected[row.doc_id]
+        assert (row.n_words, row.n_hit, row.n_items) == (n_words, n_hit, len(names))
+        assert row.items_sha256 == hashlib.sha256(",".join(names).encode()).hexdigest()
+        assert row.contaminated == (n_hit > 0 and 20 * n_hit >= n_words)
+    assert decontamination.mark_contaminated(docs.where("false"), items).count() == 0
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 100])
 def test_benchmark_overlap_matches_brute_force(spark, block_bytes):
     rng = random.Random(8)
