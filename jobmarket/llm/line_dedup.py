@@ -1,15 +1,21 @@
 """Removal of multi-line chunks that occur in several places of a corpus.
 
-A text is cut after every line, and each line is joined to the next one, so a
-chunk is two lines and overlaps its neighbours.  A repeated block of any length
-is a row of repeated chunks, wherever it stands and whatever is around it.
-Chunks whose hashes repeat are candidates; they are then joined on their text,
-byte for byte, and all but the first are removed.
+A hash rolls over the hashes of neighbouring lines and chooses where chunks
+start, so the same lines are cut the same way wherever they stand.  A chunk runs
+to the next start and has at least two lines.  Chunks whose hashes repeat are
+candidates; they are then joined on their text, byte for byte, and all but the
+first are removed.
+
+Most repeated blocks are short, and a block of two lines is found only if a chunk
+starts at its first line.  Starts are therefore dense: one line in SKIPPED has none.
+Where a start is missing beside a repeated chunk, the chunk is also compared with the
+next line on that side, which finds the edges of longer blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,46 +27,89 @@ from jobmarket.llm.words import LINES, Words, slices, split_words
 from jobmarket.session import new_run_dir
 from jobmarket.sources.tables import write_table
 
-CHUNK_LINES = 2
+# Lines of the rolling window, and of a chunk at least.
+WINDOW_LINES = 2
+# One window in so many starts no chunk.
+SKIPPED = 16
 
 
-def _chunk_lines(lines: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First line, text and hash of every chunk."""
-    first, offsets = lines.windows(CHUNK_LINES)
+@dataclass(frozen=True)
+class Chunks:
+    """Runs of lines ``first[i]:last[i]`` of text ``text[i]``.
+
+    ``skipped[l]`` tells whether line ``l`` and the next one start no chunk.
+    """
+
+    first: np.ndarray
+    last: np.ndarray
+    text: np.ndarray
+    skipped: np.ndarray
+
+    def chosen(self, rows: np.ndarray) -> Chunks:
+        return Chunks(self.first[rows], self.last[rows], self.text[rows], self.skipped)
+
+
+def cut_chunks(lines: Words) -> Chunks:
+    """Chunks of all texts; a text's first line always starts one."""
+    window, offsets = lines.windows(WINDOW_LINES)
     text = np.repeat(np.arange(len(lines.counts)), np.diff(offsets))
-    return first, text, lines.spans(first, first + CHUNK_LINES, salt=42).view(np.int64)
+    rolling = lines.spans(window, window + WINDOW_LINES, salt=41)
+    skipped = np.zeros(len(lines.starts) + 1, bool)
+    skipped[window] = rolling % np.uint64(SKIPPED) == 0
+    starts = ~skipped[window] | (window == lines.first[text])
+    first, text = window[starts], text[starts]
+    following = np.append(first[1:], len(lines.starts))
+    last = np.maximum(np.minimum(following, lines.first[text + 1] - 1), first + WINDOW_LINES)
+    return Chunks(first, last, text, skipped)
+
+
+def with_edges(chunks: Chunks, lines: Words) -> Chunks:
+    """The chunks, and again with the line before or after where that line and its
+    neighbour in the chunk start none."""
+    before = (chunks.first > lines.first[chunks.text]) & chunks.skipped[chunks.first - 1]
+    after = (chunks.last < lines.first[chunks.text + 1]) & chunks.skipped[chunks.last - 1]
+    return Chunks(
+        np.concatenate([chunks.first, chunks.first[before] - 1, chunks.first[after]]),
+        np.concatenate([chunks.last, chunks.last[before], chunks.last[after] + 1]),
+        np.concatenate([chunks.text, chunks.text[before], chunks.text[after]]), chunks.skipped)
+
+
+def _hashes(chunks: Chunks, lines: Words) -> np.ndarray:
+    return lines.spans(chunks.first, chunks.last, salt=42).view(np.int64)
 
 
 def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            _, text, hashes = _chunk_lines(split_words(part.column("text"), LINES))
-            text = pa.array(text)
+            lines = split_words(part.column("text"), LINES)
+            chunks = cut_chunks(lines)
+            text = pa.array(chunks.text)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id").take(text), part.column("text_key").take(text),
-                 pa.array(hashes)],
+                 pa.array(_hashes(chunks, lines))],
                 names=["id", "text_key", "chunk_hash"])
 
 
-def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Text and place of every chunk whose hash the document lists."""
     for batch in batches:
         for part in slices(batch, "text"):
             lines = split_words(part.column("text"), LINES)
-            first, text, hashes = _chunk_lines(lines)
+            chunks = cut_chunks(lines)
             listed = [set(x) for x in part.column("hashes").to_pylist()]
-            chosen = np.array([h in listed[t] for h, t in zip(hashes.tolist(), text)], bool)
-            first, text = first[chosen], text[chosen]
-            last = first + CHUNK_LINES - 1
+            chunks = with_edges(chunks.chosen(np.array(
+                [h in listed[t] for h, t in zip(_hashes(chunks, lines).tolist(), chunks.text)],
+                bool)), lines)
             data = lines.data.tobytes()
-            # Empty lines between the two do not count.
-            chunks = [b"\n".join(filter(None, data[a:b].split(b"\n"))).decode()
-                      for a, b in zip(lines.starts[first], lines.ends[last])]
-            place = first - lines.first[text]
+            # Empty lines between the others do not count.
+            said = [b"\n".join(filter(None, data[a:b].split(b"\n"))).decode()
+                    for a, b in zip(lines.starts[chunks.first], lines.ends[chunks.last - 1])]
+            text = pa.array(chunks.text)
+            begin = lines.first[chunks.text]
             yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(text)),
-                 part.column("text_key").take(pa.array(text)),
-                 pa.array(place), pa.array(place + CHUNK_LINES), pa.array(chunks, pa.string())],
+                [part.column("id").take(text), part.column("text_key").take(text),
+                 pa.array(chunks.first - begin), pa.array(chunks.last - begin),
+                 pa.array(said, pa.string())],
                 names=["id", "text_key", "first", "last", "chunk"])
 
 
@@ -85,7 +134,7 @@ def find_repeated_chunks(
 
     occurrences = write_table(
         texts.join(small_side(listed, "hashes"), ["id", "text_key"]).mapInArrow(
-            _cut_chunks, "id long, text_key long, first long, last long, chunk string"),
+            _read_chunks, "id long, text_key long, first long, last long, chunk string"),
         f"{run_dir}/occurrences.parquet")
     place = F.struct("id", "text_key", "first")
     earliest = occurrences.groupBy("chunk").agg(
@@ -127,10 +176,11 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """One row per row of ``docs`` without the line chunks that stand earlier.
 
-    A non-empty line goes if it and the line before or after it also stand, in
-    that order, at an earlier place: in a document with a smaller id, or further
-    up in the same one.  Rows without an id are last.  So blocks of two lines or
-    more go, single lines stay, and the first occurrence of any line stays.
+    A non-empty line goes if a chunk with it also stands at an earlier place: in a
+    document with a smaller id, or further up in the same one.  Rows without an id
+    are last.  So repeated blocks of two lines or more go, single lines stay, and the
+    first occurrence of any line stays.  About one block of two lines in SKIPPED stays
+    too, and rarely an edge of a longer one.
     Repeats of a whole row count as one document.  NULL counts as an empty
     text, which has no lines.  Empty lines stay where they are.
 

@@ -175,17 +175,32 @@ def brute_lines(texts):
 
 
 def test_short_repeated_blocks_go_wherever_they_stand(spark):
+    """Of blocks with 2 to 10 lines, nine in ten go whole at every length, and no line
+    goes that brute force keeps."""
     rng = random.Random(12)
-    blocks = [[f"block {b} line {i}" for i in range(b % 9 + 2)] for b in range(45)]
+    blocks = [[f"block {b} line {i}" for i in range(b % 9 + 2)] for b in range(1800)]
     texts = []
-    for i in range(60):
+    for i in range(1200):
         lines = [f"own line {i}"]
-        for b in rng.sample(range(45), 3):
+        for b in rng.sample(range(1800), 3):
             lines += blocks[b] + [f"own line {i} after {b}"] * rng.randrange(2) + [""] * rng.randrange(2)
         texts.append((i, "\n".join(lines)))
-    texts.append((60, "twice a\ntwice b\nonce\ntwice a\n\ntwice b\nthrice\nthrice\nthrice"))
+    texts.append((1200, "twice a\ntwice b\nonce\ntwice a\n\ntwice b\nthrice\nthrice\nthrice"))
     rows = line_dedup.remove_repeated_chunks(documents(spark, texts)).collect()
-    assert {r.doc_id: [x for x in r.text.split("\n") if x] for r in rows} == brute_lines(texts)
+    kept = {r.doc_id: [x for x in r.text.split("\n") if x] for r in rows}
+    whole, caught = [0] * 11, [0] * 11
+    for i, expected in brute_lines(texts).items():
+        left = iter(kept[i])
+        assert all(line in left for line in expected)
+        repeated = {line.split(" line ")[0] for line in texts[i][1].split("\n") if line.startswith("block")}
+        repeated -= {line.split(" line ")[0] for line in expected}
+        stays = {line.split(" line ")[0] for line in kept[i]}
+        for block in repeated:
+            n = len(blocks[int(block.split()[1])])
+            whole[n] += 1
+            caught[n] += block not in stays
+    assert all(n > 100 for n in whole[2:])
+    assert all(c >= 0.9 * n for c, n in zip(caught[2:], whole[2:])), (caught, whole)
 
 
 def test_empty_tables(spark):
