@@ -123,29 +123,37 @@ def lookup_hash() -> Column:
     return F.coalesce(F.col("content_hash"), F.md5(F.col("body")))
 
 
-def reuse_candidates(postings: DataFrame, insights: DataFrame) -> DataFrame:
-    """Pending hydrated postings without an insight, with their lookup hash."""
-    return (
-        postings.where((F.col("extraction_status") == "pending") & has_text("body"))
-        .join(insights.select("id"), "id", "left_anti")
-        .select("id", lookup_hash().alias("lookup_hash"))
-    )
+def text_keys(postings: DataFrame) -> DataFrame:
+    """What choosing insights to copy needs of each posting, without its text."""
+    return postings.select(
+        "id", "title", "extraction_status", "content_hash",
+        has_text("body").alias("hydrated"), lookup_hash().alias("lookup_hash"))
 
 
-def reuse_by_content_hash(postings: DataFrame, insights: DataFrame) -> DataFrame:
-    """Receivers with the smallest-id donor of the same content hash and its fields."""
+def reuse_by_text_key(keys: DataFrame, insights: DataFrame) -> DataFrame:
+    """``reuse_by_content_hash`` over the ``text_keys`` of the postings."""
     donors = (
         insights.select("id").join(
-            postings.where(F.col("content_hash").isNotNull()).select("id", "content_hash"), "id")
+            keys.where(F.col("content_hash").isNotNull()).select("id", "content_hash"), "id")
         .groupBy(F.col("content_hash").alias("lookup_hash"))
         .agg(F.min("id").alias("donor_id"))
     )
-    receivers = reuse_candidates(postings, insights)
+    receivers = (
+        keys.where((F.col("extraction_status") == "pending") & F.col("hydrated"))
+        .join(insights.select("id"), "id", "left_anti")
+        .select("id", "lookup_hash")
+    )
     matched = receivers.join(donors, "lookup_hash")
     fields = insights.select(F.col("id").alias("donor_id"), *INSIGHT_FIELDS)
     return matched.join(fields, "donor_id").select("id", "donor_id", *INSIGHT_FIELDS)
 
 
+def reuse_by_content_hash(postings: DataFrame, insights: DataFrame) -> DataFrame:
+    """Pending hydrated postings without an insight, each with the smallest-id donor
+    of the same content hash and its fields."""
+    return reuse_by_text_key(text_keys(postings), insights)
+
+
 def skip_extracted(postings: DataFrame, insights: DataFrame) -> DataFrame:
     """Pending postings without an insight, and how many were skipped for having one."""
     pending = postings.where(F.col("extraction_status") == "pending").select("id")

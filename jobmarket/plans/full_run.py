@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,19 +52,30 @@ def full_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
 
     t = F.lit(run_time or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
 
-    def reuse(step: str) -> tuple[DataFrame, DataFrame]:
-        """Postings and insights after copying insights between equal texts."""
-        copied = stored(dedup.reuse_by_content_hash(postings, insights), step)
-        done = copied.select("id", F.lit("done").alias("extraction_status"))
-        new = copied.select("id", *INSIGHT_FIELDS, t.alias("extracted_at"))
-        return mark_status(postings, done), upsert_by_id(insights, new)
+    # Phases read and mark these narrow rows.  A phase touches only pending postings
+    # and leaves none of them pending, so each posting changes once.
+    keys = stored(dedup.text_keys(postings), "keys")
+    changes = []
 
-    postings, insights = reuse("reused")
-    applied = stored(rp.apply_model_replies(postings, replies, insights), "applied")
-    postings = mark_status(postings, rp.status_batch(applied))
+    def settle(batch: DataFrame) -> None:
+        nonlocal keys
+        changes.append(batch)
+        keys = mark_status(keys, batch)
+
+    def reuse(step: str) -> DataFrame:
+        """Insights after copying them between equal texts."""
+        copied = stored(dedup.reuse_by_text_key(keys, insights), step)
+        settle(copied.select("id", F.lit("done").alias("extraction_status")))
+        return upsert_by_id(
+            insights, copied.select("id", *INSIGHT_FIELDS, t.alias("extracted_at")))
+
+    insights = reuse("reused")
+    applied = stored(rp.apply_model_replies(keys, replies, insights), "applied")
+    settle(rp.status_batch(applied))
     insights = upsert_by_id(insights, rp.new_insight_rows(applied, t))
     failures = upsert_by_id(failures, rp.new_failure_rows(applied, t))
-    postings, insights = reuse("reused_again")
+    insights = reuse("reused_again")
+    postings = mark_status(postings, reduce(DataFrame.unionByName, changes))
 
     write_tables({"insights": insights, "failures": failures, "postings": postings}, run_dir)
     return analytics_report(spark, run_dir, out_dir=run_dir)
